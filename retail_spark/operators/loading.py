@@ -53,6 +53,14 @@ ORDER_LINE_SCHEMA = StructType(
 )
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINE_SCHEMA.fields]
 
+# The export as delivered: the same columns with both dates as text.
+RAW_ORDER_LINE_SCHEMA = StructType(
+    [
+        StructField(f.name, StringType() if f.name in DATE_COLUMNS else f.dataType)
+        for f in ORDER_LINE_SCHEMA.fields
+    ]
+)
+
 
 def type_order_lines(raw: DataFrame) -> DataFrame:
     """Parse both date columns; keep every other column and every row."""
@@ -64,6 +72,19 @@ def type_order_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def line_problems(raw: DataFrame):
+    """Why a raw line cannot be loaded, as a list of reasons (empty if none):
+    an unreadable order date, a present but unreadable ship date, or a
+    missing sales or quantity."""
+    reasons = [
+        (parse_mdy_date("order_date").isNull(), "bad order_date"),
+        (F.col("ship_date").isNotNull() & parse_mdy_date("ship_date").isNull(), "bad ship_date"),
+        (F.col("sales").isNull(), "missing sales"),
+        (F.col("quantity").isNull(), "missing quantity"),
+    ]
+    return F.array_compact(F.array(*[F.when(cond, F.lit(text)) for cond, text in reasons]))
+
+
 def bad_date_lines(raw: DataFrame) -> DataFrame:
     """Lines whose order date is missing or unreadable, or whose ship date is
     present but unreadable; raw texts and a flag per date."""

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from retail_spark.functions.dates import parse_mdy_date
 from retail_spark.functions.money import exact_sum, round_half_up
 from retail_spark.functions.text import fold_key
-from retail_spark.operators.loading import bad_date_lines, type_order_lines
+from retail_spark.operators.layout import read_clustered, write_clustered
+from retail_spark.operators.loading import ORDER_LINE_COLUMNS, bad_date_lines, type_order_lines
+from retail_spark.operators.snapshots import merge_latest
 from retail_spark.operators.profiling import (
     duplicate_audit,
     null_and_blank_counts,
@@ -73,6 +75,37 @@ def order_lines_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ORDER_LINES_LOAD_SQL = _TYPED_LINES_SQL
 
+# Columns the clustered copy is laid out for, after the order month.
+CLUSTER_COLUMNS = ("ship_mode", "region", "category")
+
+
+def order_lines_clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed lines partitioned by order month and clustered on
+    ship mode, region and category, and return the table read back."""
+    out = new_output_dir(spark, "order_lines_clustered")
+    write_clustered(typed_lines(spark, base_dir), out, "order_date", CLUSTER_COLUMNS)
+    return read_clustered(spark, out).select(*ORDER_LINE_COLUMNS)
+
+
+ORDER_LINES_CLUSTERED_WRITE_SQL = _TYPED_LINES_SQL
+
+# Which version of a row id wins: latest arrival, then greatest sales, then
+# greatest profit.
+LATEST_ORDER = ("ingested_at", "sales", "profit")
+
+
+def order_lines_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the typed lines into a table keyed by row_id where later
+    arrivals replace earlier versions; return the merged table."""
+    target = new_output_dir(spark, "order_lines_latest")
+    return merge_latest(spark, typed_lines(spark, base_dir), target, "row_id", LATEST_ORDER)
+
+
+ORDER_LINES_UPSERT_LATEST_SQL = (
+    f"SELECT * FROM ({_TYPED_LINES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id "
+    "ORDER BY ingested_at DESC NULLS LAST, sales DESC NULLS LAST, profit DESC NULLS LAST) = 1"
+)
+
 
 def order_lines_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of order lines, repeats included."""

@@ -27,12 +27,63 @@ CASES = [
     (ol.city_revenue_case_insensitive, ol.CITY_REVENUE_CASE_INSENSITIVE_SQL, False),
     (ol.ship_delay_by_mode, ol.SHIP_DELAY_BY_MODE_SQL, False),
     (ol.order_lines_load, ol.ORDER_LINES_LOAD_SQL, False),
+    (ol.order_lines_clustered_write, ol.ORDER_LINES_CLUSTERED_WRITE_SQL, False),
+    (ol.order_lines_upsert_latest, ol.ORDER_LINES_UPSERT_LATEST_SQL, False),
 ]
 
 
+# Where two different lines tie on every ordering field (the odd tables have
+# such lines), SQL's row_number picks either; compare only where ties are copies.
+TIE_SENSITIVE = {ol.order_lines_upsert_latest}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, ordered, scale):
+    if scale == "odd" and job in TIE_SENSITIVE:
+        pytest.skip("the latest version among non-identical tied lines is not unique")
     base = f"{data_root()}/{scale}"
     got = job(spark, base).collect()
     assert_same_rows(got, duckdb_rows(sql, base), ordered=ordered)
+
+
+def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from retail_spark.operators.snapshots import merge_latest, read_latest
+
+    base = f"{data_root()}/odd"
+    lines = ol.typed_lines(spark, base)
+    target = f"{scratch_dir}/latest"
+    once = merge_latest(spark, lines, target, "row_id", ol.LATEST_ORDER).collect()
+    twice = merge_latest(spark, lines, target, "row_id", ol.LATEST_ORDER).collect()
+    assert_same_rows(once, twice)
+    # Slices merged newest first give the same table.
+    other = f"{scratch_dir}/sliced"
+    cut = F.col("ingested_at") < F.lit("2016-06-01").cast("timestamp")
+    merge_latest(spark, lines.where(~cut), other, "row_id", ol.LATEST_ORDER)
+    merge_latest(spark, lines.where(cut), other, "row_id", ol.LATEST_ORDER)
+    assert_same_rows(read_latest(spark, other).collect(), once)
+    assert len(once) == lines.select("row_id").distinct().count()
+
+
+def test_clustered_write_filters_match(spark, scratch_dir):
+    import datetime as dt
+
+    from retail_spark.operators.layout import date_range_filter, read_clustered, write_clustered
+
+    base = f"{data_root()}/odd"
+    typed = ol.typed_lines(spark, base)
+    path = f"{scratch_dir}/clustered"
+    write_clustered(typed, path, "order_date", ol.CLUSTER_COLUMNS)
+    table = read_clustered(spark, path)
+    assert_same_rows(table.select(*typed.columns).collect(), typed.collect())
+    lo, hi = dt.date(2016, 3, 1), dt.date(2016, 5, 31)
+    got = table.where(date_range_filter("order_date", lo, hi)).select(*typed.columns)
+    want = typed.where(typed.order_date.between(lo, hi))
+    assert_same_rows(got.collect(), want.collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "order_month" in plan
+    for col, value in [("ship_mode", "First Class"), ("region", "West"), ("category", "Toys")]:
+        got = table.where(table[col] == value).select(*typed.columns)
+        assert_same_rows(got.collect(), typed.where(typed[col] == value).collect())
