@@ -15,18 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by_batch(df: DataFrame, key: str, batch_col: str = "batch_id") -> DataFrame:
+def first_by_batch(
+    df: DataFrame,
+    key: str,
+    batch_col: str = "batch_id",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per ``key``: its row with the lowest ``batch_col``. Rows that
-    share both key and batch are copies; remaining ties break on the other
-    columns so the choice is deterministic. Null keys are dropped."""
-    others = [c for c in df.columns if c not in (key, batch_col)]
-    packed = F.struct(F.col(batch_col), *[F.col(c) for c in others]).alias("_r")
+    share both key and batch should be copies; if they are not, the tie
+    breaks on a hash of the whole row, so every report picks the same row.
+    Null keys are dropped. With ``columns``, only those columns are carried
+    through the shuffle and returned."""
+    everything = [c for c in df.columns if c not in (key, batch_col)]
+    kept = everything if columns is None else [c for c in columns if c not in (key, batch_col)]
+    row_hash = F.xxhash64(*[F.col(c) for c in everything]).alias("_h")
+    packed = F.struct(F.col(batch_col), row_hash, *[F.col(c) for c in kept])
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min(packed).alias("_r"))
-        .select(key, *[F.col(f"_r.{c}").alias(c) for c in [batch_col, *others]])
-        .select(*df.columns)
+        .select(key, *[F.col(f"_r.{c}").alias(c) for c in [batch_col, *kept]])
     )
 
 

@@ -361,9 +361,15 @@ def _cents(total_x100) -> F.Column:
 def shop_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered revenue per product category from items after discount,
     one version per id (lowest batch)."""
-    items = first_by_batch(_t(spark, base_dir, "shop_order_items"), "item_id")
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id")
-    products = first_by_batch(_t(spark, base_dir, "shop_products"), "product_id")
+    items = first_by_batch(
+        _t(spark, base_dir, "shop_order_items"),
+        "item_id",
+        columns=["order_id", "product_id", "quantity", "unit_price", "discount_pct"],
+    )
+    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["status"])
+    products = first_by_batch(
+        _t(spark, base_dir, "shop_products"), "product_id", columns=["category"]
+    )
     delivered = orders.where(F.col("status") == "Delivered").select("order_id")
     return (
         items.join(delivered, "order_id")
@@ -390,8 +396,14 @@ SHOP_CATEGORY_REVENUE_SQL = (
 def shop_customer_spend_top(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Customers with the highest delivered order totals, one version per id;
     ties break on customer id."""
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id")
-    customers = first_by_batch(_t(spark, base_dir, "shop_customers"), "customer_id")
+    orders = first_by_batch(
+        _t(spark, base_dir, "shop_orders"),
+        "order_id",
+        columns=["customer_id", "status", "total_amount"],
+    )
+    customers = first_by_batch(
+        _t(spark, base_dir, "shop_customers"), "customer_id", columns=["first_name", "last_name"]
+    )
     spend = (
         orders.where(F.col("status") == "Delivered")
         .groupBy("customer_id")
@@ -418,8 +430,12 @@ SHOP_CUSTOMER_SPEND_TOP_SQL = (
 def shop_order_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose stated total is missing or differs from their items
     after discount (rounded to cents), one version per id."""
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id")
-    items = first_by_batch(_t(spark, base_dir, "shop_order_items"), "item_id")
+    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["total_amount"])
+    items = first_by_batch(
+        _t(spark, base_dir, "shop_order_items"),
+        "item_id",
+        columns=["order_id", "quantity", "unit_price", "discount_pct"],
+    )
     per_order = items.groupBy("order_id").agg(
         _cents(F.sum(_item_value_x100())).alias("items_total"), F.count(F.lit(1)).alias("item_count")
     )

@@ -226,34 +226,64 @@ def _earlier(units_col: str) -> Column:
 # --- decision -----------------------------------------------------------------------
 
 
-def _decide(annotated: dict[str, DataFrame]) -> dict[int, bool]:
-    """Accept or reject every unit, in unit order, from per-unit summaries."""
-    local_bad: dict[int, bool] = {}
-    blockers: dict[int, set[int]] = {}
-    clauses: dict[int, set[tuple[int, ...]]] = {}
+_SUMMARY_SCHEMA = "unit bigint, bad boolean, dep bigint, clause array<bigint>"
+
+
+def _unit_summary(annotated: dict[str, DataFrame]) -> DataFrame:
+    """Everything the decision needs, per unit and bounded by the number of
+    units: whether any row breaks a local rule (``bad``), earlier units that
+    hold one of its keys or e-mails (``dep``), and for its references the
+    distinct sets of parent units that could supply them (``clause``)."""
+    parts = []
     for spec in SHOP_TABLES:
         a = annotated[spec.name]
-        for r in a.groupBy(UNIT).agg(F.max("_local").alias("bad")).collect():
-            local_bad[r[UNIT]] = bool(r["bad"])
-            blockers.setdefault(r[UNIT], set())
-            clauses.setdefault(r[UNIT], set())
-        sets = ["_key_units"] + (["_email_units"] if spec.unique_folded else [])
-        for s in sets:
-            pairs = (
-                a.select(UNIT, F.explode(_earlier(s)).alias("_dep"))
+        parts.append(
+            a.groupBy(UNIT).agg(F.max("_local").alias("bad")).select(
+                F.col(UNIT).alias("unit"), "bad",
+                F.lit(None).cast("bigint").alias("dep"),
+                F.lit(None).cast("array<bigint>").alias("clause"),
+            )
+        )
+        for s in ["_key_units"] + (["_email_units"] if spec.unique_folded else []):
+            parts.append(
+                a.select(F.col(UNIT).alias("unit"), F.explode(_earlier(s)).alias("dep"))
                 .distinct()
-                .collect()
+                .select("unit", F.lit(None).cast("boolean").alias("bad"), "dep",
+                        F.lit(None).cast("array<bigint>").alias("clause"))
             )
-            for r in pairs:
-                blockers[r[UNIT]].add(r["_dep"])
         for i in range(len(spec.references)):
-            for r in a.where(F.col(f"_ref{i}").isNotNull()).select(UNIT, f"_ref{i}").distinct().collect():
-                clauses[r[UNIT]].add(tuple(r[f"_ref{i}"]))
+            parts.append(
+                a.where(F.col(f"_ref{i}").isNotNull())
+                .select(F.col(UNIT).alias("unit"), F.col(f"_ref{i}").alias("clause"))
+                .distinct()
+                .select("unit", F.lit(None).cast("boolean").alias("bad"),
+                        F.lit(None).cast("bigint").alias("dep"), "clause")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _decide(annotated: dict[str, DataFrame]) -> dict[int, bool]:
+    """Accept or reject every unit, in unit order. A unit is accepted when
+    no row breaks a local rule, no earlier accepted unit holds one of its
+    keys or e-mails, and every reference has an accepted parent unit."""
+    local_bad: dict[int, bool] = {}
+    blockers: dict[int, set[int]] = {}
+    clauses: dict[int, set[tuple[int, ...]]] = {}
+    for r in _unit_summary(annotated).collect():
+        if r.bad is not None:
+            local_bad[r.unit] = bool(r.bad)
+        elif r.dep is not None:
+            blockers.setdefault(r.unit, set()).add(r.dep)
+        else:
+            clauses.setdefault(r.unit, set()).add(tuple(r.clause))
     accepted: dict[int, bool] = {}
     for u in sorted(local_bad):
         ok = not local_bad[u]
-        ok = ok and not any(accepted.get(v, False) for v in blockers[u])
-        ok = ok and all(any(accepted.get(p, False) for p in c) for c in clauses[u])
+        ok = ok and not any(accepted.get(v, False) for v in blockers.get(u, ()))
+        ok = ok and all(any(accepted.get(p, False) for p in c) for c in clauses.get(u, ()))
         accepted[u] = ok
     return accepted
 
@@ -366,8 +396,9 @@ def load_shop_batches(
         details.write.mode("overwrite").parquet(violations_path)
 
     done = _applied_units(spark, namespace, source_tag)
+    all_units = results.collect()
     for spec in SHOP_TABLES:
-        units = results.where(F.col("table_name") == spec.source).collect()
+        units = sorted((r for r in all_units if r.table_name == spec.source), key=lambda r: r.batch_id)
         pending = [r for r in units if (r.batch_id, r.table_name) not in done]
         if not pending:
             continue
