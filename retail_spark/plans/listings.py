@@ -37,7 +37,7 @@ from retail_spark.operators.cleaning import (
 from retail_spark.operators.ordering import forward_fill, head, row_ordinal, tail
 from retail_spark.operators.profiling import missing_counts, null_mask
 from retail_spark.session import new_output_dir
-from retail_spark.sources.csv import write_csv_ordered
+from retail_spark.sources.csv import read_csv_with_schema, write_csv_ordered
 from retail_spark.sources.tables import read_table
 
 TABLE = "listings"
@@ -88,15 +88,7 @@ def listings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = new_output_dir(spark, "listings_clean")
     write_csv_ordered(cleaned_listings(spark, base_dir), out, "row_index")
-    return (
-        spark.read.schema(CLEAN_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
+    return read_csv_with_schema(spark, out, CLEAN_SCHEMA)
 
 
 _CLEAN_CTE = (

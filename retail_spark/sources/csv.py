@@ -5,7 +5,8 @@
 * ``read_csv_typed``: a header CSV mapped by position onto a declared schema,
   in UTF-8 or a single-byte Western encoding (ISO-8859-1 / Windows-1252),
   with ``\\N`` as null and month/day/year dates parsed during the load.
-* ``write_csv_ordered``: an ordered CSV folder with a header.
+* ``write_csv_ordered``: an ordered CSV folder with a header, and
+  ``read_csv_with_schema`` to read such a folder back exactly.
 
 Type inference is one aggregate pass over the string columns that counts, per
 column, the values each candidate type accepts; it never samples or collects
@@ -30,7 +31,7 @@ from retail_spark.functions.dates import parse_mdy_date
 # Field texts read as missing by ``read_csv_inferred``, besides the empty field.
 DEFAULT_NA_TOKENS = ("NA", "N/A", "null", "NaN", "None")
 
-# Candidate types, tried in this order; the first every non-null value fits wins.
+# Whole numbers, which alone may become bigint when types are inferred.
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -171,6 +172,27 @@ def read_csv_typed(
     return raw.select(cols)
 
 
+# Spark's CSV reader turns an unquoted empty field into its null token and a
+# quoted empty field ("") into its empty-value token; with both defaulting to
+# the empty string, empty text would read back as null. A null token that
+# never occurs in text keeps the two apart.
+_NEVER_IN_TEXT = "\u0000"
+
+
+def read_csv_with_schema(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
+    """Read a header CSV written by ``write_csv_ordered`` back into
+    ``schema``: an empty field is null, ``""`` is empty text, and blanks,
+    quotes and line breaks inside values are kept."""
+    return (
+        _raw_reader(spark, multi_line)
+        .option("nullValue", _NEVER_IN_TEXT)
+        .schema(schema)
+        .csv(path)
+    )
+
+
 def write_csv_ordered(
     df: DataFrame, path: str, order_col: str, mode: str = "errorifexists"
 ) -> None:
