@@ -150,68 +150,76 @@ def _units(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumn(UNIT, F.col(spec.batch_col) * _N_TABLES + _RANK[spec.name])
 
 
-def _unit_sets(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Per non-null value: the sorted distinct units holding it."""
-    return (
+def _unit_counts(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per non-null value: the units holding it, each with its row count
+    there, as a sorted array of (u, n). Pairs are counted map-side first, so
+    a value repeated on many rows is reduced before the shuffle; the array
+    is bounded by the number of units."""
+    pairs = (
         df.where(value.isNotNull())
-        .groupBy(value.alias(f"_{name}_value"))
-        .agg(F.array_sort(F.collect_set(UNIT)).alias(f"_{name}_units"))
+        .groupBy(value.alias(f"_{name}_value"), F.col(UNIT).alias("u"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return pairs.groupBy(f"_{name}_value").agg(
+        F.array_sort(F.collect_list(F.struct("u", "n"))).alias(f"_{name}_info")
+    )
+
 
+def _units_of(info: str) -> Column:
+    return F.transform(F.col(info), lambda x: x["u"])
 
-def _in_unit_count(df: DataFrame, value: Column, name: str) -> DataFrame:
-    return df.where(value.isNotNull()).groupBy(
-        F.col(UNIT).alias(f"_{name}_u"), value.alias(f"_{name}_v")
-    ).agg(F.count(F.lit(1)).alias(f"_{name}_n"))
+
+def _repeated_in_unit(info: str) -> Column:
+    return F.coalesce(
+        F.exists(F.col(info), lambda x: (x["u"] == F.col(UNIT)) & (x["n"] > 1)), F.lit(False)
+    )
 
 
 def _annotate(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table's rows with their unit, local rule flags, and the unit
-    sets of their key, folded e-mail and references."""
+    """Each table's rows with their unit, local rule flags, and the units
+    holding their key, folded e-mail and references. One (value -> units)
+    aggregate per table serves both its own key rule and its children's
+    references."""
+    key_info = {
+        spec.name: _unit_counts(rows[spec.name], F.col(spec.key), "key") for spec in SHOP_TABLES
+    }
     out = {}
     for spec in SHOP_TABLES:
         df = rows[spec.name]
-        key = F.col(spec.key)
         local = []
         local += [F.col(c.name).isNull() for c in spec.columns if c.required]
         local += [F.length(c.name) > c.max_length for c in spec.columns if c.max_length]
         local += [F.coalesce(~ch.test(F.col(ch.column)), F.lit(False)) for ch in spec.checks]
-        a = df.withColumn("_local", F.greatest(*[F.coalesce(x, F.lit(False)) for x in local]))
 
-        # Key held by another row of the same unit, and units holding each key.
-        dup = _in_unit_count(df, key, "k")
-        a = a.join(dup, (a[UNIT] == dup["_k_u"]) & (a[spec.key] == dup["_k_v"]), "left")
-        sets = _unit_sets(df, key, "key")
-        a = a.join(sets, a[spec.key] == sets["_key_value"], "left")
-        local_more = [F.coalesce(F.col("_k_n") > 1, F.lit(False))]
+        kinfo = key_info[spec.name]
+        a = df.join(kinfo, df[spec.key] == kinfo["_key_value"], "left")
+        local.append(_repeated_in_unit("_key_info"))
+        a = a.withColumn("_key_units", _units_of("_key_info"))
 
         for col in spec.unique_folded:
-            folded = fold_key(col)
-            fdup = _in_unit_count(df, folded, "e")
-            a = a.join(
-                fdup, (a[UNIT] == fdup["_e_u"]) & (fold_key(a[col]) == fdup["_e_v"]), "left"
-            )
-            fsets = _unit_sets(df, folded, "email")
-            a = a.join(fsets, fold_key(a[col]) == fsets["_email_value"], "left")
-            local_more.append(F.coalesce(F.col("_e_n") > 1, F.lit(False)))
+            einfo = _unit_counts(df, fold_key(col), "email")
+            a = a.join(einfo, fold_key(a[col]) == einfo["_email_value"], "left")
+            local.append(_repeated_in_unit("_email_info"))
+            a = a.withColumn("_email_units", _units_of("_email_info"))
 
         for i, ref in enumerate(spec.references):
-            parent = SPECS_BY_NAME[ref.parent]
-            psets = _unit_sets(rows[parent.name], F.col(parent.key), f"ref{i}")
-            a = a.join(psets, a[ref.column] == psets[f"_ref{i}_value"], "left")
+            pinfo = key_info[ref.parent].withColumnsRenamed(
+                {"_key_value": f"_ref{i}_value", "_key_info": f"_ref{i}_info"}
+            )
+            a = a.join(pinfo, a[ref.column] == pinfo[f"_ref{i}_value"], "left")
             # Parent units applied before this one (parents come first in a batch).
             a = a.withColumn(
                 f"_ref{i}",
                 F.when(
                     F.col(ref.column).isNotNull(),
                     F.filter(
-                        F.coalesce(F.col(f"_ref{i}_units"), F.array().cast("array<bigint>")),
+                        F.coalesce(_units_of(f"_ref{i}_info"), F.array().cast("array<bigint>")),
                         lambda u: u < F.col(UNIT),
                     ),
                 ),
             )
 
-        a = a.withColumn("_local", F.greatest(F.col("_local"), *local_more))
+        a = a.withColumn("_local", F.greatest(*[F.coalesce(x, F.lit(False)) for x in local]))
         keep = [*df.columns, "_local", "_key_units"]
         keep += ["_email_units"] if spec.unique_folded else []
         keep += [f"_ref{i}" for i in range(len(spec.references))]
@@ -391,12 +399,12 @@ def load_shop_batches(
     annotated = _annotate(rows)
     accepted = _decide(annotated)
     results, details = _unit_results(annotated, accepted)
-    results = checkpointed(results)
+    # One row per unit: small, so kept on the driver for the apply loop.
+    all_units = results.collect()
     if violations_path:
         details.write.mode("overwrite").parquet(violations_path)
 
     done = _applied_units(spark, namespace, source_tag)
-    all_units = results.collect()
     for spec in SHOP_TABLES:
         units = sorted((r for r in all_units if r.table_name == spec.source), key=lambda r: r.batch_id)
         pending = [r for r in units if (r.batch_id, r.table_name) not in done]
@@ -419,7 +427,11 @@ def load_shop_batches(
             for r in pending
         ]
         spark.createDataFrame(log_rows, LOG_SCHEMA).write.insertInto(f"{namespace}.load_log")
-    return results.select(*RESULT_COLUMNS)
+    return spark.createDataFrame(
+        [tuple(r[c] for c in RESULT_COLUMNS) for r in all_units],
+        "batch_id bigint, table_name string, row_count bigint, violation_count bigint, "
+        "accepted boolean",
+    )
 
 
 def _namespace_for(spark: SparkSession, source: str) -> str:

@@ -133,3 +133,79 @@ def test_insert_defaults(spark):
 @pytest.mark.parametrize("spec", SHOP_TABLES, ids=[s.name for s in SHOP_TABLES])
 def test_every_spec_column_has_a_rule(spec):
     assert spec.key == spec.columns[0].name
+
+
+def _fold(text):
+    import unicodedata
+
+    decomposed = unicodedata.normalize("NFD", text.lower())
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+
+def _brute_force_load(frames):
+    """Apply the units one by one, row by row, as a database would."""
+    accepted_keys = {s.name: set() for s in SHOP_TABLES}
+    accepted_emails = set()
+    units = sorted(
+        {(int(b), rank) for rank, s in enumerate(SHOP_TABLES) for b in frames[s.source]["batch_id"]}
+    )
+    out = {}
+    for batch, rank in units:
+        spec = SHOP_TABLES[rank]
+        rows = frames[spec.source][frames[spec.source]["batch_id"] == batch].to_dict("records")
+        clean = [
+            {k: (None if v is None or (isinstance(v, float) and v != v) else v) for k, v in r.items()}
+            for r in rows
+        ]
+        keys = [r[spec.key] for r in clean]
+        emails = [_fold(r["email"]) if spec.unique_folded and r["email"] is not None else None for r in clean]
+        bad = 0
+        for r, k, e in zip(clean, keys, emails):
+            broken = any(r[c.name] is None for c in spec.columns if c.required)
+            broken |= any(
+                r[c.name] is not None and len(r[c.name]) > c.max_length
+                for c in spec.columns if c.max_length
+            )
+            for ch in spec.checks:
+                v = r[ch.column]
+                if v is None:
+                    continue
+                ok = {
+                    "unit_price > 0": lambda x: x > 0,
+                    "stock_qty >= 0": lambda x: x >= 0,
+                    "status in list": lambda x: x in ("Pending", "Shipped", "Delivered", "Cancelled"),
+                    "total_amount >= 0": lambda x: x >= 0,
+                    "quantity > 0": lambda x: x > 0,
+                    "discount_pct 0-100": lambda x: 0 <= x <= 100,
+                }[ch.name](v)
+                broken |= not ok
+            if k is not None:
+                broken |= keys.count(k) > 1 or k in accepted_keys[spec.name]
+            if e is not None:
+                broken |= emails.count(e) > 1 or e in accepted_emails
+            for ref in spec.references:
+                v = r[ref.column]
+                broken |= v is not None and v not in accepted_keys[ref.parent]
+            bad += bool(broken)
+        ok = bad == 0
+        if ok:
+            accepted_keys[spec.name].update(keys)
+            accepted_emails.update(e for e in emails if e is not None)
+        out[(batch, spec.source)] = (len(rows), bad, ok)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_load_matches_row_by_row_application(spark, data_dir, scale):
+    from retail_spark.sources.tables import read_table
+
+    sources = {s.source: read_table(spark, f"{data_dir}/{scale}", s.source) for s in SHOP_TABLES}
+    frames = {k: v.toPandas() for k, v in sources.items()}
+    frames = {k: v.astype(object).where(v.notna(), None) for k, v in frames.items()}
+    namespace = f"shop_brute_{scale.replace('.', '_')}"
+    setup_shop_catalog(spark, {k: v.schema for k, v in sources.items()}, namespace)
+    got = {
+        (r.batch_id, r.table_name): (r.row_count, r.violation_count, r.accepted)
+        for r in load_shop_batches(spark, sources, namespace, scale).collect()
+    }
+    assert got == _brute_force_load(frames)
