@@ -20,10 +20,12 @@ def exact_sum(col: str | Column, scale: int = 4) -> Column:
 
     Each value is cast to a decimal of that scale (which recovers the written
     decimal exactly) and the decimals are summed. Nulls are skipped; a group
-    with no value gives null.
+    with no value gives null. A value that is not a finite amount (NaN,
+    infinity, beyond 14 integer digits) is skipped like null rather than
+    failing the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(DecimalType(18, scale)))
+    return F.sum(c.try_cast(DecimalType(18, scale)))
 
 
 def round_half_up(col: Column, places: int = 2) -> Column:

@@ -481,3 +481,29 @@ SHIP_DELAY_BY_MODE_SQL = (
     "FROM (SELECT ship_mode, ({sd}) - ({od}) AS days FROM order_lines) "
     "WHERE days IS NOT NULL GROUP BY ship_mode"
 ).format(od=_MDY_SQL.format(c="order_date"), sd=_MDY_SQL.format(c="ship_date"))
+
+
+def region_segment_revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, profit and line count per (region, segment), with a subtotal
+    row per region and a grand total, in one pass (grouping sets).
+    ``total_level`` is 0 for a (region, segment) row, 1 for a region
+    subtotal and 3 for the grand total, so a null region or segment in the
+    data is never mistaken for a subtotal."""
+    return (
+        _lines(spark, base_dir)
+        .rollup("region", "segment")
+        .agg(
+            _money("sales").alias("revenue"),
+            _money("profit").alias("profit"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.grouping_id().cast("int").alias("total_level"),
+        )
+    )
+
+
+REGION_SEGMENT_REVENUE_ROLLUP_SQL = (
+    "SELECT region, segment, CAST(round(sum(CAST(sales AS DECIMAL(18,4))), 2) AS DOUBLE) "
+    "AS revenue, CAST(round(sum(CAST(profit AS DECIMAL(18,4))), 2) AS DOUBLE) AS profit, "
+    "count(*) AS line_count, CAST(GROUPING(region, segment) AS INTEGER) AS total_level "
+    "FROM order_lines GROUP BY ROLLUP (region, segment)"
+)

@@ -579,3 +579,45 @@ SHOP_NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
     for c in s.columns
     if c.required
 )
+
+
+def shop_low_stock_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose stock is below the quantity still awaited by pending
+    orders, one version per id (lowest batch): product_id, product_name,
+    stock_qty, pending_quantity, shortfall. Unknown stock counts as none."""
+    items = first_by_batch(
+        _t(spark, base_dir, "shop_order_items"), "item_id", columns=["order_id", "product_id", "quantity"]
+    )
+    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["status"])
+    products = first_by_batch(
+        _t(spark, base_dir, "shop_products"), "product_id", columns=["product_name", "stock_qty"]
+    )
+    pending = (
+        items.join(orders.where(F.col("status") == "Pending").select("order_id"), "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("pending_quantity"))
+    )
+    stock = F.coalesce(F.col("stock_qty"), F.lit(0))
+    return (
+        products.join(pending, "product_id")
+        .where(stock < F.col("pending_quantity"))
+        .select(
+            "product_id",
+            "product_name",
+            "stock_qty",
+            "pending_quantity",
+            (F.col("pending_quantity") - stock).alias("shortfall"),
+        )
+    )
+
+
+SHOP_LOW_STOCK_PRODUCTS_SQL = (
+    "SELECT p.product_id, p.product_name, p.stock_qty, q.pending_quantity, "
+    "q.pending_quantity - coalesce(p.stock_qty, 0) AS shortfall "
+    f"FROM {_FIRST_VERSION_SQL.format(t='shop_products', k='product_id')} p JOIN "
+    "(SELECT i.product_id, sum(i.quantity) AS pending_quantity "
+    f"FROM {_FIRST_VERSION_SQL.format(t='shop_order_items', k='item_id')} i "
+    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o ON i.order_id = o.order_id "
+    "WHERE o.status = 'Pending' GROUP BY i.product_id) q ON p.product_id = q.product_id "
+    "WHERE coalesce(p.stock_qty, 0) < q.pending_quantity"
+)

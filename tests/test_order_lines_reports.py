@@ -29,6 +29,7 @@ CASES = [
     (ol.order_lines_load, ol.ORDER_LINES_LOAD_SQL, False),
     (ol.order_lines_clustered_write, ol.ORDER_LINES_CLUSTERED_WRITE_SQL, False),
     (ol.order_lines_upsert_latest, ol.ORDER_LINES_UPSERT_LATEST_SQL, False),
+    (ol.region_segment_revenue_rollup, ol.REGION_SEGMENT_REVENUE_ROLLUP_SQL, False),
 ]
 
 

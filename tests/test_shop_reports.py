@@ -36,6 +36,7 @@ CASES = [
     (shop.shop_rule_violations, shop.SHOP_RULE_VIOLATIONS_SQL, False),
     (shop.shop_orphan_references, shop.SHOP_ORPHAN_REFERENCES_SQL, False),
     (shop.shop_email_duplicates, shop.SHOP_EMAIL_DUPLICATES_SQL, False),
+    (shop.shop_low_stock_products, shop.SHOP_LOW_STOCK_PRODUCTS_SQL, False),
 ]
 
 
@@ -46,6 +47,7 @@ FIRST_VERSION = {
     shop.shop_category_revenue,
     shop.shop_customer_spend_top,
     shop.shop_order_total_mismatch,
+    shop.shop_low_stock_products,
 }
 
 
