@@ -297,15 +297,18 @@ def _decide(annotated: dict[str, DataFrame]) -> dict[int, bool]:
 
 
 def _violation_flags(spec: TableSpec, accepted_units: list[int]) -> dict[str, Column]:
-    """Per-row rule flags given the accepted units (a small array literal)."""
-    acc = F.array(*[F.lit(u).cast("bigint") for u in accepted_units]) if accepted_units else F.array().cast("array<bigint>")
-    flags = {"key_taken": F.exists(_earlier("_key_units"), lambda v: F.array_contains(acc, v))}
+    """Per-row rule flags given the accepted units. Membership is an ``isin``
+    over the accepted units, which the optimizer turns into a hashed set, so
+    the cost per row does not grow with the number of units."""
+
+    def accepted(v: Column) -> Column:
+        return v.isin(*accepted_units) if accepted_units else F.lit(False)
+
+    flags = {"key_taken": F.exists(_earlier("_key_units"), accepted)}
     if spec.unique_folded:
-        flags["email_taken"] = F.exists(_earlier("_email_units"), lambda v: F.array_contains(acc, v))
+        flags["email_taken"] = F.exists(_earlier("_email_units"), accepted)
     for i in range(len(spec.references)):
-        flags[f"ref{i}_missing"] = F.coalesce(
-            ~F.exists(F.col(f"_ref{i}"), lambda p: F.array_contains(acc, p)), F.lit(False)
-        )
+        flags[f"ref{i}_missing"] = F.coalesce(~F.exists(F.col(f"_ref{i}"), accepted), F.lit(False))
     return flags
 
 
