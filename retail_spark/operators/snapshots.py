@@ -1,13 +1,20 @@
-"""A keyed table that keeps the latest version of each key, merged by
-writing new snapshots.
-
-Each merge reads the current snapshot, unions the incoming rows, keeps one
-row per key with ``latest_per_key`` (an order-independent reduction) and
-writes the result as the next snapshot folder. A small log table records
-committed snapshots; readers take the newest logged one, so a merge that
-stops half-way leaves the table as it was. Because the reduction is
-associative and commutative, merging the same input again, or merging
-slices in any order, gives the same table.
+"""A keyed table that keeps the latest version of each key, merged
+incrementally.
+
+Rows are grouped into buckets of consecutive key values (``bucket_width``
+keys each). Keys such as exporter line numbers grow with time, so new lines
+and corrections of recent ones fall in the newest buckets. A merge touches
+only the buckets its incoming rows fall in: it reads their current files,
+unions the incoming rows, keeps one row per key with ``latest_per_key`` (an
+order-independent reduction, combined map-side so a heavily repeated key
+cannot overload one task) and writes the result as a new version of just
+those buckets, range-partitioned so each task writes one or two buckets. A
+small manifest table records, per merge, the version written for each
+touched bucket; readers take each bucket's newest recorded version. A merge that stops before its manifest
+rows are written leaves the table as it was, and because the reduction is
+associative and commutative, merging the same input again, or merging slices
+in any order, gives the same table. The cost of a merge grows with the
+buckets it touches, not with the size of the table.
 """
 
 from __future__ import annotations
@@ -20,28 +27,40 @@ from pyspark.sql import functions as F
 
 from retail_spark.operators.versions import latest_per_key
 
-_LOG = "_snapshots"
-
-
-def _log_path(target: str) -> str:
-    return f"{target}/{_LOG}"
+MANIFEST = "_manifest"
+BUCKET = "key_bucket"
 
 
-def current_version(spark: SparkSession, target: str) -> int | None:
-    """The newest committed snapshot number, or None before the first merge."""
+def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(_log_path(target))
+        return spark.read.parquet(f"{target}/{MANIFEST}")
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return log.agg(F.max("version")).first()[0]
 
 
-def read_latest(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed snapshot, or None for an empty table."""
-    v = current_version(spark, target)
-    return None if v is None else spark.read.parquet(f"{target}/v{v:08d}")
+def _current_versions(spark: SparkSession, target: str) -> dict[int, int]:
+    """Each bucket's newest committed version (one row per bucket)."""
+    log = _manifest(spark, target)
+    if log is None:
+        return {}
+    rows = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return {r.bucket: r.version for r in rows}
+
+
+def _bucket_path(target: str, version: int, bucket: int) -> str:
+    return f"{target}/v{version:08d}/{BUCKET}={bucket}"
+
+
+def read_latest(spark: SparkSession, target: str, schema=None) -> DataFrame | None:
+    """The table as of its newest committed merge, or None if empty."""
+    current = _current_versions(spark, target)
+    if not current:
+        return None
+    paths = [_bucket_path(target, v, b) for b, v in sorted(current.items())]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def merge_latest(
@@ -50,16 +69,33 @@ def merge_latest(
     target: str,
     key: str,
     order_cols: Sequence[str],
+    bucket_width: int = 1_000_000,
 ) -> DataFrame:
-    """Merge ``incoming`` into the keyed table at ``target``; return the new
-    snapshot."""
-    v = current_version(spark, target)
-    merged = incoming
-    if v is not None:
-        merged = spark.read.parquet(f"{target}/v{v:08d}").unionByName(incoming)
+    """Merge ``incoming`` into the keyed table at ``target`` (an integer key)
+    and return the table after the merge. ``bucket_width`` is fixed when the
+    table is created; rows with a null key share one bucket."""
+
+    def bucket(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            BUCKET, F.coalesce(F.floor(F.col(key) / bucket_width), F.lit(-1)).cast("long")
+        )
+
+    keyed = bucket(incoming)
+    touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+    current = _current_versions(spark, target)
+    merged = keyed
+    old = [_bucket_path(target, current[b], b) for b in touched if b in current]
+    if old:
+        merged = bucket(spark.read.schema(incoming.schema).parquet(*old)).unionByName(keyed)
+    version = max([0, *current.values()]) + 1
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     latest = latest_per_key(merged, key, order_cols)
-    new_v = (v or 0) + 1
-    path = f"{target}/v{new_v:08d}"
-    latest.write.parquet(path)
-    spark.createDataFrame([(new_v,)], "version int").write.mode("append").parquet(_log_path(target))
-    return spark.read.parquet(path)
+    (
+        latest.repartitionByRange(n, BUCKET, key)
+        .write.partitionBy(BUCKET)
+        .parquet(f"{target}/v{version:08d}")
+    )
+    spark.createDataFrame(
+        [(b, version) for b in touched], "bucket bigint, version int"
+    ).coalesce(1).write.mode("append").parquet(f"{target}/{MANIFEST}")
+    return read_latest(spark, target, incoming.schema)

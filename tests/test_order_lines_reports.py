@@ -66,6 +66,12 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
     merge_latest(spark, lines.where(cut), other, "row_id", ol.LATEST_ORDER)
     assert_same_rows(read_latest(spark, other).collect(), once)
     assert len(once) == lines.select("row_id").distinct().count()
+    # Narrow buckets: later slices touch only some buckets, with the same result.
+    narrow = f"{scratch_dir}/narrow"
+    for lo, hi in [(0, 6000), (12000, 10**9), (3000, 13000)]:
+        part = lines.where((F.col("row_id") >= lo) & (F.col("row_id") < hi))
+        merge_latest(spark, part, narrow, "row_id", ol.LATEST_ORDER, bucket_width=1000)
+    assert_same_rows(read_latest(spark, narrow).collect(), once)
 
 
 def test_clustered_write_filters_match(spark, scratch_dir):
