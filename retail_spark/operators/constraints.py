@@ -272,6 +272,19 @@ def folded_duplicates(df: DataFrame, column: str, owner: str) -> DataFrame:
     return grouped.where(F.col("_owners") >= 2).drop("_owners")
 
 
+def type_violations(df: DataFrame, types: StructType, key: str) -> DataFrame:
+    """Values that do not fit their declared type, such as a number beyond a
+    decimal's precision or text that is not a date: one row per (row,
+    column) where the value is present but casting it to the declared type
+    gives null. Columns: id, column_name."""
+    flags = [
+        (f.name, F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull())
+        for f in types.fields
+        if f.name in df.columns
+    ]
+    return df.select(F.col(key).try_cast("long").alias("id"), _explode_names(flags, "column_name"))
+
+
 def apply_defaults(df: DataFrame, spec: TableSpec, types: StructType) -> DataFrame:
     """Add the columns an insert omitted, with their declared defaults (null
     when none), cast to the table's types, in table order. Columns that are

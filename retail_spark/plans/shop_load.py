@@ -28,6 +28,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_spark.functions.text import fold_key
 from retail_spark.operators.constraints import (
@@ -35,7 +36,11 @@ from retail_spark.operators.constraints import (
     SPECS_BY_NAME,
     TableSpec,
     apply_defaults,
+    check_violations,
+    length_violations,
+    not_null_violations,
     table_schema,
+    type_violations,
 )
 from retail_spark.session import checkpointed, work_root
 from retail_spark.sources.tables import read_table
@@ -143,6 +148,92 @@ def fill_insert_defaults(batch: DataFrame, spec: TableSpec, schema) -> DataFrame
     return apply_defaults(batch, spec, schema)
 
 
+VIOLATION_SCHEMA = "rule string, column_name string, id bigint"
+
+
+def validated_append(
+    spark: SparkSession, namespace: str, table: str, batch: DataFrame
+) -> DataFrame:
+    """Insert ``batch`` into ``<namespace>.<table>`` only if none of its rows
+    breaks a rule of the table; return the violations (empty when appended).
+
+    Omitted columns get their defaults, values must fit the declared types,
+    and key, e-mail and reference rules are checked against the stored rows
+    as well as within the batch. The batch is materialised first, so the rows
+    checked are the rows written. Rows: rule, column_name, id.
+    """
+    spec = SPECS_BY_NAME[table]
+    target = spark.table(f"{namespace}.{spec.name}")
+    types = target.schema
+    raw = apply_defaults(batch, spec, StructType([*types.fields]))
+    fits = type_violations(raw, types, spec.key).select(
+        F.lit("type").alias("rule"), "column_name", "id"
+    )
+    rows = checkpointed(
+        raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in types.fields])
+        .withColumn(spec.batch_col, F.lit(0).cast("long"))
+    )
+    key = F.col(spec.key)
+    found = [
+        fits,
+        not_null_violations(rows, spec, table).select(
+            F.lit("not null").alias("rule"), "column_name", "id"
+        ),
+        length_violations(rows, spec, table).select(
+            F.concat(F.lit("max length "), F.col("max_length").cast("string")).alias("rule"),
+            "column_name",
+            "id",
+        ),
+        check_violations(rows, spec, table).select(
+            "rule",
+            F.coalesce(
+                *[F.when(F.col("rule") == ch.name, F.lit(ch.column)) for ch in spec.checks],
+                F.lit(None).cast("string"),
+            ).alias("column_name"),
+            "id",
+        ),
+    ]
+    repeated = rows.groupBy(key.alias("_k")).count().where("count > 1").select("_k")
+    stored_keys = target.select(key.alias("_k"))
+    for keys in (repeated, stored_keys):
+        found.append(
+            rows.join(keys, key == F.col("_k"), "left_semi").select(
+                F.lit("primary key").alias("rule"), F.lit(spec.key).alias("column_name"),
+                key.cast("long").alias("id"),
+            )
+        )
+    for col in spec.unique_folded:
+        folded = fold_key(col)
+        taken = (
+            target.select(folded.alias("_e"))
+            .unionByName(rows.groupBy(folded.alias("_e")).count().where("count > 1").select("_e"))
+            .where(F.col("_e").isNotNull())
+        )
+        found.append(
+            rows.join(taken, folded == F.col("_e"), "left_semi").select(
+                F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
+                key.cast("long").alias("id"),
+            )
+        )
+    for ref in spec.references:
+        parent = spark.table(f"{namespace}.{ref.parent}").select(F.col(ref.parent_key).alias("_p"))
+        found.append(
+            rows.where(F.col(ref.column).isNotNull())
+            .join(parent, F.col(ref.column) == F.col("_p"), "left_anti")
+            .select(
+                F.lit("foreign key").alias("rule"), F.lit(ref.column).alias("column_name"),
+                key.cast("long").alias("id"),
+            )
+        )
+    violations = found[0]
+    for f in found[1:]:
+        violations = violations.unionByName(f)
+    violations = checkpointed(violations)
+    if violations.isEmpty():
+        rows.select(*types.fieldNames()).write.insertInto(f"{namespace}.{spec.name}")
+    return violations
+
+
 # --- annotation ------------------------------------------------------------------
 
 

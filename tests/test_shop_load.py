@@ -209,3 +209,56 @@ def test_batch_load_matches_row_by_row_application(spark, data_dir, scale):
         for r in load_shop_batches(spark, sources, namespace, scale).collect()
     }
     assert got == _brute_force_load(frames)
+
+
+def test_validated_append_rejects_and_accepts(spark):
+    from retail_spark.plans.shop_load import validated_append
+
+    src = _sources(spark)
+    ns = "shop_append_case"
+    setup_shop_catalog(spark, {k: v.schema for k, v in src.items()}, ns)
+    for spec in SHOP_TABLES:
+        src[spec.source].where("batch_id = 0").drop("batch_id").write.insertInto(f"{ns}.{spec.name}")
+    # A product with a negative price is rejected and the table is unchanged.
+    bad_price = spark.createDataFrame(
+        [(209, "Bad price", "Home", "Brand", Decimal("-50.00"), 3)],
+        "product_id bigint, product_name string, category string, brand string, "
+        "unit_price decimal(10,2), stock_qty int",
+    )
+    v = validated_append(spark, ns, "products", bad_price).collect()
+    assert [(r.rule, r.id) for r in v] == [("unit_price > 0", 209)]
+    assert spark.table(f"{ns}.products").count() == 8
+    # An order for an unknown customer is rejected.
+    orphan = spark.createDataFrame(
+        [(1011, 999, D, Decimal("999.00"))],
+        "order_id bigint, customer_id bigint, order_date date, total_amount decimal(12,2)",
+    )
+    v = validated_append(spark, ns, "orders", orphan).collect()
+    assert [(r.rule, r.column_name, r.id) for r in v] == [("foreign key", "customer_id", 1011)]
+    # A price beyond decimal(10,2), a too-long city and a re-used e-mail.
+    wide = spark.createDataFrame(
+        [(210, "Huge", "Home", "Brand", "100000000.00", 1)],
+        "product_id bigint, product_name string, category string, brand string, "
+        "unit_price string, stock_qty int",
+    )
+    v = validated_append(spark, ns, "products", wide).collect()
+    assert ("type", "unit_price", 210) in [(r.rule, r.column_name, r.id) for r in v]
+    clash = spark.createDataFrame([_cust(150, 0, email="User102@Example.Test")[:-1]],
+                                  CUST.replace(", batch_id bigint", ""))
+    long_city = spark.createDataFrame([(*_cust(151, 0)[:4], "x" * 51, *_cust(151, 0)[5:-1])],
+                                      CUST.replace(", batch_id bigint", ""))
+    assert [r.rule for r in validated_append(spark, ns, "customers", clash).collect()] == ["unique"]
+    assert [r.rule for r in validated_append(spark, ns, "customers", long_city).collect()] == [
+        "max length 50"
+    ]
+    # A clean order is appended, with its omitted status defaulted.
+    good = spark.createDataFrame(
+        [(1020, 101, D, Decimal("5.00"))],
+        "order_id bigint, customer_id bigint, order_date date, total_amount decimal(12,2)",
+    )
+    assert validated_append(spark, ns, "orders", good).count() == 0
+    row = spark.table(f"{ns}.orders").where("order_id = 1020").first()
+    assert row.status == "Pending"
+    # Appending it again breaks the key rule.
+    again = validated_append(spark, ns, "orders", good).collect()
+    assert [(r.rule, r.id) for r in again] == [("primary key", 1020)]
