@@ -426,7 +426,7 @@ def _violation_details(a: DataFrame, spec: TableSpec, flags: dict[str, Column])
         add(flags[f"ref{i}_missing"], "foreign key", ref.column)
     return a.select(
         F.col(spec.batch_col).alias("batch_id"),
-        F.lit(spec.source).alias("table_name"),
+        F.lit(spec.name).alias("table_name"),
         F.explode(F.array_compact(F.array(*items))).alias("v"),
         F.col(spec.key).cast("long").alias("id"),
     ).select("batch_id", "table_name", "v.rule", "v.column_name", "id")
@@ -447,7 +447,7 @@ def _unit_results(annotated, accepted: dict[int, bool]) -> tuple[DataFrame, Data
             )
             .select(
                 "batch_id",
-                F.lit(spec.source).alias("table_name"),
+                F.lit(spec.name).alias("table_name"),
                 "row_count",
                 "violation_count",
                 (F.col("violation_count") == 0).alias("accepted"),
@@ -500,7 +500,7 @@ def load_shop_batches(
 
     done = _applied_units(spark, namespace, source_tag)
     for spec in SHOP_TABLES:
-        units = sorted((r for r in all_units if r.table_name == spec.source), key=lambda r: r.batch_id)
+        units = sorted((r for r in all_units if r.table_name == spec.name), key=lambda r: r.batch_id)
         pending = [r for r in units if (r.batch_id, r.table_name) not in done]
         if not pending:
             continue

@@ -83,16 +83,16 @@ def test_batch_load_rejects_bad_units_and_resumes(spark):
         (r.batch_id, r.table_name): r
         for r in load_shop_batches(spark, src, "shop_load_case", "case").collect()
     }
-    assert result[(0, "shop_customers")].accepted
-    assert result[(0, "shop_order_items")].accepted
-    assert not result[(10, "shop_products")].accepted          # negative price
-    assert not result[(20, "shop_orders")].accepted            # unknown customer
-    assert not result[(30, "shop_orders")].accepted            # re-used order id
-    assert not result[(40, "shop_customers")].accepted         # e-mail differs only in case
-    assert not result[(50, "shop_customers")].accepted         # missing name
-    assert not result[(50, "shop_orders")].accepted            # parent unit was rejected
-    assert result[(50, "shop_orders")].violation_count == 1
-    assert result[(60, "shop_orders")].accepted
+    assert result[(0, "customers")].accepted
+    assert result[(0, "order_items")].accepted
+    assert not result[(10, "products")].accepted          # negative price
+    assert not result[(20, "orders")].accepted            # unknown customer
+    assert not result[(30, "orders")].accepted            # re-used order id
+    assert not result[(40, "customers")].accepted         # e-mail differs only in case
+    assert not result[(50, "customers")].accepted         # missing name
+    assert not result[(50, "orders")].accepted            # parent unit was rejected
+    assert result[(50, "orders")].violation_count == 1
+    assert result[(60, "orders")].accepted
     assert spark.table("shop_load_case.products").count() == 8
     assert spark.table("shop_load_case.orders").count() == 9
     # A second run finds every unit logged and changes nothing.
@@ -191,7 +191,7 @@ def _brute_force_load(frames):
         if ok:
             accepted_keys[spec.name].update(keys)
             accepted_emails.update(e for e in emails if e is not None)
-        out[(batch, spec.source)] = (len(rows), bad, ok)
+        out[(batch, spec.name)] = (len(rows), bad, ok)
     return out
 
 
