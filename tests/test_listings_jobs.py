@@ -106,3 +106,13 @@ def test_dedupe_keeps_first_and_is_idempotent(spark):
 def test_unknown_column_drop_is_error(spark, data_dir):
     with pytest.raises(ValueError):
         ls.listings_without_reviews(spark, f"{data_dir}/sf0.001", column="no_such_column")
+
+
+def test_clean_up_is_idempotent(spark, data_dir):
+    from retail_spark.operators.cleaning import fill_listing_gaps
+
+    cleaned = ls.cleaned_listings(spark, f"{data_dir}/odd")
+    again = dedupe_first(
+        fill_listing_gaps(cleaned.drop("sale"), "line_no"), ["row_index", "line_no"]
+    )
+    assert_same_rows(again.collect(), cleaned.drop("sale").collect())
