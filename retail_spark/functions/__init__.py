@@ -5,7 +5,7 @@ Spark's built-in functions, so they stay inside whole-stage code generation."""
 from retail_spark.functions.dates import parse_mdy_date
 from retail_spark.functions.missing import is_missing, nan_to_null
 from retail_spark.functions.money import exact_sum, round_half_up, to_double
-from retail_spark.functions.text import fold_accents, fold_key
+from retail_spark.functions.text import collated, fold_accents, fold_key
 
 __all__ = [
     "parse_mdy_date",
@@ -14,6 +14,7 @@ __all__ = [
     "exact_sum",
     "round_half_up",
     "to_double",
+    "collated",
     "fold_accents",
     "fold_key",
 ]

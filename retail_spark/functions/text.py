@@ -52,3 +52,13 @@ def fold_key(col: str | Column, trim: bool = False) -> Column:
     if trim:
         c = F.trim(c)
     return fold_accents(F.lower(c))
+
+
+def collated(col: str | Column) -> Column:
+    """The value under Spark's case- and accent-insensitive collation, for
+    comparing or grouping without building a key. Equality and grouping on
+    it ignore case and accents, but filters on it are not pushed into the
+    Parquet scan and grouping is sort-based, so ``fold_key`` is preferred
+    for large inputs."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.collate(c, "UNICODE_CI_AI")

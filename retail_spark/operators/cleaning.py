@@ -95,16 +95,28 @@ def dedupe_first(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     return kept.select(*df.columns)
 
 
-def sale_band(col: str | Column = "discount") -> Column:
-    """Label a discount with its sale band (right-closed), null outside."""
+def labelled_bins(
+    col: str | Column, edges: Sequence[float], labels: Sequence[str]
+) -> Column:
+    """Label values with right-closed bins: ``labels[i]`` for
+    ``edges[i] < value <= edges[i + 1]``; null outside every bin and for
+    null. One CASE expression, evaluated in generated code (Spark's
+    ``Bucketizer`` bins are left-closed, so it does not fit)."""
+    if len(edges) != len(labels) + 1:
+        raise ValueError("need exactly one more edge than labels")
     c = F.col(col) if isinstance(col, str) else col
     band = None
-    for lo, hi, label in zip(SALE_EDGES[:-1], SALE_EDGES[1:], SALE_LABELS):
+    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
         cond = (c > F.lit(lo)) & (c <= F.lit(hi))
         band = F.when(cond, label) if band is None else band.when(cond, label)
     return band.otherwise(F.lit(None).cast("string"))
 
 
+def sale_band(col: str | Column = "discount") -> Column:
+    """Label a discount with its sale band (right-closed), null outside."""
+    return labelled_bins(col, SALE_EDGES, SALE_LABELS)
+
+
 def fill_listing_gaps(
     df: DataFrame,
     order_col: str = "line_no",

@@ -59,11 +59,12 @@ def decode_windows_1252(col: str | Column) -> Column:
     return F.translate(c, _C1_SRC, _CP1252_DST)
 
 
-def _raw_reader(spark: SparkSession, multi_line: bool):
+def _raw_reader(spark: SparkSession, multi_line: bool, sep: str = ",", quote: str = '"'):
     return (
         spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
+        .option("sep", sep)
+        .option("quote", quote)
+        .option("escape", quote)
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -134,6 +135,8 @@ def read_csv_typed(
     null_token: str = "\\N",
     multi_line: bool = False,
     date_parser=parse_mdy_date,
+    sep: str = ",",
+    quote: str = '"',
 ) -> DataFrame:
     """Load a header CSV by column position into ``schema``.
 
@@ -144,13 +147,15 @@ def read_csv_typed(
     the schema are parsed from month/day/year text (others give null); other
     columns are cast to their declared types, an unreadable number giving null.
     ``multi_line`` allows quoted line breaks at the cost of file splitting.
+    ``sep`` and ``quote`` set the delimiter and the quote character (a quote
+    inside a quoted field is doubled).
     """
     enc = encoding.lower().replace("_", "-")
     cp1252 = enc in ("windows-1252", "cp1252")
     read_enc = "ISO-8859-1" if cp1252 or enc in ("latin1", "latin-1") else encoding
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema])
     raw = (
-        _raw_reader(spark, multi_line)
+        _raw_reader(spark, multi_line, sep, quote)
         .option("encoding", read_enc)
         .option("nullValue", null_token)
         .option("enforceSchema", True)

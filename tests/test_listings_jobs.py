@@ -116,3 +116,23 @@ def test_clean_up_is_idempotent(spark, data_dir):
         fill_listing_gaps(cleaned.drop("sale"), "line_no"), ["row_index", "line_no"]
     )
     assert_same_rows(again.collect(), cleaned.drop("sale").collect())
+
+
+def test_labelled_bins_general_edges(spark):
+    from retail_spark.operators.cleaning import labelled_bins
+
+    df = spark.createDataFrame([(0.0,), (1.0,), (1.5,), (3.0,), (3.5,)], "x double")
+    got = [r[0] for r in df.select(labelled_bins("x", [0, 1, 3], ["low", "high"])).collect()]
+    assert got == [None, "low", "high", "high", None]
+    with pytest.raises(ValueError):
+        labelled_bins("x", [0, 1], ["a", "b"])
+
+
+def test_collated_equality_ignores_case_and_accents(spark):
+    from pyspark.sql import functions as F
+
+    from retail_spark.functions.text import collated, fold_key
+
+    df = spark.createDataFrame([("Émile",), ("emile",), ("EMILE",)], "s string")
+    assert df.select(collated("s").alias("c")).distinct().count() == 1
+    assert df.select(fold_key(F.col("s")).alias("k")).distinct().collect()[0].k == "emile"
