@@ -621,3 +621,40 @@ SHOP_LOW_STOCK_PRODUCTS_SQL = (
     "WHERE o.status = 'Pending' GROUP BY i.product_id) q ON p.product_id = q.product_id "
     "WHERE coalesce(p.stock_qty, 0) < q.pending_quantity"
 )
+
+
+def shop_customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per customer cohort (month of joining) and order
+    month, one version per id (lowest batch), cancelled and unknown-status
+    orders left out: cohort_month and order_month as yyyy-MM, customers
+    (distinct ordering customers), orders and revenue (exact)."""
+    orders = first_by_batch(
+        _t(spark, base_dir, "shop_orders"),
+        "order_id",
+        columns=["customer_id", "order_date", "status", "total_amount"],
+    )
+    customers = first_by_batch(_t(spark, base_dir, "shop_customers"), "customer_id", columns=["join_date"])
+    live = orders.where(F.col("status").isNotNull() & (F.col("status") != "Cancelled"))
+    return (
+        live.join(customers, "customer_id")
+        .groupBy(
+            F.date_format("join_date", "yyyy-MM").alias("cohort_month"),
+            F.date_format("order_date", "yyyy-MM").alias("order_month"),
+        )
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("total_amount").alias("revenue"),
+        )
+    )
+
+
+SHOP_CUSTOMER_COHORTS_SQL = (
+    "SELECT strftime(c.join_date, '%Y-%m') AS cohort_month, strftime(o.order_date, '%Y-%m') "
+    "AS order_month, count(DISTINCT o.customer_id) AS customers, count(*) AS orders, "
+    "sum(o.total_amount) AS revenue "
+    f"FROM {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o "
+    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_customers', k='customer_id')} c "
+    "ON o.customer_id = c.customer_id WHERE o.status IS NOT NULL AND o.status <> 'Cancelled' "
+    "GROUP BY 1, 2"
+)

@@ -37,6 +37,7 @@ CASES = [
     (shop.shop_orphan_references, shop.SHOP_ORPHAN_REFERENCES_SQL, False),
     (shop.shop_email_duplicates, shop.SHOP_EMAIL_DUPLICATES_SQL, False),
     (shop.shop_low_stock_products, shop.SHOP_LOW_STOCK_PRODUCTS_SQL, False),
+    (shop.shop_customer_cohorts, shop.SHOP_CUSTOMER_COHORTS_SQL, False),
 ]
 
 
@@ -48,6 +49,7 @@ FIRST_VERSION = {
     shop.shop_customer_spend_top,
     shop.shop_order_total_mismatch,
     shop.shop_low_stock_products,
+    shop.shop_customer_cohorts,
 }
 
 
