@@ -16,12 +16,43 @@ from retail_spark.functions.missing import is_missing
 from retail_spark.operators.ordering import BLOCK, POS, ordered_blocks
 
 
-def exact_median(df: DataFrame, col: str, num_blocks: int | None = None):
+# Up to this many distinct values, the (value, count) pairs are fetched and
+# the median is picked from them directly.
+SMALL_DOMAIN = 100_000
+
+
+def _median_of_counts(pairs: list[tuple[float, int]]):
+    pairs.sort()
+    total = sum(c for _, c in pairs)
+    if total == 0:
+        return None
+    lo_rank, hi_rank = (total - 1) // 2, total // 2
+    seen, lo = 0, None
+    for v, c in pairs:
+        if lo is None and lo_rank < seen + c:
+            lo = v
+        if hi_rank < seen + c:
+            return (float(lo) + float(v)) / 2.0
+        seen += c
+    return None
+
+
+def exact_median(
+    df: DataFrame, col: str, num_blocks: int | None = None, small_domain: int = SMALL_DOMAIN
+):
     """Median of the present (not null, not NaN) values of ``col``, repeats
     included: the middle value, or the mean of the two middle values for an
-    even count. Returns None when no value is present."""
+    even count. Returns None when no value is present.
+
+    Values are first reduced to (value, count) pairs. When there are at most
+    ``small_domain`` pairs they are fetched (the ``limit`` proves the bound)
+    and the median is read off them; otherwise the pairs are rank-selected in
+    range blocks without leaving the cluster."""
     present = df.where(~is_missing(df, col)).select(F.col(col).alias("_v"))
     counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    few = counts.limit(small_domain + 1).collect()
+    if len(few) <= small_domain:
+        return _median_of_counts([(r["_v"], r["_c"]) for r in few])
     blocks = ordered_blocks(counts, ["_v"], num_blocks)
     totals = blocks.groupBy(BLOCK).agg(F.sum("_c").alias("_bn"))
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
