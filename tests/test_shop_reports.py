@@ -74,3 +74,19 @@ def test_first_version_choice_is_deterministic(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(first, again)
+
+
+def test_sql_over_registered_views_matches_jobs(spark):
+    from retail_spark.plans import order_lines
+    from retail_spark.sources.tables import register_views
+
+    base = f"{data_root()}/sf0.01"
+    assert "order_lines_typed" in register_views(spark, base)
+    got = spark.sql(shop.SHOP_STATUS_SUMMARY_SQL).collect()
+    assert_same_rows(got, shop.shop_status_summary(spark, base).collect(), ordered=True)
+    monthly = spark.sql(
+        "SELECT year(order_date) AS year, month(order_date) AS month, count(*) AS line_count "
+        "FROM order_lines_typed WHERE order_date IS NOT NULL GROUP BY 1, 2"
+    )
+    want = order_lines.monthly_revenue_by_year(spark, base).select("year", "month", "line_count")
+    assert_same_rows(monthly.collect(), want.collect())
