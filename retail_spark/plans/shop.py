@@ -37,6 +37,7 @@ from retail_spark.operators.constraints import (
     not_null_violations,
     orphan_references,
 )
+from retail_spark.operators.joins import left_join_skew_safe
 from retail_spark.operators.versions import first_by_batch
 from retail_spark.sources.tables import read_table
 
@@ -280,11 +281,16 @@ SHOP_ORDERS_WITH_CUSTOMER_SQL = (
 
 
 def shop_customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every customer row with each of its orders, or one null-padded row."""
-    c = _t(spark, base_dir, "shop_customers").alias("c")
-    o = _t(spark, base_dir, "shop_orders").alias("o")
-    return c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "left").select(
-        "c.customer_id", "c.first_name", "c.last_name", "o.order_id", "o.order_date", "o.status"
+    """Every customer row with each of its orders, or one null-padded row.
+    Skew-safe: a customer with a large share of the orders is split across
+    tasks (see ``left_join_skew_safe``)."""
+    return left_join_skew_safe(
+        _t(spark, base_dir, "shop_customers"),
+        _t(spark, base_dir, "shop_orders"),
+        "customer_id",
+        "customer_id",
+        ["customer_id", "first_name", "last_name"],
+        [("order_id", "order_id"), ("order_date", "order_date"), ("status", "status")],
     )
 
 
@@ -316,24 +322,36 @@ SHOP_ORDER_LINES_SQL = (
 _ORDER_COLS_RENAMED = ["order_id", "o_customer_id", "order_date", "status", "total_amount", "o_batch_id"]
 
 
-def _customers_beside_orders(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
-    c = _t(spark, base_dir, "shop_customers")
-    o = _t(spark, base_dir, "shop_orders").withColumnsRenamed(
+def _orders_renamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, "shop_orders").withColumnsRenamed(
         {"customer_id": "o_customer_id", "batch_id": "o_batch_id"}
     )
-    return c.join(o, c["customer_id"] == o["o_customer_id"], how).select(
-        *[c[x] for x in c.columns], *[o[x] for x in _ORDER_COLS_RENAMED]
-    )
 
 
 def shop_customers_left_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All customer and order columns, keeping customers without orders."""
-    return _customers_beside_orders(spark, base_dir, "left")
+    """All customer and order columns, keeping customers without orders.
+    Skew-safe: a customer with a large share of the orders is split across
+    tasks (see ``left_join_skew_safe``)."""
+    c = _t(spark, base_dir, "shop_customers")
+    return left_join_skew_safe(
+        c,
+        _orders_renamed(spark, base_dir),
+        "customer_id",
+        "o_customer_id",
+        c.columns,
+        [(x, x) for x in _ORDER_COLS_RENAMED],
+    )
 
 
 def shop_customers_right_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All customer and order columns, keeping orders without a customer."""
-    return _customers_beside_orders(spark, base_dir, "right")
+    """All customer and order columns, keeping orders without a customer.
+    Orders stream on the preserved side, which adaptive execution can split
+    when one customer holds many of them."""
+    c = _t(spark, base_dir, "shop_customers")
+    o = _orders_renamed(spark, base_dir)
+    return o.join(c, o["o_customer_id"] == c["customer_id"], "left").select(
+        *[c[x] for x in c.columns], *[o[x] for x in _ORDER_COLS_RENAMED]
+    )
 
 
 _SIDE_BY_SIDE_SQL = (

@@ -90,3 +90,18 @@ def test_sql_over_registered_views_matches_jobs(spark):
     )
     want = order_lines.monthly_revenue_by_year(spark, base).select("year", "month", "line_count")
     assert_same_rows(monthly.collect(), want.collect())
+
+
+def test_skew_safe_left_join_matches_plain_left_join(spark):
+    from retail_spark.operators.joins import left_join_skew_safe
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "d")], "k long, x string")
+    right = spark.createDataFrame(
+        [(1, 10), (1, 11), (3, 30), (None, 99)] + [(1, i) for i in range(100, 140)],
+        "k long, y int",
+    )
+    got = left_join_skew_safe(left, right, "k", "k", ["k", "x"], [("y", "y")])
+    want = left.join(right, left.k == right.k, "left").select(left.k, left.x, right.y)
+    assert_same_rows(got.collect(), want.collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" not in plan
