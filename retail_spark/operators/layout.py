@@ -29,13 +29,16 @@ def write_clustered(
     cluster_cols: Sequence[str],
     partition_col: str = "order_month",
     num_files: int | None = None,
+    spread_cols: Sequence[str] = (),
 ) -> None:
     """Write ``df`` partitioned by the month of ``date_col`` and clustered
     on ``cluster_cols`` inside each month. Rows with a null date land in the
-    default (null) partition and are kept."""
+    default (null) partition and are kept. ``spread_cols`` (such as a row
+    id) end the range key, so rows sharing one hot (month, cluster, date)
+    value can still be spread over several tasks and files."""
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(partition_col, month_key(date_col))
-    order = [partition_col, *cluster_cols, date_col]
+    order = [partition_col, *cluster_cols, date_col, *spread_cols]
     (
         keyed.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -83,7 +83,9 @@ def order_lines_clustered_write(spark: SparkSession, base_dir: str) -> DataFrame
     """Write the typed lines partitioned by order month and clustered on
     ship mode, region and category, and return the table read back."""
     out = new_output_dir(spark, "order_lines_clustered")
-    write_clustered(typed_lines(spark, base_dir), out, "order_date", CLUSTER_COLUMNS)
+    write_clustered(
+        typed_lines(spark, base_dir), out, "order_date", CLUSTER_COLUMNS, spread_cols=["row_id"]
+    )
     return read_clustered(spark, out).select(*ORDER_LINE_COLUMNS)
 
 
