@@ -42,7 +42,7 @@ from retail_spark.operators.constraints import (
     table_schema,
     type_violations,
 )
-from retail_spark.session import checkpointed, work_root
+from retail_spark.session import checkpointed, new_output_dir, work_root
 from retail_spark.sources.tables import read_table
 
 UNIT = "_unit"
@@ -496,7 +496,7 @@ def load_shop_batches(
     # One row per unit: small, so kept on the driver for the apply loop.
     all_units = results.collect()
     if violations_path:
-        details.write.mode("overwrite").parquet(violations_path)
+        details.write.parquet(violations_path)
 
     done = _applied_units(spark, namespace, source_tag)
     for spec in SHOP_TABLES:
@@ -554,5 +554,5 @@ def shop_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
         sources,
         namespace,
         source_tag=base_dir,
-        violations_path=f"{_shop_location(spark, namespace)}/load_violations",
+        violations_path=new_output_dir(spark, f"{namespace}_load_violations"),
     )
