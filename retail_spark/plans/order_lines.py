@@ -509,3 +509,33 @@ REGION_SEGMENT_REVENUE_ROLLUP_SQL = (
     "count(*) AS line_count, CAST(GROUPING(region, segment) AS INTEGER) AS total_level "
     "FROM order_lines GROUP BY ROLLUP (region, segment)"
 )
+
+
+def ship_sla_breaches(
+    spark: SparkSession, base_dir: str, quantile: float = 0.9, accuracy: int = 10000
+) -> DataFrame:
+    """Per ship mode and region: lines that took longer to ship than the
+    ship mode's usual delay, its ``quantile`` of days from order to shipment.
+    The threshold per mode comes from a mergeable quantile sketch (rank error
+    at most n / accuracy), one row per ship mode, joined back by size-based
+    broadcast. Columns: ship_mode, region, threshold_days, line_count,
+    breach_count, breach_rate. Lines without both dates are left out."""
+    typed = typed_lines(spark, base_dir)
+    timed = typed.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
+        "ship_mode", "region", F.date_diff("ship_date", "order_date").alias("days")
+    )
+    thresholds = timed.groupBy(F.col("ship_mode").alias("_mode")).agg(
+        F.percentile_approx("days", quantile, accuracy).alias("threshold_days")
+    )
+    joined = timed.join(thresholds, F.col("ship_mode").eqNullSafe(F.col("_mode"))).select(
+        "ship_mode", "region", "days", "threshold_days"
+    )
+    return (
+        joined.groupBy("ship_mode", "region")
+        .agg(
+            F.first("threshold_days").alias("threshold_days"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.count(F.when(F.col("days") > F.col("threshold_days"), 1)).alias("breach_count"),
+        )
+        .withColumn("breach_rate", F.col("breach_count") / F.col("line_count"))
+    )

@@ -94,3 +94,24 @@ def test_clustered_write_filters_match(spark, scratch_dir):
     for col, value in [("ship_mode", "First Class"), ("region", "West"), ("category", "Toys")]:
         got = table.where(table[col] == value).select(*typed.columns)
         assert_same_rows(got.collect(), typed.where(typed[col] == value).collect())
+
+
+def test_ship_sla_breaches_bounds_and_counts(spark):
+    base = f"{data_root()}/sf0.01"
+    rows = ol.ship_sla_breaches(spark, base).collect()
+    typed = ol.typed_lines(spark, base).where("order_date IS NOT NULL AND ship_date IS NOT NULL")
+    days = {}
+    for r in typed.select("ship_mode", "region", "order_date", "ship_date").collect():
+        days.setdefault(r.ship_mode, []).append((r.region, (r.ship_date - r.order_date).days))
+    for mode, pairs in days.items():
+        values = [d for _, d in pairs]
+        n = len(values)
+        t = {r.threshold_days for r in rows if r.ship_mode == mode}
+        assert len(t) == 1
+        t = t.pop()
+        assert sum(v < t for v in values) <= 0.91 * n
+        assert sum(v > t for v in values) <= 0.11 * n
+        for r in (r for r in rows if r.ship_mode == mode):
+            mine = [d for g, d in pairs if g == r.region]
+            assert r.line_count == len(mine)
+            assert r.breach_count == sum(d > t for d in mine)
