@@ -9,8 +9,8 @@ inside a batch, customers, products, orders, order items. A unit is accepted
 only if none of its rows breaks a rule, where key, e-mail and reference
 rules look at the rows accepted so far.
 
-All row work is set-based. Each row is annotated once (checkpointed) with its
-local rule flags and, per key, e-mail and reference, the set of units holding
+All row work is set-based. Each row is annotated once with its local rule
+flags and, per key, e-mail and reference, the set of units holding
 that value. Only a summary per unit (bounded by the number of units, not of
 rows) reaches the driver, where the accept/reject decision runs in unit order
 because each unit depends on the decisions before it. The decisions are then
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -275,6 +276,9 @@ def _annotate(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
         spec.name: _unit_counts(rows[spec.name], F.col(spec.key), "key") for spec in SHOP_TABLES
     }
     out = {}
+    # The annotation is deterministic (joins, aggregates, sorted arrays), so
+    # it is cached rather than checkpointed: a partition lost with an executor
+    # is recomputed to the same rows.
     for spec in SHOP_TABLES:
         df = rows[spec.name]
         local = []
@@ -314,7 +318,7 @@ def _annotate(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
         keep = [*df.columns, "_local", "_key_units"]
         keep += ["_email_units"] if spec.unique_folded else []
         keep += [f"_ref{i}" for i in range(len(spec.references))]
-        out[spec.name] = checkpointed(a.select(*keep))
+        out[spec.name] = a.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
@@ -475,22 +479,7 @@ def _applied_units(spark: SparkSession, namespace: str, source: str) -> set[tupl
     return {(r.batch_id, r.table_name) for r in rows}
 
 
-def load_shop_batches(
-    spark: SparkSession,
-    sources: dict[str, DataFrame],
-    namespace: str = "shop",
-    source_tag: str = "",
-    violations_path: str | None = None,
-) -> DataFrame:
-    """Apply the insert batches in ``sources`` (input table name to rows
-    with a batch id) to the tables of ``namespace``; see the module doc.
-
-    Returns one row per unit: batch_id, table_name, row_count,
-    violation_count, accepted. Violations are written to ``violations_path``
-    (one row per broken rule with its column and row id) when given.
-    """
-    rows = {s.name: _units(sources[s.source], s) for s in SHOP_TABLES}
-    annotated = _annotate(rows)
+def _decide_and_apply(spark, sources, annotated, namespace, source_tag, violations_path):
     accepted = _decide(annotated)
     results, details = _unit_results(annotated, accepted)
     # One row per unit: small, so kept on the driver for the apply loop.
@@ -521,6 +510,32 @@ def load_shop_batches(
             for r in pending
         ]
         spark.createDataFrame(log_rows, LOG_SCHEMA).write.insertInto(f"{namespace}.load_log")
+    return all_units
+
+
+def load_shop_batches(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    namespace: str = "shop",
+    source_tag: str = "",
+    violations_path: str | None = None,
+) -> DataFrame:
+    """Apply the insert batches in ``sources`` (input table name to rows
+    with a batch id) to the tables of ``namespace``; see the module doc.
+
+    Returns one row per unit: batch_id, table_name, row_count,
+    violation_count, accepted. Violations are written to ``violations_path``
+    (one row per broken rule with its column and row id) when given.
+    """
+    rows = {s.name: _units(sources[s.source], s) for s in SHOP_TABLES}
+    annotated = _annotate(rows)
+    try:
+        all_units = _decide_and_apply(
+            spark, sources, annotated, namespace, source_tag, violations_path
+        )
+    finally:
+        for frame in annotated.values():
+            frame.unpersist()
     return spark.createDataFrame(
         [tuple(r[c] for c in RESULT_COLUMNS) for r in all_units],
         "batch_id bigint, table_name string, row_count bigint, violation_count bigint, "
