@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_spark.streaming.ingest import order_line_stream
+from retail_spark.streaming.ingest import order_line_stream, start_with_state_partitions
 
 
 def distinct_lines(lines: DataFrame, event_time: str = "ingested_at", delay: str = "1 day") -> DataFrame:
@@ -21,16 +21,28 @@ def distinct_lines(lines: DataFrame, event_time: str = "ingested_at", delay: str
     return lines.withWatermark(event_time, delay).dropDuplicates(lines.columns)
 
 
-def start_dedup(lines: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "1 day") -> StreamingQuery:
-    return (
+def start_dedup(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    delay: str = "1 day",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start the de-duplication query. The state is spread over
+    ``state_partitions`` partitions, by default one per core of the cluster
+    (``defaultParallelism``), so it grows with the cluster rather than with
+    a fixed shuffle setting."""
+    spark = lines.sparkSession
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    writer = (
         distinct_lines(lines, delay=delay)
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_partitions(writer, spark, n)
 
 
 def dedup_order_lines(

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_spark.functions.dates import parse_mdy_date
 from retail_spark.functions.money import exact_sum, round_half_up
-from retail_spark.streaming.ingest import order_line_stream
+from retail_spark.streaming.ingest import order_line_stream, start_with_state_partitions
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -50,15 +50,25 @@ def _publish(out_dir: str):
     return write
 
 
-def start_monthly_revenue(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    return (
+# The state holds one row per calendar month, so a few state partitions
+# serve any data volume; more would only add per-batch overhead.
+STATE_PARTITIONS = 4
+
+
+def start_monthly_revenue(
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    """Start the query. A stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (and keeps it in
+    its checkpoint), so the setting is applied for the start only."""
+    writer = (
         monthly_totals(lines)
         .writeStream.outputMode("complete")
         .foreachBatch(_publish(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_partitions(writer, lines.sparkSession, state_partitions)
 
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
