@@ -36,12 +36,12 @@ def write_clustered(
     default (null) partition and are kept. ``spread_cols`` (such as a row
     id) end the range key, so rows sharing one hot (month, cluster, date)
     value can still be spread over several tasks and files."""
-    n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(partition_col, month_key(date_col))
     order = [partition_col, *cluster_cols, date_col, *spread_cols]
+    # Without a file count, adaptive execution sizes the ranges from the data.
+    ranged = keyed.repartitionByRange(num_files, *order) if num_files else keyed.repartitionByRange(*order)
     (
-        keyed.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .write.partitionBy(partition_col)
         .parquet(path)
     )

@@ -22,10 +22,6 @@ BLOCK = "_block"
 POS = "_pos"
 
 
-def _default_blocks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def ordered_blocks(
     df: DataFrame, order_cols: list[str], num_blocks: int | None = None
 ) -> DataFrame:
@@ -33,11 +29,17 @@ def ordered_blocks(
 
     Adds ``_block`` (block id; blocks follow each other in order) and ``_pos``
     (0-based position inside the block). The result is checkpointed, so the
-    ids are fixed however often it is read.
+    ids are fixed however often it is read. Without ``num_blocks``, adaptive
+    execution sizes the blocks from the data (merging neighbouring ranges,
+    which keeps them in order), starting from ``spark.sql.shuffle.partitions``.
     """
-    n = num_blocks or _default_blocks(df)
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        df.repartitionByRange(num_blocks, *order_cols)
+        if num_blocks
+        else df.repartitionByRange(*order_cols)
+    )
+    ranged = (
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn(BLOCK, F.spark_partition_id())
         .withColumn(

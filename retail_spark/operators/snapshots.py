@@ -88,10 +88,9 @@ def merge_latest(
     if old:
         merged = bucket(spark.read.schema(incoming.schema).parquet(*old)).unionByName(keyed)
     version = max([0, *current.values()]) + 1
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     latest = latest_per_key(merged, key, order_cols)
     (
-        latest.repartitionByRange(n, BUCKET, key)
+        latest.repartitionByRange(BUCKET, key)
         .write.partitionBy(BUCKET)
         .parquet(f"{target}/v{version:08d}")
     )
