@@ -329,64 +329,49 @@ def _earlier(units_col: str) -> Column:
 # --- decision -----------------------------------------------------------------------
 
 
-_SUMMARY_SCHEMA = "unit bigint, bad boolean, dep bigint, clause array<bigint>"
-
-
-def _unit_summary(annotated: dict[str, DataFrame]) -> DataFrame:
-    """Everything the decision needs, per unit and bounded by the number of
-    units: whether any row breaks a local rule (``bad``), earlier units that
-    hold one of its keys or e-mails (``dep``), and for its references the
-    distinct sets of parent units that could supply them (``clause``)."""
+def _unit_summary(annotated: dict[str, DataFrame]) -> list:
+    """Everything the decision needs, one row per unit and bounded by the
+    number of units: whether any row breaks a local rule (``bad``), the
+    earlier units holding one of its keys or e-mails (``deps``), and the
+    distinct sets of parent units that could supply its references
+    (``clauses``). One aggregation per table, collected in one job."""
+    empty_units = F.array().cast("array<bigint>")
     parts = []
     for spec in SHOP_TABLES:
         a = annotated[spec.name]
+        earlier = [F.coalesce(_earlier("_key_units"), empty_units)]
+        if spec.unique_folded:
+            earlier.append(F.coalesce(_earlier("_email_units"), empty_units))
+        row_deps = earlier[0] if len(earlier) == 1 else F.array_union(*earlier)
+        clauses = [F.collect_set(F.col(f"_ref{i}")) for i in range(len(spec.references))]
         parts.append(
-            a.groupBy(UNIT).agg(F.max("_local").alias("bad")).select(
-                F.col(UNIT).alias("unit"), "bad",
-                F.lit(None).cast("bigint").alias("dep"),
-                F.lit(None).cast("array<bigint>").alias("clause"),
+            a.groupBy(F.col(UNIT).alias("unit")).agg(
+                F.max("_local").alias("bad"),
+                F.array_distinct(F.flatten(F.collect_set(row_deps))).alias("deps"),
+                (
+                    F.flatten(F.array(*clauses))
+                    if clauses
+                    else F.array().cast("array<array<bigint>>")
+                ).alias("clauses"),
             )
         )
-        for s in ["_key_units"] + (["_email_units"] if spec.unique_folded else []):
-            parts.append(
-                a.select(F.col(UNIT).alias("unit"), F.explode(_earlier(s)).alias("dep"))
-                .distinct()
-                .select("unit", F.lit(None).cast("boolean").alias("bad"), "dep",
-                        F.lit(None).cast("array<bigint>").alias("clause"))
-            )
-        for i in range(len(spec.references)):
-            parts.append(
-                a.where(F.col(f"_ref{i}").isNotNull())
-                .select(F.col(UNIT).alias("unit"), F.col(f"_ref{i}").alias("clause"))
-                .distinct()
-                .select("unit", F.lit(None).cast("boolean").alias("bad"),
-                        F.lit(None).cast("bigint").alias("dep"), "clause")
-            )
-    out = parts[0]
+    summary = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        summary = summary.unionByName(p)
+    return summary.collect()
 
 
 def _decide(annotated: dict[str, DataFrame]) -> dict[int, bool]:
     """Accept or reject every unit, in unit order. A unit is accepted when
     no row breaks a local rule, no earlier accepted unit holds one of its
     keys or e-mails, and every reference has an accepted parent unit."""
-    local_bad: dict[int, bool] = {}
-    blockers: dict[int, set[int]] = {}
-    clauses: dict[int, set[tuple[int, ...]]] = {}
-    for r in _unit_summary(annotated).collect():
-        if r.bad is not None:
-            local_bad[r.unit] = bool(r.bad)
-        elif r.dep is not None:
-            blockers.setdefault(r.unit, set()).add(r.dep)
-        else:
-            clauses.setdefault(r.unit, set()).add(tuple(r.clause))
+    summary = {r.unit: r for r in _unit_summary(annotated)}
     accepted: dict[int, bool] = {}
-    for u in sorted(local_bad):
-        ok = not local_bad[u]
-        ok = ok and not any(accepted.get(v, False) for v in blockers.get(u, ()))
-        ok = ok and all(any(accepted.get(p, False) for p in c) for c in clauses.get(u, ()))
+    for u in sorted(summary):
+        r = summary[u]
+        ok = not r.bad
+        ok = ok and not any(accepted.get(v, False) for v in r.deps)
+        ok = ok and all(any(accepted.get(p, False) for p in c) for c in r.clauses)
         accepted[u] = ok
     return accepted
 
