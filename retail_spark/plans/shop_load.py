@@ -149,9 +149,6 @@ def fill_insert_defaults(batch: DataFrame, spec: TableSpec, schema) -> DataFrame
     return apply_defaults(batch, spec, schema)
 
 
-VIOLATION_SCHEMA = "rule string, column_name string, id bigint"
-
-
 def validated_append(
     spark: SparkSession, namespace: str, table: str, batch: DataFrame
 ) -> DataFrame:
@@ -166,14 +163,13 @@ def validated_append(
     spec = SPECS_BY_NAME[table]
     target = spark.table(f"{namespace}.{spec.name}")
     types = target.schema
-    raw = apply_defaults(batch, spec, StructType([*types.fields]))
+    raw = checkpointed(apply_defaults(batch, spec, StructType([*types.fields])))
     fits = type_violations(raw, types, spec.key).select(
         F.lit("type").alias("rule"), "column_name", "id"
     )
-    rows = checkpointed(
-        raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in types.fields])
-        .withColumn(spec.batch_col, F.lit(0).cast("long"))
-    )
+    rows = raw.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in types.fields]
+    ).withColumn(spec.batch_col, F.lit(0).cast("long"))
     key = F.col(spec.key)
     found = [
         fits,
