@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from retail_spark.functions.missing import is_missing, nan_to_null
 from retail_spark.operators.cleaning import (
     LISTING_FILLS,
+    SALE_LABELS,
     clean_listings,
     dedupe_first,
     drop_column,
@@ -317,3 +318,35 @@ LISTINGS_WITHOUT_REVIEWS_SQL = (
     "SELECT line_no, product_id, title, rating, ratings_count, discount, seller_name, "
     "seller_information, variations FROM listings"
 )
+
+
+def listings_seller_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller of the cleaned listing file (missing sellers become
+    'Unknown Seller'): listings, mean rating over present ratings, and how
+    many listings fall in each sale band. One aggregation over the cleaned
+    rows, the bands counted with conditional sums."""
+    cleaned = cleaned_listings(spark, base_dir)
+    band_counts = [
+        F.count(F.when(F.col("sale") == label, 1)).alias(label.lower().replace(" ", "_"))
+        for label in SALE_LABELS
+    ]
+    return cleaned.groupBy("seller_name").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("rating").alias("avg_rating"),
+        *band_counts,
+        F.count(F.when(F.col("sale").isNull(), 1)).alias("no_band"),
+    )
+
+
+LISTINGS_SELLER_SUMMARY_SQL = _CLEAN_CTE + (
+    ", banded AS (SELECT *, CASE WHEN discount > -1 AND discount <= 0 THEN 'No Sale' "
+    "WHEN discount > 0 AND discount <= 20 THEN 'Limited Offer' "
+    "WHEN discount > 20 AND discount <= 50 THEN 'Special Offer' "
+    "WHEN discount > 50 AND discount <= 100 THEN 'Mega Sale' END AS sale FROM kept) "
+    "SELECT seller_name, count(*) AS listings, avg(rating) AS avg_rating, "
+    "count(CASE WHEN sale = 'No Sale' THEN 1 END) AS no_sale, "
+    "count(CASE WHEN sale = 'Limited Offer' THEN 1 END) AS limited_offer, "
+    "count(CASE WHEN sale = 'Special Offer' THEN 1 END) AS special_offer, "
+    "count(CASE WHEN sale = 'Mega Sale' THEN 1 END) AS mega_sale, "
+    "count(CASE WHEN sale IS NULL THEN 1 END) AS no_band FROM banded GROUP BY seller_name"
+)

@@ -539,3 +539,47 @@ def ship_sla_breaches(
         )
         .withColumn("breach_rate", F.col("breach_count") / F.col("line_count"))
     )
+
+
+def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product id and name: lines, returned lines (negative sales), the
+    returned value (as a positive amount) and its share of the product's
+    gross sales, exact and rounded to cents; products with returns only,
+    most returned value first."""
+    sales = F.col("sales")
+    returned = F.when(sales < 0, -sales)
+    gross = F.when(sales > 0, sales)
+    per_product = (
+        _lines(spark, base_dir)
+        .groupBy("product_id", "product_name")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count(returned).alias("returned_lines"),
+            exact_sum(returned).alias("_returned"),
+            exact_sum(gross).alias("_gross"),
+        )
+        .where(F.col("returned_lines") > 0)
+    )
+    return per_product.select(
+        "product_id",
+        "product_name",
+        "line_count",
+        "returned_lines",
+        round_half_up(F.col("_returned"), 2).cast("double").alias("returned_value"),
+        F.round(F.col("_returned").cast("double") / F.col("_gross").cast("double"), 4).alias(
+            "returned_share"
+        ),
+    ).orderBy(F.col("returned_value").desc(), "product_id", "product_name")
+
+
+RETURNS_BY_PRODUCT_SQL = (
+    "SELECT product_id, product_name, line_count, returned_lines, "
+    "CAST(round(r, 2) AS DOUBLE) AS returned_value, "
+    "round(CAST(r AS DOUBLE) / CAST(g AS DOUBLE), 4) AS returned_share FROM ("
+    "SELECT product_id, product_name, count(*) AS line_count, "
+    "count(CASE WHEN sales < 0 THEN 1 END) AS returned_lines, "
+    "sum(CASE WHEN sales < 0 THEN CAST(-sales AS DECIMAL(18,4)) END) AS r, "
+    "sum(CASE WHEN sales > 0 THEN CAST(sales AS DECIMAL(18,4)) END) AS g "
+    "FROM order_lines GROUP BY product_id, product_name) WHERE returned_lines > 0 "
+    "ORDER BY returned_value DESC, product_id, product_name"
+)

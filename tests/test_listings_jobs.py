@@ -29,6 +29,7 @@ CASES = [
     (ls.listings_shape, ls.LISTINGS_SHAPE_SQL, False),
     (ls.cleaned_listings, ls.LISTINGS_CLEAN_SQL, False),
     (ls.listings_clean, ls.LISTINGS_CLEAN_SQL, False),
+    (ls.listings_seller_summary, ls.LISTINGS_SELLER_SUMMARY_SQL, False),
 ]
 
 
