@@ -116,3 +116,30 @@ def test_ship_sla_breaches_bounds_and_counts(spark):
             mine = [d for g, d in pairs if g == r.region]
             assert r.line_count == len(mine)
             assert r.breach_count == sum(d > t for d in mine)
+
+
+def test_approximate_quantiles_meet_rank_bounds(spark):
+    import math
+
+    base = f"{data_root()}/odd"
+    got = {r.category: r for r in ol.category_sales_quantiles_approx(spark, base).collect()}
+    values = {}
+    for r in ol._lines(spark, base).select("category", "sales").collect():
+        if r.sales is not None and not math.isnan(r.sales):
+            values.setdefault(r.category, []).append(r.sales)
+    assert set(got) == set(values)
+    for cat, vs in values.items():
+        n = len(vs)
+        for q, v in ((0.5, got[cat].p50), (0.9, got[cat].p90), (0.99, got[cat].p99)):
+            assert v in vs
+            assert sum(x < v for x in vs) <= (q + 0.01) * n
+            assert sum(x > v for x in vs) <= (1 - q + 0.01) * n
+
+
+def test_approximate_distinct_customers_within_five_percent(spark):
+    base = f"{data_root()}/sf0.01"
+    exact = {r.region: r.unique_customers for r in ol.region_unique_customers(spark, base).collect()}
+    approx = {r.region: r.unique_customers for r in ol.region_unique_customers_approx(spark, base).collect()}
+    assert set(exact) == set(approx)
+    for region, n in exact.items():
+        assert abs(approx[region] - n) <= 0.05 * n
