@@ -54,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
+            nested = [f.name for f in result.schema.fields if f.dataType.typeName() in ("array", "map", "struct")]
+            if nested:
+                parser.error(f"columns {nested} cannot be written as CSV; use --format parquet")
             writer.option("header", True).option("escape", '"').csv(args.output)
         else:
             writer.parquet(args.output)

@@ -14,3 +14,10 @@ def test_runs_a_job_to_parquet(spark, scratch_dir):
     out = f"{scratch_dir}/top"
     assert main(["top_products_by_revenue", f"{data_root()}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["product_name", "revenue"]
+
+
+def test_nested_columns_are_refused_for_csv(spark, scratch_dir):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["shop_email_duplicates", f"{data_root()}/odd", "--output", f"{scratch_dir}/x", "--format", "csv"])
