@@ -109,3 +109,15 @@ def test_price_tier_edges(spark, scratch_dir):
     _table(spark, scratch_dir, "shop_products", rows, PRODUCTS)
     got = [r.price_tier for r in shop.shop_price_tiers(spark, scratch_dir).orderBy("product_name").collect()]
     assert got == ["Budget", "Mid-Range", "Mid-Range", "Premium", "Premium"]
+
+
+def test_strict_date_parsing_fails_on_bad_text(spark):
+    import pytest
+
+    good = spark.createDataFrame([("3/7/2019",), (None,)], "s string")
+    assert [r[0] for r in good.select(parse_mdy_date("s", strict=True)).collect()] == [
+        dt.date(2019, 3, 7), None
+    ]
+    bad = spark.createDataFrame([("2/30/2019",)], "s string")
+    with pytest.raises(Exception, match="unreadable month/day/year date: 2/30/2019"):
+        bad.select(parse_mdy_date("s", strict=True)).collect()
