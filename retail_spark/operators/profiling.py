@@ -47,6 +47,35 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
+def missing_counts_after(
+    df: DataFrame, after_counts: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``missing_counts`` with filled_null_count given, per column, by
+    an aggregate expression over ``df`` itself (columns not named keep their
+    null_count). One pass over the table, no copy of it."""
+    names = df.columns
+    aggs = [F.count(F.when(is_missing(df, c), 1)).alias(f"_b{i}") for i, c in enumerate(names)]
+    aggs += [
+        (after_counts[c] if c in after_counts else F.count(F.when(is_missing(df, c), 1))).alias(
+            f"_a{i}"
+        )
+        for i, c in enumerate(names)
+    ]
+    values = {
+        c: [
+            F.lit(df.schema[c].dataType.simpleString()),
+            F.col(f"_b{i}"),
+            F.col(f"_a{i}").cast("long"),
+        ]
+        for i, c in enumerate(names)
+    }
+    return (
+        df.agg(*aggs)
+        .select(_rows_per_column(values, ["data_type", "null_count", "filled_null_count"]))
+        .withColumn("position", F.col("position").cast("int"))
+    )
+
+
 def missing_counts(df: DataFrame, after: DataFrame | None = None) -> DataFrame:
     """One row per column of ``df``: position, column_name, data_type and
     null_count (null, or NaN in floats). When ``after`` (the same table after

@@ -30,13 +30,12 @@ from retail_spark.operators.cleaning import (
     drop_column,
     drop_null_rows,
     fill_constants,
-    fill_listing_gaps,
     fill_median,
     fill_median_approx,
     sale_band,
 )
 from retail_spark.operators.ordering import forward_fill, head, row_ordinal, tail
-from retail_spark.operators.profiling import missing_counts, null_mask
+from retail_spark.operators.profiling import missing_counts_after, null_mask
 from retail_spark.session import new_output_dir
 from retail_spark.sources.csv import read_csv_with_schema, write_csv_ordered
 from retail_spark.sources.tables import read_table
@@ -130,11 +129,25 @@ LISTINGS_SHAPE_SQL = _CLEAN_CTE + (
 )
 
 
+# The column the clean-up carries down the file.
+FORWARD_FILLED = "variations"
+
+
 def listings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column: position, type, missing count, and missing count after
-    the clean-up's fills (before any row is removed)."""
+    the clean-up's fills (before any row is removed).
+
+    Computed without running the fills: constant fills leave no gaps, and
+    after the forward fill the only gaps are the rows before the first known
+    value, counted against that row's position (a scalar subquery). One pass
+    over the table instead of a materialised, re-shuffled copy.
+    """
     df = _listings(spark, base_dir)
-    return missing_counts(df, after=fill_listing_gaps(df, ORDER))
+    first_known = df.where(F.col(FORWARD_FILLED).isNotNull()).select(F.min(ORDER)).scalar()
+    before_first = F.coalesce(F.col(ORDER) < first_known, F.lit(True))
+    after = {c: F.lit(0).cast("long") for c in LISTING_FILLS}
+    after[FORWARD_FILLED] = F.count(F.when(F.col(FORWARD_FILLED).isNull() & before_first, 1))
+    return missing_counts_after(df, after)
 
 
 # --- inspection ----------------------------------------------------------------

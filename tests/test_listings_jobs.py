@@ -140,3 +140,14 @@ def test_collated_equality_ignores_case_and_accents(spark):
     df = spark.createDataFrame([("Émile",), ("emile",), ("EMILE",)], "s string")
     assert df.select(collated("s").alias("c")).distinct().count() == 1
     assert df.select(fold_key(F.col("s")).alias("k")).distinct().collect()[0].k == "emile"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_matches_counting_after_running_the_fills(spark, scale):
+    from retail_spark.operators.cleaning import fill_listing_gaps
+    from retail_spark.operators.profiling import missing_counts
+
+    base = f"{data_root()}/{scale}"
+    df = spark.read.parquet(f"{base}/listings.parquet")
+    want = missing_counts(df, after=fill_listing_gaps(df, "line_no")).collect()
+    assert_same_rows(ls.listings_profile(spark, base).collect(), want)
