@@ -13,8 +13,13 @@ All row work is set-based. Each row is annotated once with its local rule
 flags and, per key, e-mail and reference, the set of units holding
 that value. Only a summary per unit (bounded by the number of units, not of
 rows) reaches the driver, where the accept/reject decision runs in unit order
-because each unit depends on the decisions before it. The decisions are then
-broadcast as a small array to count and record each row's violations.
+because each unit depends on the decisions before it. The accepted units are
+then applied to every row as a hashed set test (bounded by the number of
+units) to count and record each row's violations.
+
+``validated_append`` inserts one batch into a stored table only if none of
+its rows breaks a rule, checking keys, e-mails and references against the
+stored rows.
 
 Accepted units are appended to the shop tables, each append anti-joined on
 the table's key so re-applying after a crash adds nothing twice, and logged
