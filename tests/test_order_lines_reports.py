@@ -143,3 +143,28 @@ def test_approximate_distinct_customers_within_five_percent(spark):
     assert set(exact) == set(approx)
     for region, n in exact.items():
         assert abs(approx[region] - n) <= 0.05 * n
+
+
+def test_clustered_files_have_narrow_ranges(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from retail_spark.operators.layout import write_clustered
+
+    typed = ol.typed_lines(spark, f"{data_root()}/sf0.01")
+    path = f"{scratch_dir}/clustered"
+    write_clustered(typed, path, "order_date", ol.CLUSTER_COLUMNS, num_files=64, spread_cols=["row_id"])
+    files = glob.glob(f"{path}/order_month=*/*.parquet")
+    covering = 0
+    for f in files:
+        meta = pq.ParquetFile(f).metadata
+        col = meta.schema.names.index("ship_mode")
+        for g in range(meta.num_row_groups):
+            stats = meta.row_group(g).column(col).statistics
+            if stats is not None and stats.has_min_max and stats.min <= "First Class" <= stats.max:
+                covering += 1
+                break
+    # Each month's rows are split into ship-mode ranges, so a ship-mode filter
+    # can skip most files by their footer statistics.
+    assert len(files) > 0 and covering <= 0.6 * len(files)
