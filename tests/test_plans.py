@@ -68,3 +68,18 @@ def test_forward_fill_window_is_per_block(spark):
     assert "hashpartitioning(_block" in plan
     # The only single-partition step is the per-block carry table.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_row_ordinal_uses_a_broadcast_offset_table_not_a_window(spark):
+    plan = _plan(listings.listings_row_ordinal(spark, f"{data_root()}/sf0.01"))
+    assert "BroadcastHashJoin" in plan
+    # The only window runs over the per-block counts, and the only shuffle
+    # by block is that count, combined map-side to one row per block.
+    assert plan.count("Window [") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count(1)" in plan
+
+
+def test_skewed_outer_join_is_rewritten(spark):
+    plan = _plan(shop.shop_customers_left_all(spark, f"{data_root()}/sf0.01"))
+    assert "LeftOuter" not in plan and "LeftAnti" in plan
