@@ -6,13 +6,17 @@ watermark and no line is dropped for being late. The state holds one row
 per calendar month that has lines, which stays small. Sums are exact
 decimals, rounded half away from zero to cents when written.
 
-Each micro-batch writes the complete current table into a folder named for
-its batch id; a replayed batch rewrites the same folder, so a restart never
-double counts, and readers take the newest complete folder.
+Each micro-batch writes the complete current table into a new folder under
+its batch id. A batch replayed after a restart produces the same complete
+table again, so nothing is ever overwritten or double counted: readers take
+the newest batch, and any of its attempts.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +39,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 def _publish(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (
             batch.select(
                 "year",
@@ -43,8 +48,7 @@ def _publish(out_dir: str):
                 "line_count",
             )
             .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/batch={batch_id}")
+            .write.parquet(f"{out_dir}/batch={batch_id}/attempt={attempt}")
         )
 
     return write
@@ -74,8 +78,10 @@ def start_monthly_revenue(
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete monthly table."""
     snapshots = spark.read.parquet(out_dir)
-    newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == newest).drop("batch")
+    newest = snapshots.agg(F.max(F.struct("batch", "attempt")).alias("n")).first()["n"]
+    return snapshots.where(
+        (F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
+    ).drop("batch", "attempt")
 
 
 def monthly_revenue_stream(
