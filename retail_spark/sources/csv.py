@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from retail_spark.functions.dates import parse_mdy_date
+from retail_spark.session import checkpointed
 
 # Field texts read as missing by ``read_csv_inferred``, besides the empty field.
 DEFAULT_NA_TOKENS = ("NA", "N/A", "null", "NaN", "None")
@@ -137,6 +138,7 @@ def read_csv_typed(
     date_parser=parse_mdy_date,
     sep: str = ",",
     quote: str = '"',
+    strict: bool = False,
 ) -> DataFrame:
     """Load a header CSV by column position into ``schema``.
 
@@ -148,7 +150,10 @@ def read_csv_typed(
     columns are cast to their declared types, an unreadable number giving null.
     ``multi_line`` allows quoted line breaks at the cost of file splitting.
     ``sep`` and ``quote`` set the delimiter and the quote character (a quote
-    inside a quoted field is doubled).
+    inside a quoted field is doubled). With ``strict``, a present field that
+    does not fit its column's type fails the load, naming the column and the
+    text; the typed rows are then materialised (checkpointed) so every
+    column is checked, including those a query does not select.
     """
     enc = encoding.lower().replace("_", "-")
     cp1252 = enc in ("windows-1252", "cp1252")
@@ -164,17 +169,25 @@ def read_csv_typed(
     )
     cols = []
     for f in schema:
-        v = F.col(f"`{f.name}`")
+        text = F.col(f"`{f.name}`")
         if cp1252:
-            v = decode_windows_1252(v)
+            text = decode_windows_1252(text)
         if isinstance(f.dataType, DateType):
-            v = date_parser(v)
+            v = date_parser(text)
         elif isinstance(f.dataType, BooleanType):
-            v = F.lower(F.trim(v)).try_cast(BooleanType())
+            v = F.lower(F.trim(text)).try_cast(BooleanType())
         elif not isinstance(f.dataType, StringType):
-            v = F.trim(v).try_cast(f.dataType)
+            v = F.trim(text).try_cast(f.dataType)
+        else:
+            v = text
+        if strict and not isinstance(f.dataType, StringType):
+            message = F.concat(F.lit(f"value does not fit {f.name} ({f.dataType.simpleString()}): "), text)
+            v = F.when(text.isNotNull() & v.isNull(), F.raise_error(message).cast(f.dataType)).otherwise(v)
         cols.append(v.alias(f.name))
-    return raw.select(cols)
+    out = raw.select(cols)
+    # A strict load materialises the typed rows, so every column is checked,
+    # not only those a later projection keeps.
+    return checkpointed(out) if strict else out
 
 
 # Spark's CSV reader turns an unquoted empty field into its null token and a

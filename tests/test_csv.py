@@ -81,3 +81,20 @@ def test_ordered_write_round_trip(spark, scratch_dir):
     for name in files:
         keys += [r.k for r in read_csv_with_schema(spark, f"{path}/{name}", schema).collect()]
     assert keys == sorted(keys)
+
+
+def test_strict_typed_read_fails_on_malformed_fields(spark, scratch_dir):
+    import pytest
+
+    from pyspark.sql.types import IntegerType
+
+    schema = StructType([StructField("id", IntegerType()), StructField("name", ORDER_LINE_SCHEMA["order_id"].dataType)])
+    good = f"{scratch_dir}/good.csv"
+    _write(good, b'id,name\n"1","a"\n\\N,"b"\n')
+    rows = read_csv_typed(spark, good, schema, "utf-8", strict=True).collect()
+    assert [(r.id, r.name) for r in rows] == [(1, "a"), (None, "b")]
+    bad = f"{scratch_dir}/bad.csv"
+    _write(bad, b'id,name\n"1","a"\n"x1","b"\n')
+    assert [r.id for r in read_csv_typed(spark, bad, schema, "utf-8").collect()] == [1, None]
+    with pytest.raises(Exception, match="value does not fit id"):
+        read_csv_typed(spark, bad, schema, "utf-8", strict=True).select("name").collect()
