@@ -49,11 +49,19 @@ def exact_median(
     and the median is read off them; otherwise the pairs are rank-selected in
     range blocks without leaving the cluster."""
     present = df.where(~is_missing(df, col)).select(F.col(col).alias("_v"))
-    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    few = counts.limit(small_domain + 1).collect()
-    if len(few) <= small_domain:
-        return _median_of_counts([(r["_v"], r["_c"]) for r in few])
-    blocks = ordered_blocks(counts, ["_v"], num_blocks)
+    # Deterministic, so cached rather than checkpointed: both paths read it.
+    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).persist()
+    try:
+        few = counts.limit(small_domain + 1).collect()
+        if len(few) <= small_domain:
+            return _median_of_counts([(r["_v"], r["_c"]) for r in few])
+        return _median_of_blocks(ordered_blocks(counts, ["_v"], num_blocks))
+    finally:
+        counts.unpersist()
+
+
+def _median_of_blocks(blocks: DataFrame):
+    """Rank selection over (value, count) pairs laid out in sorted blocks."""
     totals = blocks.groupBy(BLOCK).agg(F.sum("_c").alias("_bn"))
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
