@@ -1,7 +1,6 @@
-"""The small shop scenario the shop reports were first written for: eight
-customers, eight products, ten orders and fifteen items, with results worked
-out by hand. Names, e-mails, brands, stock, quantities and discounts are made
-up for the test; ids, prices, dates, statuses and totals are the scenario's."""
+"""A small shop end to end: eight customers, eight products, ten orders and
+fifteen items, with every report's result worked out by hand, and two inserts
+that must be rejected. All rows are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal
