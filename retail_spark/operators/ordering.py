@@ -8,7 +8,9 @@ their block id and position in the block. The blocks are materialised once
 (checkpoint) so every later read sees the same blocks. Per-block summaries
 (row counts, last non-null values) form a table with one row per block; a
 running value over that small table gives each block its carry-in, which is
-broadcast back. Its size is bounded by the block count, which the caller sets.
+broadcast back. Its size is bounded by the block count: the count the caller
+gives, or at most ``spark.sql.shuffle.partitions`` when adaptive execution
+sizes the blocks.
 """
 
 from __future__ import annotations
