@@ -51,3 +51,51 @@ def test_dedupe_keeps_first_copy(spark, data, parts):
             seen.add(sig)
             want.append(k)
     assert got == sorted(want)
+
+
+versions = st.lists(
+    st.tuples(
+        st.integers(0, 5),                                   # key
+        st.integers(0, 3),                                   # batch or arrival
+        st.one_of(st.none(), st.integers(-3, 3)),            # amount
+        st.sampled_from(["a", "b", None]),                   # payload
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(rows=versions, parts=st.integers(1, 4))
+def test_latest_per_key_matches_python(spark, rows, parts):
+    from retail_spark.operators.versions import latest_per_key
+
+    df = spark.createDataFrame(rows, "k long, t long, amount long, payload string").repartition(parts)
+    got = {r.k: (r.t, r.amount, r.payload) for r in latest_per_key(df, "k", ["t", "amount"]).collect()}
+
+    def rank(row):
+        _, t, amount, payload = row
+        return (t, amount is not None, amount or 0, payload is not None, payload or "")
+
+    want = {}
+    for row in rows:
+        if row[0] not in want or rank(row) > rank(want[row[0]]):
+            want[row[0]] = row
+    assert got == {k: (t, a, p) for k, (_, t, a, p) in want.items()}
+
+
+@SETTINGS
+@given(rows=versions, parts=st.integers(1, 4))
+def test_first_by_batch_keeps_a_row_of_the_lowest_batch(spark, rows, parts):
+    from retail_spark.operators.versions import first_by_batch
+
+    df = spark.createDataFrame(rows, "k long, batch_id long, amount long, payload string")
+    got = {tuple(r) for r in first_by_batch(df.repartition(parts), "k").collect()}
+    again = {tuple(r) for r in first_by_batch(df.repartition(parts + 1), "k").collect()}
+    assert got == again
+    lowest = {}
+    for k, b, _, _ in rows:
+        lowest[k] = min(b, lowest.get(k, b))
+    assert {r[0] for r in got} == set(lowest)
+    for k, b, amount, payload in got:
+        assert b == lowest[k] and (k, b, amount, payload) in set(rows)
