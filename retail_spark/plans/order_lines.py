@@ -103,9 +103,13 @@ def order_lines_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_latest(spark, typed_lines(spark, base_dir), target, "row_id", LATEST_ORDER)
 
 
+# Ties on the ordering fields are broken on the remaining columns in table
+# order, null lowest, as the merge does.
 ORDER_LINES_UPSERT_LATEST_SQL = (
     f"SELECT * FROM ({_TYPED_LINES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id "
-    "ORDER BY ingested_at DESC NULLS LAST, sales DESC NULLS LAST, profit DESC NULLS LAST) = 1"
+    "ORDER BY ingested_at DESC NULLS LAST, sales DESC NULLS LAST, profit DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in ORDER_LINE_COLUMNS if c != "row_id")
+    + ") = 1"
 )
 
 

@@ -34,9 +34,9 @@ CASES = [
 ]
 
 
-# Where two different lines tie on every ordering field (the odd tables have
-# such lines), SQL's row_number picks either; compare only where ties are copies.
-TIE_SENSITIVE = {ol.order_lines_upsert_latest}
+# Reports whose SQL cannot state the library's tie-break among non-identical
+# tied rows; compared only where ties are copies.
+TIE_SENSITIVE = set()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
