@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_spark.streaming.ingest import order_line_stream, start_with_state_partitions
+from retail_spark.streaming.ingest import order_line_stream
+from retail_spark.streaming.state import start_with_state_partitions
 
 
 def distinct_lines(lines: DataFrame, event_time: str = "ingested_at", delay: str = "1 day") -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_spark.functions.dates import parse_mdy_date
 from retail_spark.functions.money import exact_sum, round_half_up
-from retail_spark.streaming.ingest import order_line_stream, start_with_state_partitions
+from retail_spark.streaming.ingest import order_line_stream
+from retail_spark.streaming.state import start_with_state_partitions
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
