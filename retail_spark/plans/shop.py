@@ -397,6 +397,7 @@ def shop_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# SQL for one row per id: its row from the lowest batch.
 _FIRST_VERSION_SQL = (
     "(SELECT * FROM {t} WHERE {k} IS NOT NULL QUALIFY row_number() OVER "
     "(PARTITION BY {k} ORDER BY batch_id) = 1)"
