@@ -6,12 +6,24 @@ returns one compact row per document, vector or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_spark.llm.decontamination import benchmark_matches
+from retail_spark.llm.packing import pack, token_pieces
+from retail_spark.llm.url_filter import judge_pages
 from retail_spark.sources.tables import read_table
 
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and whose."""
@@ -26,3 +38,17 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4096 tokens.
+
+    ``tokenizer_dir`` holds the tokenizer files; by default TOKENIZER_DIR names it.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(read_table(spark, sf_dir, "documents"), model))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages the address rules allow or block, aliases included."""
+    return judge_pages(read_table(spark, sf_dir, "pages"), URL_RULES)
