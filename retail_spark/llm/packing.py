@@ -14,6 +14,7 @@ among the pieces of that length; no piece passes through the driver.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from retail_spark.llm import textblocks as tb
 from retail_spark.session import checkpointed
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 200
 _RANKS = 1 << 48
 """More than there are pieces of one length; lengths stay below 2**15."""
 
@@ -35,13 +37,23 @@ class _WordIds:
     """Token ids of words, computed once for each word a task meets.
 
     The tokenizer must treat words between ASCII white space independently of
-    each other, as one that drops white space does.
+    each other, as one that drops white space does. If it marks word ends, a
+    word of Latin letters must be one word to it, up to lower-casing, and a full
+    stop or comma after it another; such words are most of a vocabulary and skip
+    its normalisation and splitting.
     """
 
     def __init__(self, model: bytes):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_buffer(model)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.tokenizer, self.letters = Tokenizer.from_buffer(model), Tokenizer.from_buffer(model)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = suffix and np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items() if suffix else ():
+            self.ends_word[i] = token.endswith(suffix)
         self.forget()
 
     def forget(self) -> None:
@@ -49,20 +61,39 @@ class _WordIds:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _learn(self, hashes: list[int], words: list[str], plain: bool) -> None:
+        if not words:
+            return
+        if plain:
+            joined = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.letters.encode_batch_fast(joined, add_special_tokens=False)])
+            parts = np.cumsum([1 + (" " in word) for word in words])
+            sizes = np.diff(np.flatnonzero(self.ends_word[ids])[parts - 1], prepend=-1)
+        else:
+            parts = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids, sizes = np.concatenate(parts), np.array([len(x) for x in parts])
+        self.index.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
     def __call__(self, block: tb.Block, table: tb.Words) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a block, and where each word's ids begin and end."""
         if len(self.index) > CACHED_WORDS:
             self.forget()
         unique, first, which = np.unique(table.hashes, return_index=True, return_inverse=True)
-        new = [i for i, h in enumerate(unique.tolist()) if h not in self.index]
-        if new:
-            spans = zip(table.starts[first[new]].tolist(), table.ends[first[new]].tolist())
-            raw = block.data.tobytes()
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([raw[a:b].decode("utf-8", "replace") for a, b in spans], add_special_tokens=False)]
-            self.index.update(zip(unique[new].tolist(), range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-        row = np.array([self.index[h] for h in unique.tolist()], np.int64)[which]
+        keys, raw = unique.tolist(), block.data.tobytes()
+        new = {True: ([], []), False: ([], [])}
+        for key, a, b in zip(keys, table.starts[first].tolist(), table.ends[first].tolist()):
+            if key not in self.index:
+                word = raw[a:b].decode("utf-8", "replace")
+                lower = word.lower()
+                letters = lower[:-1] if lower[-1] in ".," else lower
+                plain = self.ends_word is not None and letters.isalpha() and max(letters) < "\u0250"
+                new[plain][0].append(key)
+                new[plain][1].append(word if not plain else letters if letters is lower else f"{letters} {lower[-1]}")
+        for plain, (hashes, words) in new.items():
+            self._learn(hashes, words, plain)
+        row = np.array([self.index[key] for key in keys], np.int64)[which]
         begin, size = self.ends[row], self.ends[row + 1] - self.ends[row]
         edges = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(begin - edges[:-1], size) + np.arange(edges[-1])], edges

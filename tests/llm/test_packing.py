@@ -17,7 +17,7 @@ def test_pieces_and_places(spark):
     rng = random.Random(3)
     words = ["Été", "don't", "x1y22", "the", "of", "naïve—yes", "a b", "🙂🙂", "I'LL", "…", "éa", "́z"]
     documents = [(i, " ".join(rng.choice(words) + rng.choice(["", "\n", " \t"]) for _ in range(rng.choice([1, 5, 60, 300])))) for i in range(150)]
-    documents += [(200, None), (201, ""), (202, "word " * 9000), (203, " \n "), (204, "same text"), (204, "same text")]
+    documents += [(200, None), (201, ""), (202, "word " * 9000), (203, " \n "), (204, "same text"), (204, "same text"), (205, "a <|endoftext|>b")]
     frame = spark.createDataFrame([(*x, 0) for x in documents], "doc_id long, text string, length int").repartition(5)
     rows = pack(token_pieces(frame, MODEL, capacity=512), capacity=512).collect()
     tokenizer = Tokenizer.from_file(MODEL)
