@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_spark.llm.decontamination import benchmark_matches
+from retail_spark.llm.language import predict_language
 from retail_spark.llm.packing import pack, token_pieces
+from retail_spark.llm.toxicity import fit_toxicity, score_toxicity
 from retail_spark.llm.url_filter import judge_pages
 from retail_spark.sources.tables import read_table
 
@@ -25,6 +27,11 @@ URL_RULES = [
 ]
 
 
+def in_fold(column: str, folds: int, fold: int) -> Column:
+    """Whether an id falls into one of ``folds`` fixed parts of a table."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == fold, F.lit(False))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and whose."""
     found = benchmark_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -52,3 +59,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages the address rules allow or block, aliases included."""
     return judge_pages(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    held_out = in_fold("doc_id", 4, 2)
+    found = predict_language(read_table(spark, sf_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four fifths of the labels."""
+    held_out = in_fold("doc_id", 5, 0)
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
