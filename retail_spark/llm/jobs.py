@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from retail_spark.llm.decontamination import benchmark_matches
 from retail_spark.llm.language import predict_language
 from retail_spark.llm.packing import pack, token_pieces
+from retail_spark.llm.pseudonyms import pseudonymise
+from retail_spark.llm.similarity import near_duplicates
 from retail_spark.llm.toxicity import fit_toxicity, score_toxicity
 from retail_spark.llm.url_filter import judge_pages
 from retail_spark.sources.tables import read_table
 
+EXAMPLE_KEY = b"for tables of invented people only"
+"""Stands in for a secret key; pass your own for real data."""
+
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -47,13 +52,29 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_places(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's tokens go in training sequences of 4096 tokens.
 
     ``tokenizer_dir`` holds the tokenizer files; by default TOKENIZER_DIR names it.
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(read_table(spark, sf_dir, "documents"), model))
+    return pack(token_pieces(documents, model))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return sequence_places(read_table(spark, sf_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
+    """The documents with personal values replaced, and how many each had."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pseudonymise(documents, key, count="n_replaced")
+
+
+def shingle_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of documents that share nine tenths of their three-word shingles."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
