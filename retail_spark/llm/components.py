@@ -21,9 +21,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Returns ``node`` and ``component``, one row per node. Direction, repeated
     edges and self-loops don't matter; edges with a null end are ignored.
     """
-    pairs = edges.select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    pairs = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y"))
+    pairs = checkpointed(pairs.distinct())
     loops = pairs.where("x = y").select(F.col("x").alias("node"))
-    stars = checkpointed(pairs.where("x > y").distinct())
+    stars = pairs.where("x > y")
     before = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
