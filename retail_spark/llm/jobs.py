@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.llm.decontamination import benchmark_matches
 from retail_spark.llm.language import predict_language
+from retail_spark.llm.neighbours import nearest_neighbours
 from retail_spark.llm.packing import pack, token_pieces
 from retail_spark.llm.pseudonyms import pseudonymise
 from retail_spark.llm.similarity import near_duplicates
@@ -96,3 +97,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
