@@ -33,6 +33,7 @@ MAX_BANDS, BAND_PARTS = 48, 4
 LEVEL_GROWTH = 1.5
 BITMAP_WORDS = 16
 LEAF_DOCUMENTS = 32
+COLUMNS = 1 << 15
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -115,10 +116,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
         tokens, column = np.unique(np.concatenate([sets[i] for i in (*a, *b)]), return_inverse=True)
-        found = np.zeros((len(a) + len(b), len(tokens)), np.float32)
         sizes = np.array([len(sets[i]) for i in (*a, *b)])
-        found[np.repeat(np.arange(len(sizes)), sizes), column] = 1
-        common = np.rint(found[: len(a)] @ found[len(a) :].T).astype(np.int64)
+        row, common = np.repeat(np.arange(len(sizes)), sizes), np.zeros((len(a), len(b)), np.int64)
+        for start in range(0, len(tokens), COLUMNS):
+            part = (column >= start) & (column < start + COLUMNS)
+            found = np.zeros((len(sizes), COLUMNS), np.float32)
+            found[row[part], column[part] - start] = 1
+            common += np.rint(found[: len(a)] @ found[len(a) :].T).astype(np.int64)
         union = sizes[: len(a), None] + sizes[None, len(a) :] - common
         for i, j in zip(*np.nonzero(100 * common >= percent * union)):
             x, y = sorted((root[a[i]], root[b[j]]))

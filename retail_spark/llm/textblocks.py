@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
+ROWS_AT_ONCE = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,16 +80,16 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a string column into blocks of about ``size`` bytes, in order."""
-    values = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
-    first = total = 0
-    for i, value in enumerate(values):
-        total += len(value) + 1
-        if total >= size or i == len(values) - 1:
-            part = values[first : i + 1]
-            ends = np.cumsum([len(x) + 1 for x in part]) - 1
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            yield Block(first, np.frombuffer(b" ".join(part) + b" ", np.uint8), starts, ends)
-            first, total = i + 1, 0
+    part, first, total = [], 0, 0
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        for value in texts[at : at + ROWS_AT_ONCE].cast(pa.binary()).to_pylist():
+            part.append(value or b"")
+            total += len(part[-1]) + 1
+            if total >= size or first + len(part) == len(texts):
+                ends = np.cumsum([len(x) + 1 for x in part]) - 1
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                yield Block(first, np.frombuffer(b" ".join(part) + b" ", np.uint8), starts, ends)
+                part, first, total = [], first + len(part), 0
 
 
 @dataclass
