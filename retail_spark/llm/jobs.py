@@ -16,6 +16,7 @@ from retail_spark.llm.language import predict_language
 from retail_spark.llm.neighbours import nearest_neighbours
 from retail_spark.llm.packing import pack, token_pieces
 from retail_spark.llm.pseudonyms import pseudonymise
+from retail_spark.llm.repeats import remove_repeats
 from retail_spark.llm.similarity import near_duplicates
 from retail_spark.llm.toxicity import fit_toxicity, score_toxicity
 from retail_spark.llm.url_filter import judge_pages
@@ -103,3 +104,15 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    found = remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (n, x) -> n + x.stop - x.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
