@@ -17,6 +17,7 @@ from retail_spark.llm.neighbours import nearest_neighbours
 from retail_spark.llm.packing import pack, token_pieces
 from retail_spark.llm.pseudonyms import pseudonymise
 from retail_spark.llm.repeats import remove_repeats
+from retail_spark.llm.scoring import score_texts
 from retail_spark.llm.similarity import near_duplicates
 from retail_spark.llm.toxicity import fit_toxicity, score_toxicity
 from retail_spark.llm.url_filter import judge_pages
@@ -116,3 +117,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under models of six sevenths of them."""
+    held_out = in_fold("doc_id", 7, 2)
+    found = score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
