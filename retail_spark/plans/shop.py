@@ -232,8 +232,8 @@ def shop_expensive_categories(
     return (
         _t(spark, base_dir, "shop_products")
         .groupBy("category")
-        .agg(F.avg("unit_price").alias("_avg"))
-        .where(F.col("_avg") > Decimal(str(price)))
+        .agg(F.sum("unit_price").alias("_sum"), F.count("unit_price").alias("_n"))
+        .where(F.col("_sum") > F.lit(Decimal(str(price))) * F.col("_n"))  # a mean would be rounded
         .select("category")
     )
 
