@@ -16,7 +16,7 @@ PRICES = {11: ("Electronics", 2450), 12: ("Electronics", 650), 13: ("Garden", 12
 ORDERS = [(71, 31, 4, "Pending", 770, [12, 13]), (72, 32, 9, "Delivered", 2450, [11]),
           (73, 32, 14, "Delivered", 4020, [13, 14]), (74, 33, 17, "Cancelled", 75, [16]),
           (75, 34, 21, "Shipped", 1115, [15, 16]), (76, 35, 23, "Delivered", 1040, [15]),
-          (77, 31, 27, "Shipped", 650, [12])]
+          (77, 31, 30, "Shipped", 650, [12])]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_scans_and_filters(spark, scenario):
     assert _ids(shop.shop_products_over_price(spark, scenario), "product_id") == [11]
     joined = shop.shop_customers_joined(spark, scenario, year=2023, state="Ohio")
     assert _ids(joined, "customer_id") == [32, 35]
-    assert _ids(shop.shop_active_orders(spark, scenario), "order_id") == [73, 75, 76, 77]
+    assert _ids(shop.shop_active_orders(spark, scenario), "order_id") == [73, 75, 76]
 
 
 def test_aggregates(spark, scenario):
