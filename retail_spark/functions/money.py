@@ -11,27 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Stored amounts have at most four decimals; 18 digits covers any line value.
-AMOUNT_TYPE = DecimalType(18, 4)
-
 
 def exact_sum(col: str | Column, scale: int = 4) -> Column:
     """Exact sum of a double column holding at most ``scale`` decimals.
 
     Each value is cast to a decimal of that scale (which recovers the written
-    decimal exactly) and the decimals are summed. Nulls are skipped; a group
-    with no value gives null. A value that is not a finite amount (NaN,
-    infinity, beyond 14 integer digits) is skipped like null rather than
-    failing the job.
+    decimal exactly) and the decimals are summed. Null, NaN and infinity are no
+    amounts and are skipped; a group with no value gives null. An amount too
+    large for 28 digits fails the query instead of being left out.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(DecimalType(18, scale)))
+    amount = c.try_cast(DecimalType(28, scale))
+    too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), c.cast("string")))
+    return F.sum(F.when(F.abs(c) < float("inf"), F.coalesce(amount, too_large.cast(DecimalType(28, scale)))))
 
 
 def round_half_up(col: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
     return F.round(col, places)
-
-
-def to_double(col: Column) -> Column:
-    return col.cast("double")

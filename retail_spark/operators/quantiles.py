@@ -16,80 +16,43 @@ from retail_spark.functions.missing import is_missing
 from retail_spark.operators.ordering import BLOCK, POS, ordered_blocks
 
 
-# Up to this many distinct values, the (value, count) pairs are fetched and
-# the median is picked from them directly.
-SMALL_DOMAIN = 100_000
-
-
-def _median_of_counts(pairs: list[tuple[float, int]]):
-    pairs.sort()
-    total = sum(c for _, c in pairs)
-    if total == 0:
-        return None
-    lo_rank, hi_rank = (total - 1) // 2, total // 2
-    seen, lo = 0, None
-    for v, c in pairs:
-        if lo is None and lo_rank < seen + c:
-            lo = v
-        if hi_rank < seen + c:
-            return (float(lo) + float(v)) / 2.0
-        seen += c
-    return None
-
-
-def exact_median(
-    df: DataFrame, col: str, num_blocks: int | None = None, small_domain: int = SMALL_DOMAIN
-):
-    """Median of the present (not null, not NaN) values of ``col``, repeats
-    included: the middle value, or the mean of the two middle values for an
-    even count. Returns None when no value is present.
-
-    Values are first reduced to (value, count) pairs. When there are at most
-    ``small_domain`` pairs they are fetched (the ``limit`` proves the bound)
-    and the median is read off them; otherwise the pairs are rank-selected in
-    range blocks without leaving the cluster."""
-    present = df.where(~is_missing(df, col)).select(F.col(col).alias("_v"))
-    # Deterministic, so cached rather than checkpointed: both paths read it.
-    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).persist()
-    try:
-        few = counts.limit(small_domain + 1).collect()
-        if len(few) <= small_domain:
-            return _median_of_counts([(r["_v"], r["_c"]) for r in few])
-        return _median_of_blocks(ordered_blocks(counts, ["_v"], num_blocks))
-    finally:
-        counts.unpersist()
-
-
-def _median_of_blocks(blocks: DataFrame):
-    """Rank selection over (value, count) pairs laid out in sorted blocks."""
-    totals = blocks.groupBy(BLOCK).agg(F.sum("_c").alias("_bn"))
-    earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+def counts_below(
+    counts: DataFrame, group: str, value: str, count: str, num_blocks: int | None = None
+) -> DataFrame:
+    """To distinct (group, value) rows that occur ``count`` times, add ``below``,
+    how many rows of the group have a smaller value, and ``total``, the group's
+    rows. The table is laid out in sorted blocks; only one row per block and
+    group passes through a single task."""
+    blocks = ordered_blocks(counts, [group, value], num_blocks)
+    everything = Window.partitionBy(group).orderBy(BLOCK)
+    offsets = blocks.groupBy(BLOCK, group).agg(F.sum(count).alias("_n")).select(
         BLOCK,
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bn").over(Window.orderBy(BLOCK).rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        group,
+        F.coalesce(F.sum("_n").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("total"),
     )
-    within = Window.partitionBy(BLOCK).orderBy(POS).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (
-        blocks.join(F.broadcast(offsets), BLOCK)
-        .withColumn("_before", F.col("_offset") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    within = Window.partitionBy(BLOCK, group).orderBy(POS).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum(count).over(within), F.lit(0))
+    return (
+        blocks.withColumn("_earlier", earlier)
+        .join(offsets, [BLOCK, group])
+        .select(group, value, count, (F.col("_offset") + F.col("_earlier")).alias("below"), "total")
     )
-    lo = F.floor((F.col("_total") - 1) / 2)
-    hi = F.floor(F.col("_total") / 2)
 
-    def covers(k):
-        return (F.col("_before") <= k) & (k < F.col("_before") + F.col("_c"))
 
-    picked = ranked.where(covers(lo) | covers(hi)).select(
-        F.when(covers(lo), F.col("_v")).alias("_lo"),
-        F.when(covers(hi), F.col("_v")).alias("_hi"),
+def exact_median(df: DataFrame, col: str, num_blocks: int | None = None):
+    """Median of the present (not null, not NaN) values of ``col``, repeats
+    included: the middle value, or the mean of the two middle values for an
+    even count. Returns None when no value is present."""
+    present = df.where(~is_missing(df, col)).select(F.lit(0).alias("_g"), F.col(col).alias("_v"))
+    counts = present.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # A value is a middle one if at most half of the rows lie below it, and at most half above.
+    below, above = F.col("below"), F.col("total") - F.col("below") - F.col("_c")
+    middle = counts_below(counts, "_g", "_v", "_c", num_blocks).where(
+        (2 * below <= F.col("total")) & (2 * above <= F.col("total"))
     )
-    row = picked.agg(F.max("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return (float(row["lo"]) + float(row["hi"])) / 2.0
+    lo, hi = middle.agg(F.min("_v"), F.max("_v")).first()
+    return None if lo is None else (float(lo) + float(hi)) / 2.0
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = 10000):

@@ -19,6 +19,7 @@ buckets it touches, not with the size of the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -40,17 +41,17 @@ def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
         raise
 
 
-def _current_versions(spark: SparkSession, target: str) -> dict[int, int]:
-    """Each bucket's newest committed version (one row per bucket)."""
+def _current_versions(spark: SparkSession, target: str) -> dict[int, tuple[int, str]]:
+    """Each bucket's newest committed version and its folder (one row per bucket)."""
     log = _manifest(spark, target)
     if log is None:
         return {}
-    rows = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-    return {r.bucket: r.version for r in rows}
+    rows = log.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("newest")).collect()
+    return {r.bucket: tuple(r.newest) for r in rows}
 
 
-def _bucket_path(target: str, version: int, bucket: int) -> str:
-    return f"{target}/v{version:08d}/{BUCKET}={bucket}"
+def _bucket_path(target: str, folder: str, bucket: int) -> str:
+    return f"{target}/{folder}/{BUCKET}={bucket}"
 
 
 def read_latest(spark: SparkSession, target: str, schema=None) -> DataFrame | None:
@@ -58,7 +59,7 @@ def read_latest(spark: SparkSession, target: str, schema=None) -> DataFrame | No
     current = _current_versions(spark, target)
     if not current:
         return None
-    paths = [_bucket_path(target, v, b) for b, v in sorted(current.items())]
+    paths = [_bucket_path(target, folder, b) for b, (_, folder) in sorted(current.items())]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*paths)
 
@@ -73,7 +74,8 @@ def merge_latest(
 ) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``target`` (an integer key)
     and return the table after the merge. ``bucket_width`` is fixed when the
-    table is created; rows with a null key share one bucket."""
+    table is created; rows with a null key share one bucket. Each merge writes a
+    folder of its own name, so one that stopped half-way is never in the way."""
 
     def bucket(df: DataFrame) -> DataFrame:
         return df.withColumn(
@@ -83,18 +85,21 @@ def merge_latest(
     keyed = bucket(incoming)
     touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
     current = _current_versions(spark, target)
+    if not touched:
+        return read_latest(spark, target, incoming.schema) if current else spark.createDataFrame([], incoming.schema)
     merged = keyed
-    old = [_bucket_path(target, current[b], b) for b in touched if b in current]
+    old = [_bucket_path(target, current[b][1], b) for b in touched if b in current]
     if old:
         merged = bucket(spark.read.schema(incoming.schema).parquet(*old)).unionByName(keyed)
-    version = max([0, *current.values()]) + 1
+    version = max([0, *(v for v, _ in current.values())]) + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
     latest = latest_per_key(merged, key, order_cols)
     (
         latest.repartitionByRange(BUCKET, key)
         .write.partitionBy(BUCKET)
-        .parquet(f"{target}/v{version:08d}")
+        .parquet(f"{target}/{folder}")
     )
     spark.createDataFrame(
-        [(b, version) for b in touched], "bucket bigint, version int"
+        [(b, version, folder) for b in touched], "bucket bigint, version int, folder string"
     ).coalesce(1).write.mode("append").parquet(f"{target}/{MANIFEST}")
     return read_latest(spark, target, incoming.schema)

@@ -1,6 +1,6 @@
 """Choosing one version of a repeated key.
 
-Both operators reduce with an ordinary grouped ``min``/``max`` over a struct
+Both operators reduce with an ordinary grouped ``max`` over a struct
 that leads with the ordering fields. That is an associative, commutative
 reduction: Spark combines map-side before the shuffle, so a key repeated on
 a third of all rows costs one row per map task, and the result is the same
@@ -16,25 +16,18 @@ from pyspark.sql import functions as F
 
 
 def first_by_batch(
-    df: DataFrame,
-    key: str,
-    batch_col: str = "batch_id",
-    columns: Sequence[str] | None = None,
+    df: DataFrame, key: str, columns: Sequence[str], batch_col: str = "batch_id"
 ) -> DataFrame:
-    """One row per ``key``: its row with the lowest ``batch_col``. Rows that
-    share both key and batch should be copies; if they are not, the tie
-    breaks on a hash of the whole row, so every report picks the same row.
-    Null keys are dropped. With ``columns``, only those columns are carried
-    through the shuffle and returned."""
-    everything = [c for c in df.columns if c not in (key, batch_col)]
-    kept = everything if columns is None else [c for c in columns if c not in (key, batch_col)]
-    row_hash = F.xxhash64(*[F.col(c) for c in everything]).alias("_h")
-    packed = F.struct(F.col(batch_col), row_hash, *[F.col(c) for c in kept])
+    """One row per ``key``: its row with the lowest ``batch_col``, as the key,
+    the batch and ``columns``. Among rows that share key and batch, the greatest
+    counts, comparing ``columns`` one after another, null lowest. Null keys are
+    dropped. Only these columns are read and shuffled."""
+    packed = F.struct((-F.col(batch_col)).alias("_age"), *columns)
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(packed).alias("_r"))
-        .select(key, *[F.col(f"_r.{c}").alias(c) for c in [batch_col, *kept]])
+        .agg(F.max(packed).alias("_r"))
+        .select(key, (-F.col("_r._age")).alias(batch_col), *[F.col(f"_r.{c}").alias(c) for c in columns])
     )
 
 

@@ -38,7 +38,7 @@ _MDY_SQL = (
     "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
     "THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE END"
 )
-_TYPED_LINES_SQL = (
+TYPED_LINES_SQL = (
     "SELECT row_id, order_id, {od} AS order_date, {sd} AS ship_date, ship_mode, "
     "customer_id, customer_name, segment, country, city, state, postal_code, region, "
     "product_id, category, sub_category, product_name, sales, quantity, discount, "
@@ -73,7 +73,7 @@ def order_lines_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-ORDER_LINES_LOAD_SQL = _TYPED_LINES_SQL
+ORDER_LINES_LOAD_SQL = TYPED_LINES_SQL
 
 # Columns the clustered copy is laid out for, after the order month.
 CLUSTER_COLUMNS = ("ship_mode", "region", "category")
@@ -89,7 +89,7 @@ def order_lines_clustered_write(spark: SparkSession, base_dir: str) -> DataFrame
     return read_clustered(spark, out).select(*ORDER_LINE_COLUMNS)
 
 
-ORDER_LINES_CLUSTERED_WRITE_SQL = _TYPED_LINES_SQL
+ORDER_LINES_CLUSTERED_WRITE_SQL = TYPED_LINES_SQL
 
 # Which version of a row id wins: latest arrival, then greatest sales, then
 # greatest profit.
@@ -106,7 +106,7 @@ def order_lines_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 # Ties on the ordering fields are broken on the remaining columns in table
 # order, null lowest, as the merge does.
 ORDER_LINES_UPSERT_LATEST_SQL = (
-    f"SELECT * FROM ({_TYPED_LINES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id "
+    f"SELECT * FROM ({TYPED_LINES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id "
     "ORDER BY ingested_at DESC NULLS LAST, sales DESC NULLS LAST, profit DESC NULLS LAST, "
     + ", ".join(f"{c} DESC NULLS LAST" for c in ORDER_LINE_COLUMNS if c != "row_id")
     + ") = 1"
@@ -181,7 +181,7 @@ def order_lines_in_period(
 
 
 ORDER_LINES_IN_PERIOD_SQL = (
-    f"SELECT * FROM ({_TYPED_LINES_SQL}) "
+    f"SELECT * FROM ({TYPED_LINES_SQL}) "
     "WHERE order_date BETWEEN DATE '2016-01-01' AND DATE '2017-01-01'"
 )
 
@@ -209,7 +209,7 @@ def negative_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_lines(spark, base_dir).where(F.col("sales") < 0)
 
 
-NEGATIVE_SALES_LINES_SQL = f"SELECT * FROM ({_TYPED_LINES_SQL}) WHERE sales < 0"
+NEGATIVE_SALES_LINES_SQL = f"SELECT * FROM ({TYPED_LINES_SQL}) WHERE sales < 0"
 
 
 # --- grouped reports ---------------------------------------------------------

@@ -365,6 +365,22 @@ SHOP_CUSTOMERS_RIGHT_ALL_SQL = _SIDE_BY_SIDE_SQL.format(how="RIGHT")
 
 # --- revenue over one version per id --------------------------------------------
 
+# Per table: its key, then the columns whose greatest values settle which row
+# counts when several share the key and its lowest batch.
+VERSION_ORDER = {
+    "shop_orders": ("order_id", "status", "total_amount", "customer_id", "order_date"),
+    "shop_order_items": ("item_id", "order_id", "quantity", "unit_price", "discount_pct", "product_id"),
+    "shop_products": ("product_id", "category", "product_name", "stock_qty"),
+    "shop_customers": ("customer_id", "first_name", "last_name", "join_date"),
+}
+
+
+def _first_versions(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """One row per id of a shop table: its row from the lowest batch."""
+    key, *columns = VERSION_ORDER[table]
+    return first_by_batch(_t(spark, base_dir, table), key, columns)
+
+
 def _item_value_x100() -> F.Column:
     """An item's value after discount, times 100 (exact; divided after summing)."""
     discount = F.coalesce(F.col("discount_pct"), F.lit(0))
@@ -379,15 +395,9 @@ def _cents(total_x100) -> F.Column:
 def shop_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered revenue per product category from items after discount,
     one version per id (lowest batch)."""
-    items = first_by_batch(
-        _t(spark, base_dir, "shop_order_items"),
-        "item_id",
-        columns=["order_id", "product_id", "quantity", "unit_price", "discount_pct"],
-    )
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["status"])
-    products = first_by_batch(
-        _t(spark, base_dir, "shop_products"), "product_id", columns=["category"]
-    )
+    items = _first_versions(spark, base_dir, "shop_order_items")
+    orders = _first_versions(spark, base_dir, "shop_orders")
+    products = _first_versions(spark, base_dir, "shop_products")
     delivered = orders.where(F.col("status") == "Delivered").select("order_id")
     return (
         items.join(delivered, "order_id")
@@ -397,17 +407,22 @@ def shop_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# SQL for one row per id: its row from the lowest batch.
-_FIRST_VERSION_SQL = (
-    "(SELECT * FROM {t} WHERE {k} IS NOT NULL QUALIFY row_number() OVER "
-    "(PARTITION BY {k} ORDER BY batch_id) = 1)"
-)
+def _first_version_sql(table: str) -> str:
+    """SQL for one row per id: its row from the lowest batch."""
+    key, *ties = VERSION_ORDER[table]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ties)
+    return (
+        f"(SELECT * FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER "
+        f"(PARTITION BY {key} ORDER BY batch_id, {order}) = 1)"
+    )
+
+
 SHOP_CATEGORY_REVENUE_SQL = (
     "SELECT p.category, CAST(round(sum(i.quantity * i.unit_price * (100 - coalesce(i.discount_pct, 0))) "
     "* 0.01, 2) AS DECIMAL(38,2)) AS revenue, count(*) AS item_count "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_order_items', k='item_id')} i "
-    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o ON i.order_id = o.order_id "
-    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_products', k='product_id')} p "
+    f"FROM {_first_version_sql('shop_order_items')} i "
+    f"JOIN {_first_version_sql('shop_orders')} o ON i.order_id = o.order_id "
+    f"JOIN {_first_version_sql('shop_products')} p "
     "ON i.product_id = p.product_id WHERE o.status = 'Delivered' GROUP BY p.category"
 )
 
@@ -415,14 +430,8 @@ SHOP_CATEGORY_REVENUE_SQL = (
 def shop_customer_spend_top(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Customers with the highest delivered order totals, one version per id;
     ties break on customer id."""
-    orders = first_by_batch(
-        _t(spark, base_dir, "shop_orders"),
-        "order_id",
-        columns=["customer_id", "status", "total_amount"],
-    )
-    customers = first_by_batch(
-        _t(spark, base_dir, "shop_customers"), "customer_id", columns=["first_name", "last_name"]
-    )
+    orders = _first_versions(spark, base_dir, "shop_orders")
+    customers = _first_versions(spark, base_dir, "shop_customers")
     spend = (
         orders.where(F.col("status") == "Delivered")
         .groupBy("customer_id")
@@ -439,9 +448,9 @@ def shop_customer_spend_top(spark: SparkSession, base_dir: str, k: int = 10) ->
 SHOP_CUSTOMER_SPEND_TOP_SQL = (
     "SELECT c.customer_id, c.first_name, c.last_name, s.order_count, s.spend FROM "
     "(SELECT customer_id, count(*) AS order_count, sum(total_amount) AS spend "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} "
+    f"FROM {_first_version_sql('shop_orders')} "
     "WHERE status = 'Delivered' GROUP BY customer_id) s "
-    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_customers', k='customer_id')} c "
+    f"JOIN {_first_version_sql('shop_customers')} c "
     "ON s.customer_id = c.customer_id ORDER BY s.spend DESC NULLS LAST, c.customer_id LIMIT 10"
 )
 
@@ -449,12 +458,8 @@ SHOP_CUSTOMER_SPEND_TOP_SQL = (
 def shop_order_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose stated total is missing or differs from their items
     after discount (rounded to cents), one version per id."""
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["total_amount"])
-    items = first_by_batch(
-        _t(spark, base_dir, "shop_order_items"),
-        "item_id",
-        columns=["order_id", "quantity", "unit_price", "discount_pct"],
-    )
+    orders = _first_versions(spark, base_dir, "shop_orders")
+    items = _first_versions(spark, base_dir, "shop_order_items")
     per_order = items.groupBy("order_id").agg(
         _cents(F.sum(_item_value_x100())).alias("items_total"), F.count(F.lit(1)).alias("item_count")
     )
@@ -473,10 +478,10 @@ def shop_order_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SHOP_ORDER_TOTAL_MISMATCH_SQL = (
     "SELECT o.order_id, o.total_amount, t.items_total, coalesce(t.item_count, 0) AS item_count "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o LEFT JOIN "
+    f"FROM {_first_version_sql('shop_orders')} o LEFT JOIN "
     "(SELECT order_id, CAST(round(sum(quantity * unit_price * (100 - coalesce(discount_pct, 0))) "
     "* 0.01, 2) AS DECIMAL(38,2)) AS items_total, count(*) AS item_count "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_order_items', k='item_id')} GROUP BY order_id) t "
+    f"FROM {_first_version_sql('shop_order_items')} GROUP BY order_id) t "
     "ON o.order_id = t.order_id WHERE o.total_amount IS NULL OR t.items_total IS NULL "
     "OR o.total_amount <> t.items_total"
 )
@@ -604,13 +609,9 @@ def shop_low_stock_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose stock is below the quantity still awaited by pending
     orders, one version per id (lowest batch): product_id, product_name,
     stock_qty, pending_quantity, shortfall. Unknown stock counts as none."""
-    items = first_by_batch(
-        _t(spark, base_dir, "shop_order_items"), "item_id", columns=["order_id", "product_id", "quantity"]
-    )
-    orders = first_by_batch(_t(spark, base_dir, "shop_orders"), "order_id", columns=["status"])
-    products = first_by_batch(
-        _t(spark, base_dir, "shop_products"), "product_id", columns=["product_name", "stock_qty"]
-    )
+    items = _first_versions(spark, base_dir, "shop_order_items")
+    orders = _first_versions(spark, base_dir, "shop_orders")
+    products = _first_versions(spark, base_dir, "shop_products")
     pending = (
         items.join(orders.where(F.col("status") == "Pending").select("order_id"), "order_id")
         .groupBy("product_id")
@@ -633,10 +634,10 @@ def shop_low_stock_products(spark: SparkSession, base_dir: str) -> DataFrame:
 SHOP_LOW_STOCK_PRODUCTS_SQL = (
     "SELECT p.product_id, p.product_name, p.stock_qty, q.pending_quantity, "
     "q.pending_quantity - coalesce(p.stock_qty, 0) AS shortfall "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_products', k='product_id')} p JOIN "
+    f"FROM {_first_version_sql('shop_products')} p JOIN "
     "(SELECT i.product_id, sum(i.quantity) AS pending_quantity "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_order_items', k='item_id')} i "
-    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o ON i.order_id = o.order_id "
+    f"FROM {_first_version_sql('shop_order_items')} i "
+    f"JOIN {_first_version_sql('shop_orders')} o ON i.order_id = o.order_id "
     "WHERE o.status = 'Pending' GROUP BY i.product_id) q ON p.product_id = q.product_id "
     "WHERE coalesce(p.stock_qty, 0) < q.pending_quantity"
 )
@@ -647,12 +648,8 @@ def shop_customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     month, one version per id (lowest batch), cancelled and unknown-status
     orders left out: cohort_month and order_month as yyyy-MM, customers
     (distinct ordering customers), orders and revenue (exact)."""
-    orders = first_by_batch(
-        _t(spark, base_dir, "shop_orders"),
-        "order_id",
-        columns=["customer_id", "order_date", "status", "total_amount"],
-    )
-    customers = first_by_batch(_t(spark, base_dir, "shop_customers"), "customer_id", columns=["join_date"])
+    orders = _first_versions(spark, base_dir, "shop_orders")
+    customers = _first_versions(spark, base_dir, "shop_customers")
     live = orders.where(F.col("status").isNotNull() & (F.col("status") != "Cancelled"))
     return (
         live.join(customers, "customer_id")
@@ -672,8 +669,8 @@ SHOP_CUSTOMER_COHORTS_SQL = (
     "SELECT strftime(c.join_date, '%Y-%m') AS cohort_month, strftime(o.order_date, '%Y-%m') "
     "AS order_month, count(DISTINCT o.customer_id) AS customers, count(*) AS orders, "
     "sum(o.total_amount) AS revenue "
-    f"FROM {_FIRST_VERSION_SQL.format(t='shop_orders', k='order_id')} o "
-    f"JOIN {_FIRST_VERSION_SQL.format(t='shop_customers', k='customer_id')} c "
+    f"FROM {_first_version_sql('shop_orders')} o "
+    f"JOIN {_first_version_sql('shop_customers')} c "
     "ON o.customer_id = c.customer_id WHERE o.status IS NOT NULL AND o.status <> 'Cancelled' "
     "GROUP BY 1, 2"
 )

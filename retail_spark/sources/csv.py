@@ -34,6 +34,8 @@ DEFAULT_NA_TOKENS = ("NA", "N/A", "null", "NaN", "None")
 
 # Whole numbers, which alone may become bigint when types are inferred.
 _INT_PATTERN = r"^[+-]?[0-9]+$"
+# Numbers with a fraction or exponent, and infinity; not "1d", which a cast accepts.
+_DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|[iI]nf(inity)?)$"
 
 
 def _windows_1252_upper_half() -> tuple[str, str]:
@@ -110,7 +112,7 @@ def read_csv_inferred(
             F.count(v),
             F.count(F.when(F.lower(v).isin("true", "false"), 1)),
             F.count(F.when(v.rlike(_INT_PATTERN), v.try_cast(LongType()))),
-            F.count(v.try_cast("double")),
+            F.count(F.when(v.rlike(_DOUBLE_PATTERN), v.try_cast("double"))),
         ]
     stats = cleaned.agg(*counts).first()
     casts = []
@@ -143,7 +145,7 @@ def read_csv_typed(
     """Load a header CSV by column position into ``schema``.
 
     The header row is skipped and fields map to ``schema`` by position.
-    ``null_token`` marks null; a quoted empty field is empty text. With
+    ``null_token`` marks null; an empty field is empty text, quoted or not. With
     ``encoding`` ``windows-1252`` the bytes are read as ISO-8859-1 and the
     0x80-0x9F range is remapped to the code page's characters. Date columns of
     the schema are parsed from month/day/year text (others give null); other
@@ -162,14 +164,15 @@ def read_csv_typed(
     raw = (
         _raw_reader(spark, multi_line, sep, quote)
         .option("encoding", read_enc)
-        .option("nullValue", null_token)
+        .option("nullValue", _NEVER_IN_TEXT)
         .option("enforceSchema", True)
         .schema(as_text)
         .csv(path)
     )
     cols = []
     for f in schema:
-        text = F.col(f"`{f.name}`")
+        read = F.coalesce(F.col(f"`{f.name}`"), F.lit(""))
+        text = F.when(read != null_token, read)
         if cp1252:
             text = decode_windows_1252(text)
         if isinstance(f.dataType, DateType):

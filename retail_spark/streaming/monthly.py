@@ -80,6 +80,8 @@ def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete monthly table."""
     snapshots = spark.read.parquet(out_dir)
     newest = snapshots.agg(F.max(F.struct("batch", "attempt")).alias("n")).first()["n"]
+    if newest is None:
+        return snapshots.drop("batch", "attempt")
     return snapshots.where(
         (F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
     ).drop("batch", "attempt")

@@ -15,6 +15,7 @@ TABLES = (
     "shop_products",
     "shop_orders",
     "shop_order_items",
+    "shop_order_feed",
 )
 
 

@@ -98,3 +98,18 @@ def test_strict_typed_read_fails_on_malformed_fields(spark, scratch_dir):
     assert [r.id for r in read_csv_typed(spark, bad, schema, "utf-8").collect()] == [1, None]
     with pytest.raises(Exception, match="value does not fit id"):
         read_csv_typed(spark, bad, schema, "utf-8", strict=True).select("name").collect()
+
+
+def test_unquoted_empty_field_is_empty_text_and_1d_stays_text(spark, scratch_dir):
+    from pathlib import Path
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from retail_spark.sources.csv import read_csv_inferred, read_csv_typed
+
+    path = Path(scratch_dir, "a.csv")
+    path.write_text('a,b,c\n,"",3\n\\N,1d,\n')
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType()), StructField("c", LongType())])
+    assert [tuple(r) for r in read_csv_typed(spark, str(path), schema).collect()] == [("", "", 3), (None, "1d", None)]
+    path.write_text("a,b\n1d,1.5\n2f,-2e3\n")
+    assert [tuple(r) for r in read_csv_inferred(spark, str(path)).collect()] == [("1d", 1.5), ("2f", -2000.0)]

@@ -1,5 +1,6 @@
 """Column helpers: accent folding, exact sums, missing tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_spark.functions.missing import is_missing, nan_to_null
@@ -36,3 +37,12 @@ def test_missing_treats_nan_as_null_only_for_floats(spark):
         (True, False), (True, True), (False, False)
     ]
     assert [r.d for r in nan_to_null(df).collect()] == [None, None, 1.0]
+
+
+def test_exact_sum_keeps_large_amounts(spark):
+    from retail_spark.functions.money import exact_sum
+
+    df = spark.createDataFrame([(1e14,), (1.0,), (0.1,), (float("nan"),), (None,)], "x double")
+    assert str(df.agg(exact_sum("x")).first()[0]) == "100000000000001.1000"
+    with pytest.raises(Exception, match="too large to sum"):
+        spark.createDataFrame([(1e30,)], "x double").agg(exact_sum("x")).collect()

@@ -76,16 +76,15 @@ def test_row_ordinal_dense(spark, blocks):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
-@pytest.mark.parametrize("small_domain", [0, 1, 100])
-def test_exact_median_even_odd_nan(spark, small_domain):
+def test_exact_median_even_odd_nan(spark):
     df = spark.createDataFrame([(1.0,), (None,), (2.0,), (float("nan"),)], "x double")
-    assert exact_median(df, "x", 3, small_domain) == 1.5
+    assert exact_median(df, "x", 3) == 1.5
     df = spark.createDataFrame([(3.0,), (1.0,), (2.0,), (2.0,), (9.0,)], "x double")
-    assert exact_median(df, "x", 2, small_domain) == 2.0
+    assert exact_median(df, "x", 2) == 2.0
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 1, 1, 7, 8]], "x double")
-    assert exact_median(df, "x", 2, small_domain) == 3.0
+    assert exact_median(df, "x", 2) == 3.0
     empty = spark.createDataFrame([(None,)], "x double")
-    assert exact_median(empty, "x", None, small_domain) is None
+    assert exact_median(empty, "x", None) is None
 
 
 def test_approx_median_rank_bound(spark, data_dir):

@@ -168,3 +168,14 @@ def test_clustered_files_have_narrow_ranges(spark, scratch_dir):
     # Each month's rows are split into ship-mode ranges, so a ship-mode filter
     # can skip most files by their footer statistics.
     assert len(files) > 0 and covering <= 0.6 * len(files)
+
+
+def test_merge_after_one_that_stopped_half_way(spark, scratch_dir):
+    from retail_spark.operators.snapshots import merge_latest
+
+    rows = spark.createDataFrame([(1, 5)], "k long, v long")
+    target = f"{scratch_dir}/t"
+    assert merge_latest(spark, rows.limit(0), target, "k", ["v"]).collect() == []
+    # Leftovers of a merge that ended before it was recorded.
+    rows.write.parquet(f"{target}/v00000001")
+    assert [tuple(r) for r in merge_latest(spark, rows, target, "k", ["v"]).collect()] == [(1, 5)]

@@ -90,8 +90,8 @@ def test_first_by_batch_keeps_a_row_of_the_lowest_batch(spark, rows, parts):
     from retail_spark.operators.versions import first_by_batch
 
     df = spark.createDataFrame(rows, "k long, batch_id long, amount long, payload string")
-    got = {tuple(r) for r in first_by_batch(df.repartition(parts), "k").collect()}
-    again = {tuple(r) for r in first_by_batch(df.repartition(parts + 1), "k").collect()}
+    got = {tuple(r) for r in first_by_batch(df.repartition(parts), "k", ["amount", "payload"]).collect()}
+    again = {tuple(r) for r in first_by_batch(df.repartition(parts + 1), "k", ["amount", "payload"]).collect()}
     assert got == again
     lowest = {}
     for k, b, _, _ in rows:

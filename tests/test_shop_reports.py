@@ -41,41 +41,14 @@ CASES = [
 ]
 
 
-# Reports that keep one version per id. Where two different rows share an id
-# and its lowest batch (the odd tables have such rows), SQL's row_number picks
-# either, so these are compared with SQL only on data where such rows are copies.
-FIRST_VERSION = {
-    shop.shop_category_revenue,
-    shop.shop_customer_spend_top,
-    shop.shop_order_total_mismatch,
-    shop.shop_low_stock_products,
-    shop.shop_customer_cohorts,
-}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, ordered, scale):
-    if scale == "odd" and job in FIRST_VERSION:
-        pytest.skip("one-version choice among non-identical rows is not unique")
     base = f"{data_root()}/{scale}"
     got = job(spark, base).collect()
     assert_same_rows(got, duckdb_rows(sql, base), ordered=ordered)
 
 
-@pytest.mark.parametrize("job", sorted(FIRST_VERSION, key=lambda f: f.__name__))
-def test_first_version_choice_is_deterministic(spark, job):
-    base = f"{data_root()}/odd"
-    first = job(spark, base).collect()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        again = job(spark, base).collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert_same_rows(first, again)
-
-
 def test_sql_over_registered_views_matches_jobs(spark):
     from retail_spark.plans import order_lines
     from retail_spark.sources.tables import register_views

@@ -67,6 +67,20 @@ def test_dedup_passes_each_distinct_line_once(spark, scratch_dir):
     assert_same_rows(got.collect(), _all_rows(spark).distinct().collect())
 
 
+def test_dedup_keeps_distinct_lines_that_arrive_weeks_late(spark, scratch_dir):
+    source, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    waves = [[_line(1, "1/2/2016", _t(30))], [_line(2, "1/2/2016", _t(2)), _line(1, "1/2/2016", _t(30))], [_line(3, "1/2/2016", None)]]
+    for wave in waves:
+        _add_wave(spark, source, wave)
+        got = dedup_order_lines(spark, source, out)
+    assert sorted(r.row_id for r in got.collect()) == [1, 2, 3]
+
+
+def test_monthly_revenue_of_lines_without_dates_is_empty(spark, scratch_dir):
+    _add_wave(spark, f"{scratch_dir}/src", [_line(1, "n/a", _t(2))])
+    assert monthly_revenue_stream(spark, f"{scratch_dir}/src", f"{scratch_dir}/out").count() == 0
+
+
 def test_monthly_revenue_counts_late_lines_once(spark, scratch_dir):
     source, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
     for wave in WAVES[:3]:
