@@ -31,7 +31,7 @@ from retail_spark.session import checkpointed
 
 MAX_BANDS, BAND_PARTS = 48, 4
 LEVEL_GROWTH = 1.5
-BITMAP_WORDS = 16
+BITMAP_WORDS = 64
 LEAF_DOCUMENTS = 32
 COLUMNS = 1 << 15
 BLOCK_SHINGLES = 1_000_000
@@ -97,7 +97,9 @@ class SignatureTree:
             maps = np.zeros((len(rows), BITMAP_WORDS * 64), bool)
             for at, i in enumerate(rows):
                 maps[at, (sets[i] % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-            self.bits, self.fewest = np.packbits(maps.any(axis=0)), int(maps.sum(axis=1).min())
+            self.own = np.packbits(maps, axis=1).view(np.uint64)
+            self.sizes, self.filled = np.array([len(sets[i]) for i in rows]), maps.sum(axis=1)
+            self.bits, self.fewest = np.bitwise_or.reduce(self.own), int(self.filled.min())
 
     def can_link(self, other: SignatureTree, percent: int) -> bool:
         """Whether any two documents below could share enough shingles.
@@ -109,6 +111,12 @@ class SignatureTree:
         shared = min(self.high - max(0, self.fewest - common), other.high - max(0, other.fewest - common))
         return 100 * shared >= percent * (self.low + other.low - shared) and 100 * min(self.high, other.high) >= percent * max(self.low, other.low)
 
+    def candidates(self, other: SignatureTree, percent: int) -> np.ndarray:
+        """The documents of this leaf that could link to one below ``other``, by the same bound."""
+        lacking = self.filled - np.bitwise_count(self.own & other.bits).sum(axis=1, dtype=np.int64)
+        shared = np.minimum(self.sizes - lacking, other.high)
+        return self.rows[100 * shared >= percent * (self.sizes + other.low - shared)]
+
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest index that links lead to, within this list."""
@@ -120,7 +128,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         row, common = np.repeat(np.arange(len(sizes)), sizes), np.zeros((len(a), len(b)), np.int64)
         for start in range(0, len(tokens), COLUMNS):
             part = (column >= start) & (column < start + COLUMNS)
-            found = np.zeros((len(sizes), COLUMNS), np.float32)
+            found = np.zeros((len(sizes), min(COLUMNS, len(tokens) - start)), np.float32)
             found[row[part], column[part] - start] = 1
             common += np.rint(found[: len(a)] @ found[len(a) :].T).astype(np.int64)
         union = sizes[: len(a), None] + sizes[None, len(a) :] - common
@@ -142,7 +150,9 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             for x in split.parts:
                 descend(x, other)
         else:
-            compare(u.rows, v.rows)
+            a, b = u.candidates(v, percent), v.candidates(u, percent)
+            if len(a) and len(b):
+                compare(a, b)
 
     if len(sets) > 1:
         order = np.lexsort(([int(x[0]) for x in sets], [len(x) for x in sets]))
