@@ -13,8 +13,9 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_spark.functions.dates import parse_mdy_date
@@ -516,35 +517,52 @@ REGION_SEGMENT_REVENUE_ROLLUP_SQL = (
 
 
 def ship_sla_breaches(
-    spark: SparkSession, base_dir: str, quantile: float = 0.9, accuracy: int = 10000
+    spark: SparkSession, base_dir: str, quantile: float = 0.9
 ) -> DataFrame:
     """Per ship mode and region: lines that took longer to ship than the
-    ship mode's usual delay, its ``quantile`` of days from order to shipment.
-    The threshold per mode comes from a mergeable quantile sketch (rank error
-    at most n / accuracy), one row per ship mode, joined back by size-based
-    broadcast. Columns: ship_mode, region, threshold_days, line_count,
-    breach_count, breach_rate. Lines without both dates are left out."""
-    typed = typed_lines(spark, base_dir)
-    timed = typed.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
-        "ship_mode", "region", F.date_diff("ship_date", "order_date").alias("days")
-    )
-    thresholds = timed.groupBy(F.col("ship_mode").alias("_mode")).agg(
-        F.percentile_approx("days", quantile, accuracy).alias("threshold_days")
-    )
-    joined = timed.join(thresholds, F.col("ship_mode").eqNullSafe(F.col("_mode"))).select(
-        "ship_mode", "region", "days", "threshold_days"
+    ship mode's usual delay, the smallest number of days within which the share
+    ``quantile`` of its lines shipped. Lines are counted per delay in one pass;
+    only these few counts are ranked. Columns: ship_mode, region,
+    threshold_days, line_count, breach_count, breach_rate. Lines without both
+    dates are left out."""
+    days = F.date_diff(parse_mdy_date("ship_date"), parse_mdy_date("order_date"))
+    counts = (
+        read_table(spark, base_dir, "order_lines")
+        .select("ship_mode", "region", days.alias("days"))
+        .where(F.col("days").isNotNull())
+        .groupBy("ship_mode", "region", "days")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    mode = Window.partitionBy("ship_mode")
+    needed = F.sum("n").over(mode) * F.lit(Decimal(str(quantile)))
+    reached = F.sum("n").over(mode.orderBy("days").rangeBetween(Window.unboundedPreceding, 0))
     return (
-        joined.groupBy("ship_mode", "region")
+        counts.withColumn("enough", reached >= needed)
+        .withColumn("threshold_days", F.min(F.when(F.col("enough"), F.col("days"))).over(mode))
+        .groupBy("ship_mode", "region", "threshold_days")
         .agg(
-            F.first("threshold_days").alias("threshold_days"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.count(F.when(F.col("days") > F.col("threshold_days"), 1)).alias("breach_count"),
+            F.sum("n").alias("line_count"),
+            F.sum(F.when(F.col("days") > F.col("threshold_days"), F.col("n")).otherwise(0)).alias(
+                "breach_count"
+            ),
         )
+        .select("ship_mode", "region", "threshold_days", "line_count", "breach_count")
         .withColumn("breach_rate", F.col("breach_count") / F.col("line_count"))
     )
 
 
+SHIP_SLA_BREACHES_SQL = (
+    "WITH timed AS (SELECT ship_mode, region, ({sd}) - ({od}) AS days FROM order_lines), "
+    "usual AS (SELECT ship_mode, quantile_disc(days, 0.9) AS threshold FROM timed "
+    "WHERE days IS NOT NULL GROUP BY ship_mode) "
+    "SELECT t.ship_mode, region, CAST(threshold AS INTEGER) AS threshold_days, "
+    "count(*) AS line_count, count(CASE WHEN days > threshold THEN 1 END) AS breach_count, "
+    "count(CASE WHEN days > threshold THEN 1 END) / count(*) AS breach_rate "
+    "FROM timed t JOIN usual u ON t.ship_mode IS NOT DISTINCT FROM u.ship_mode "
+    "WHERE days IS NOT NULL GROUP BY t.ship_mode, region, threshold"
+).format(od=_MDY_SQL.format(c="order_date"), sd=_MDY_SQL.format(c="ship_date"))
+
+
 def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product id and name: lines, returned lines (negative sales), the
     returned value (as a positive amount) and its share of the product's

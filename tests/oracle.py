@@ -28,8 +28,6 @@ def duckdb_rows(sql: str, base_dir: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dt.datetime):
@@ -42,10 +40,16 @@ def _norm(v):
 
 
 def _key(row):
+    row = [float(x) if isinstance(x, decimal.Decimal) else x for x in row]
     return tuple((x is None, type(x).__name__, str(x)) for x in row)
 
 
 def _close(a, b) -> bool:
+    """Decimals must be equal; floats, or a decimal beside a float, may differ by rounding."""
+    if isinstance(a, decimal.Decimal) and isinstance(b, float):
+        a = float(a)
+    elif isinstance(a, float) and isinstance(b, decimal.Decimal):
+        b = float(b)
     if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b

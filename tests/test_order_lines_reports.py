@@ -30,6 +30,7 @@ CASES = [
     (ol.order_lines_clustered_write, ol.ORDER_LINES_CLUSTERED_WRITE_SQL, False),
     (ol.order_lines_upsert_latest, ol.ORDER_LINES_UPSERT_LATEST_SQL, False),
     (ol.region_segment_revenue_rollup, ol.REGION_SEGMENT_REVENUE_ROLLUP_SQL, False),
+    (ol.ship_sla_breaches, ol.SHIP_SLA_BREACHES_SQL, False),
     (ol.returns_by_product, ol.RETURNS_BY_PRODUCT_SQL, True),
 ]
 
