@@ -61,3 +61,19 @@ def test_empty_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], "doc_id long, text string")
     assert [tuple(r) for r in near_duplicates(frame).collect()] == [(1, 1, 1)]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_signature_trees_lose_no_link_near_the_limit():
+    rng = np.random.default_rng(5)
+    common = rng.integers(1, 1 << 62, 100, dtype=np.uint64)
+    sets = [np.unique(np.append(rng.choice(common, rng.integers(60, 100), replace=False), rng.integers(1, 1 << 62, rng.integers(0, 25), dtype=np.uint64))) for _ in range(300)]
+    for percent in (80, 90):
+        expected = list(range(len(sets)))
+        for i, x in enumerate(sets):
+            for j in range(i):
+                shared = len(np.intersect1d(x, sets[j], assume_unique=True))
+                if 100 * shared >= percent * (len(x) + len(sets[j]) - shared):
+                    a, b = sorted((expected[i], expected[j]))
+                    expected = [a if r == b else r for r in expected]
+        assert len(set(expected)) > 1
+        assert linked_sets(sets, percent).tolist() == expected
