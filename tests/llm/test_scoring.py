@@ -4,10 +4,9 @@ import random
 from collections import Counter
 from math import isclose, log10
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from retail_spark.llm.context_trees import fit_context_trees
+from retail_spark.llm.context_trees import count_strings, price_strings
 from retail_spark.llm.scoring import score_texts
 
 
@@ -33,8 +32,38 @@ def test_scores(spark):
     assert score_texts(frame.limit(0), F.lit(True)).count() == 0
 
 
+def prices(spark, corpus, strings=()):
+    """The price of every string of a corpus, and of others."""
+    counted = count_strings(spark.createDataFrame([(x, True) for x in corpus], "text string, learn boolean"))
+    if strings:
+        others = spark.createDataFrame([(x, 0, 1) for x in strings], "string long, n long, seen long")
+        counted = counted.union(others).groupBy("string").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    return {r.string: r.price for r in price_strings(counted).collect()}
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one(spark):
-    model = fit_context_trees(spark.createDataFrame([("the river runs past the reeds " * 20,)], "text string"))
-    for context in (b"the r", b"zzzzz", b"s pas"):
-        strings = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert isclose((10 ** model.log10(strings)).sum(), 1, rel_tol=1e-9)
+    contexts = (b"the r", b"zzzzz", b"s pas")
+    strings = [[int.from_bytes(context + bytes([b]), "big") for b in range(256)] for context in contexts]
+    found = prices(spark, ["the river runs past the reeds " * 20], sum(strings, []))
+    for own in strings:
+        assert isclose(sum(10 ** found[x] for x in own), 1, rel_tol=1e-9)
+
+
+def test_strings_count_however_rare_they_are(spark):
+    common, rare = "abcdefgh" * 600_000, "qzxwvk"
+    code = int.from_bytes(rare.encode(), "big")
+    assert prices(spark, [common, rare])[code] > prices(spark, [common, rare[:-1]], [code])[code] + 1
+
+
+def test_rare_and_frequent_strings_add_up_alike(spark, monkeypatch):
+    """Repeated rows give one row, whether their strings are looked up or joined."""
+    texts = [(i, f"text {i % 7} of some {i * 37 % 11} words") for i in range(40)] + [(3, "text 3 of some 1 words")] * 2
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    results = []
+    for parts in (1 << 23, 20):
+        monkeypatch.setattr("retail_spark.llm.scoring.FREQUENT_STRING_PARTS", parts)
+        monkeypatch.setattr("retail_spark.llm.scoring.FREQUENT_PARTS", parts)
+        results.append(sorted(map(tuple, score_texts(frame, F.col("doc_id") < 30).collect())))
+    assert len(results[0]) == len(results[1]) == len(set(texts))
+    for a, b in zip(*results):
+        assert a[:4] == b[:4] and isclose(a[4], b[4], rel_tol=1e-9) and isclose(a[5], b[5], rel_tol=1e-9)
