@@ -1,6 +1,6 @@
 """Language-model scores by context-tree weighting.
 
-A symbol, which is a byte, is eight binary choices. For each choice,
+A symbol, a byte or the end of a text, is eight binary choices. For each choice,
 every context (the last 0 to ``DEPTH`` bytes) has its own Krichevsky-Trofimov
 estimate from the corpus, and context-tree weighting mixes them: a context's weight
 is how much better it would have coded the corpus than the longer contexts below it.
@@ -24,6 +24,8 @@ from retail_spark.llm import textblocks as tb
 from retail_spark.session import checkpointed
 
 DEPTH, SHARED = 5, 3
+END = 255
+"""Stands for the end of a text; UTF-8 never uses this byte."""
 STRINGS_HELD = 1 << 22
 STRINGS_A_PART = 1 << 16
 FRACTION = 1 << 16
@@ -37,11 +39,12 @@ def byte_strings(block: tb.Block) -> np.ndarray:
     """Each symbol with the DEPTH bytes before it in its text, as one number; zeros before a start."""
     place = np.arange(len(block.data)) - np.repeat(block.starts, block.ends - block.starts + 1)
     codes = block.data.astype(np.uint64)
+    codes[block.ends] = END
     for back in range(1, DEPTH + 1):
         before = np.zeros(len(codes), np.uint64)
         before[back:] = block.data[:-back]
         codes |= np.where(place >= back, before, np.uint64(0)) << np.uint64(8 * back)
-    return np.delete(codes, block.ends)
+    return codes
 
 
 def _log_kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -125,7 +128,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         learn = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint64)
         for block in tb.blocks(batch.column(0), 1 << 22):
-            flags = np.repeat(learn[block.first : block.first + len(block)], block.ends - block.starts)
+            flags = np.repeat(learn[block.first : block.first + len(block)], block.ends - block.starts + 1)
             held.append(np.unique(byte_strings(block) << np.uint64(1) | flags, return_counts=True))
             size += len(held[-1][0])
             if size > STRINGS_HELD:

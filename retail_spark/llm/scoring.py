@@ -52,9 +52,9 @@ def score_texts(documents: DataFrame, learn_from: Column, document_id: str = "do
 
     Returns the id, ``n_tokens`` (words between ASCII white space, A-Z lower-cased,
     and one end), ``n_known`` (those that the corpus has), ``train_tokens``,
-    ``base_score`` (words by add-one smoothed frequency) and ``score`` (bytes by
-    context-tree weighting), one row per distinct id and text. Null texts are empty
-    and score 0. Without a corpus, all symbols are equally likely. Other columns are
+    ``base_score`` (words by add-one smoothed frequency) and ``score`` (bytes and
+    one end by context-tree weighting), one row per distinct id and text. Null texts
+    are empty. Without a corpus, all symbols are equally likely. Other columns are
     ignored.
 
     Words that make up at least one part in ``2**18`` of the corpus, and byte strings
@@ -85,7 +85,7 @@ def score_texts(documents: DataFrame, learn_from: Column, document_id: str = "do
 
                 codes = byte_strings(block)
                 each = _prices(strings, prices, codes)
-                text_of = np.repeat(np.arange(size), block.ends - block.starts)
+                text_of = np.repeat(np.arange(size), block.ends - block.starts + 1)
                 joined = np.isnan(each)
                 scores = np.bincount(text_of, np.where(joined, 0, each), size).astype(float)
                 digest = tb.signed(tb.span_hashes(block.prefix_hashes(), block.starts, block.ends))

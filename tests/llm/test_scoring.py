@@ -6,7 +6,7 @@ from math import isclose, log10
 
 from pyspark.sql import functions as F
 
-from retail_spark.llm.context_trees import count_strings, price_strings
+from retail_spark.llm.context_trees import END, count_strings, price_strings
 from retail_spark.llm.scoring import score_texts
 
 
@@ -24,11 +24,11 @@ def test_scores(spark):
         own = tokens(x)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert isclose(rows[i].base_score, sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own), rel_tol=1e-9)
-    assert rows[300].score == rows[301].score == 0
+    assert rows[300].score == rows[301].score < -1
     held_out = [(rows[i].score, len(x.encode())) for i, x in documents if 150 <= i < 200]
     assert -sum(s for s, _ in held_out) / sum(n for _, n in held_out) < 0.5 * log10(256)
     nothing = score_texts(frame.where("doc_id = 0"), F.lit(False)).first()
-    assert isclose(nothing.score, -len(documents[0][1].encode()) * log10(256)) and nothing.train_tokens == 0
+    assert isclose(nothing.score, -(len(documents[0][1].encode()) + 1) * log10(256)) and nothing.train_tokens == 0
     assert score_texts(frame.limit(0), F.lit(True)).count() == 0
 
 
@@ -55,6 +55,16 @@ def test_strings_count_however_rare_they_are(spark):
     assert prices(spark, [common, rare])[code] > prices(spark, [common, rare[:-1]], [code])[code] + 1
 
 
+def test_texts_of_all_lengths_share_one_probability(spark):
+    """A text that ends where the corpus never does costs more than one that ends where it always does."""
+    corpus = [(i, "one two.") for i in range(50)] + [(50, "one two."), (51, "one tw"), (52, "")]
+    rows = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(corpus, "doc_id long, text string"), F.col("doc_id") < 50).collect()}
+    assert rows[50] > rows[51] + 1 and rows[50] > rows[52] + 1
+    assert sum(10 ** rows[i] for i in (50, 51, 52)) < 1
+    end = int.from_bytes(b" two." + bytes([END]), "big")
+    assert prices(spark, ["one two."] * 50)[end] > log10(0.9)
+
+
 def test_rare_and_frequent_strings_add_up_alike(spark, monkeypatch):
     """Repeated rows give one row, whether their strings are looked up or joined."""
     texts = [(i, f"text {i % 7} of some {i * 37 % 11} words") for i in range(40)] + [(3, "text 3 of some 1 words")] * 2
