@@ -1,11 +1,13 @@
 """Remove passages that an earlier document already holds.
 
 Every string of ``span`` bytes that also starts in a document with a smaller id is
-found by sorting suffixes bucket by bucket, so that memory holds one bucket at a
-time. Long ties are settled beforehand by a difference cover: sample positions
-chosen so that any two equal strings have samples at the same distance from their
-starts. A sample's name stands for the bytes that follow it. A string without any
-sample whose name occurs twice has no equal, and only the others are sorted.
+found by its 64-bit hash. Most strings are ruled out beforehand by a difference
+cover: sample positions chosen so that any two equal strings have samples at the
+same distance from their starts. A sample's name stands for the bytes that follow
+it. A string without any sample whose name occurs twice has no equal.
+
+Names and strings are reduced to a count and a smallest id before they are dealt
+out, so a passage that most documents share needs no more memory than a rare one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from retail_spark.session import checkpointed
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 """Every distance modulo PERIOD is the difference of two members of COVER."""
 FILTER_BITS = 1 << 27
-BUCKET_BYTES = 8_000_000
+FREQUENT_PARTS = 1 << 16
+"""Strings that make up at least this part of all are looked up where they stand."""
+ROWS_AT_ONCE = 1 << 17
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -37,14 +40,6 @@ def _samples(block: tb.Block, sums: np.ndarray, span: int) -> tuple[np.ndarray,
     return at, tb.span_hashes(sums, at, at + size)
 
 
-def _dealt(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows of each bucket that hashes fall into."""
-    bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    found, first = np.unique(bucket[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, first[1:]))
-
-
 def remove_repeats(documents: DataFrame, span: int = 50, document_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut from each text all bytes covered by strings that an earlier text holds.
 
@@ -60,27 +55,20 @@ def remove_repeats(documents: DataFrame, span: int = 50, document_id: str = "doc
     spark = documents.sparkSession
     kind = documents.schema[document_id].dataType.simpleString()
     texts = documents.select(F.col(document_id).alias("id"), F.col(text).alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [np.zeros(0, np.uint64), *(_samples(b, b.prefix_hashes(), span)[1] for b in tb.blocks(batch.column(0)))]
-            names = np.concatenate(names)
-            rows = [(bucket, names[own].tobytes()) for bucket, own in _dealt(names, buckets)] if len(names) else []
-            yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "names"])
-
-    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        names, count = np.unique(np.frombuffer(b"".join(rows["names"]), np.uint64), return_counts=True)
-        slot = (names[count > 1] % np.uint64(FILTER_BITS)).astype(np.int64)
-        slot.sort()
-        word, first = np.unique(slot >> 6, return_index=True)
-        bits = np.left_shift(np.uint64(1), (slot & 63).astype(np.uint64))
-        return pd.DataFrame({"word": word, "bits": np.bitwise_or.reduceat(bits, first).view(np.int64) if len(slot) else slot})
+            for block in tb.blocks(batch.column(0)):
+                names, n = np.unique(_samples(block, block.prefix_hashes(), span)[1], return_counts=True)
+                for at in range(0, len(names), ROWS_AT_ONCE):
+                    part = slice(at, at + ROWS_AT_ONCE)
+                    yield pa.record_batch([pa.array(tb.signed(names[part])), pa.array(n[part] > 1)], ["name", "again"])
 
     # At most FILTER_BITS / 64 rows, whatever the size of the corpus.
-    twice = texts.select("text").mapInArrow(name, "bucket long, names binary").groupBy("bucket").applyInPandas(repeated, "word long, bits long")
-    twice = twice.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    names = texts.select("text").mapInArrow(name, "name long, again boolean").groupBy("name")
+    twice = names.agg(F.max("again").alias("again"), F.count("*").alias("n")).where("again or n > 1")
+    word = F.shiftright(F.col("name").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("word")
+    twice = twice.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(name & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[twice["word"].to_numpy()] = twice["bits"].to_numpy()
     sent = spark.sparkContext.broadcast(bitmap.view(np.uint8))
@@ -94,39 +82,34 @@ def remove_repeats(documents: DataFrame, span: int = 50, document_id: str = "doc
                 again = np.zeros(len(block.data) + 1, np.int32)
                 again[at[(sent.value[slot >> 3] >> (slot & 7)) & 1 == 1] + 1] = 1
                 again = np.cumsum(again, dtype=np.int32)
-                out = []
-                for i, (start, end) in enumerate(zip(block.starts.tolist(), block.ends.tolist())):
-                    here = np.arange(start, max(start, end - span + 1))
-                    here = here[again[here + PERIOD] > again[here]]
-                    if len(here):
-                        hashes = tb.span_hashes(sums, here, here + span)
-                        out += [(block.first + i, bucket, (here[own] - start).astype(np.int32).tobytes(), hashes[own].tobytes()) for bucket, own in _dealt(hashes, buckets)]
-                columns = list(zip(*out)) or [[]] * 4
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                rows, *rest = (pa.array(x, k) for x, k in zip(columns, kinds))
-                yield pa.record_batch([batch.column(0).take(rows), *rest], ["id", "bucket", "places", "hashes"])
-
-    def later(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id", kind="stable")
-        sizes = rows["places"].str.len().to_numpy() // 4
-        rank = np.repeat(pd.factorize(rows["id"])[0], sizes)
-        hashes, places = (np.frombuffer(b"".join(rows[x]), kind) for x, kind in (("hashes", np.uint64), ("places", np.int32)))
-        _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-        hit = rank > rank[first][same]
-        edges = np.cumsum(sizes)[:-1]
-        found = [x[y].tobytes() for x, y in zip(np.split(places, edges), np.split(hit, edges))]
-        return pd.DataFrame({"id": rows["id"].to_numpy(), "places": found}).loc[lambda x: x["places"].str.len() > 0]
-
-    sorted_out = texts.where("id is not null").mapInArrow(suffixes, f"id {kind}, bucket long, places binary, hashes binary")
-    found = sorted_out.groupBy("bucket").applyInPandas(later, f"id {kind}, places binary")
-    found = checkpointed(found.groupBy("id").agg(F.collect_list("places").alias("places")))
+                start = np.repeat(block.starts, block.ends - block.starts + 1)
+                here = np.flatnonzero(np.arange(len(block.data)) + span <= np.repeat(block.ends, block.ends - block.starts + 1))
+                here = here[again[here + PERIOD] > again[here]]
+                owner = np.repeat(np.arange(len(block)), block.ends - block.starts + 1)
+                for first in range(0, len(here), ROWS_AT_ONCE):
+                    own = here[first : first + ROWS_AT_ONCE]
+                    ids = batch.column(0).take(pa.array(block.first + owner[own]))
+                    places = pa.array((own - start[own]).astype(np.int32))
+                    yield pa.record_batch([ids, places, pa.array(tb.signed(tb.span_hashes(sums, own, own + span)))], ["id", "place", "hash"])
+
+    strings = texts.where("id is not null").mapInArrow(suffixes, f"id {kind}, place int, hash long")
+    firsts = strings.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    firsts = checkpointed(firsts.where("first < last").drop("last"))
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") * FREQUENT_PARTS >= total
+    # Frequent strings are at most FREQUENT_PARTS; after their lookup they spread over all tasks.
+    looked_up = strings.join(F.broadcast(firsts.where(often).select("hash", F.col("first").alias("known"))), "hash", "left")
+    key = F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("id", "place"))
+    rare = firsts.where(~often).select(F.col("hash").alias("key"), "first")
+    found = looked_up.select("id", "place", "known", key.alias("key")).join(rare, "key", "left").where(F.col("id") > F.coalesce("known", "first"))
+    found = checkpointed(found.groupBy("id").agg(F.collect_list("place").alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for value, places in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist()):
+            for value, places in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"]):
                 data = np.frombuffer(value or b"", np.uint8)
-                at = np.frombuffer(b"".join(places or []), np.int32)
+                at = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int32)
                 edge = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + span, minlength=len(data) + 1)
                 gone = np.cumsum(edge)[:-1] > 0
                 turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)

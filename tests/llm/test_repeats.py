@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
+
 from retail_spark.llm.repeats import remove_repeats
 
 
@@ -31,3 +34,17 @@ def test_removed_bytes_equal_a_direct_search(spark):
         assert (r.n_bytes, {i for s in r.spans for i in range(s.start, s.stop)}, bytes(r.kept)) == (n, gone, kept)
         assert all(a.stop < b.start for a, b in zip(r.spans, r.spans[1:]))
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 1 << 16])
+def test_no_task_holds_all_copies_of_a_passage(spark, monkeypatch, parts):
+    def whole_group(*_):
+        raise AssertionError("a group of equal strings would have to fit in memory")
+
+    monkeypatch.setattr(PandasGroupedOpsMixin, "applyInPandas", whole_group)
+    monkeypatch.setattr("retail_spark.llm.repeats.FREQUENT_PARTS", parts)
+    passage = "One short passage that every third document repeats in full."
+    documents = [(i, passage if i % 3 == 0 else f"{i} " * 30) for i in range(900)]
+    expected = brute_force(documents)
+    rows = remove_repeats(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == {i: kept for i, (_, _, kept) in expected.items()}
