@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retail_spark.llm.collocations import collocations
 from retail_spark.llm.decontamination import benchmark_matches
 from retail_spark.llm.language import predict_language
 from retail_spark.llm.neighbours import nearest_neighbours
@@ -124,3 +125,10 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     found = score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_collocations(spark: SparkSession, sf_dir: str, most: int = 2000) -> DataFrame:
+    """The strongest collocations of each language, best first."""
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    found = collocations(read_table(spark, sf_dir, "documents")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
