@@ -9,27 +9,29 @@ Nothing but these longest runs is counted from the text.
 Where a phrase always goes on to the same word, or always follows the same one,
 the graph has an unbranched path; it is contracted to its longest phrase.
 
-Two passes before that count words and word pairs in hashed slots. A slot
-whose total stays below ``min_count`` holds no frequent phrase, so the text is
-cut there and rare runs are never shuffled. Slots only ever overestimate, so
+Passes before that count words, pairs and triples of words in hashed slots. A slot
+whose total stays below ``min_count`` holds no frequent phrase, so runs end
+there and rare ones are never shuffled. Slots only ever overestimate, so
 no frequent phrase is lost; their number is fixed, and a corpus that fills them
 all costs more shuffling, not other results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_spark.llm import textblocks as tb
 from retail_spark.session import checkpointed
 
-SLOTS = 1 << 27
+SLOTS, PART = 1 << 26, 1 << 16
+SLOTS_AT_ONCE = 1 << 22
 BLOCK_BYTES = 1 << 21
 ROWS_AT_ONCE = 1 << 16
 _ENDS_PIECE = np.zeros(256, np.int32)
@@ -61,23 +63,52 @@ def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def _slots_from(texts: DataFrame, hashes_of, min_count: int) -> np.ndarray:
+def _frequent(texts: DataFrame, hashes_of: Callable[..., np.ndarray], min_count: int) -> np.ndarray:
     """A bitmap of the slots that at least ``min_count`` hashes fall into: SLOTS / 8 bytes."""
 
+    def packed(slots: list[np.ndarray]) -> pa.RecordBatch:
+        """Counts per slot, one row for each PART of the slots."""
+        found, n = np.unique(np.concatenate(slots), return_counts=True)
+        parts, first = np.unique(found // PART, return_index=True)
+        places, n = (found % PART).astype(np.uint16), np.minimum(n, min_count).astype(np.uint32)
+        cut = [slice(x, y) for x, y in zip(first, np.append(first[1:], len(found)))]
+        return pa.record_batch([pa.array(parts.astype(np.int32)), pa.array([places[x].tobytes() for x in cut], pa.binary()), pa.array([n[x].tobytes() for x in cut], pa.binary())], ["part", "places", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = []
         for batch in batches:
             for found in _pieces(batch):
-                slots, n = np.unique(_slots(hashes_of(*found[1:])), return_counts=True)
-                yield pa.record_batch([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], ["slot", "n"])
+                slots.append(_slots(hashes_of(*found[1:])))
+                if sum(map(len, slots)) >= SLOTS_AT_ONCE:
+                    yield packed(slots)
+                    slots = []
+        if slots:
+            yield packed(slots)
 
-    full = texts.mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    words = full.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits")).toArrow()
-    bitmap = np.zeros(SLOTS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint8)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total = None, np.zeros(PART, np.int64)
 
+        def result() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([now], pa.int32()), pa.array([np.packbits(total >= min_count, bitorder="little").tobytes()])], ["part", "bits"])
 
-def _longest_runs(texts: DataFrame, words_sent, pairs_sent, max_words: int) -> DataFrame:
+        for batch in batches:
+            for part, places, n in zip(*(x.to_pylist() for x in batch.columns)):
+                if part != now:
+                    if now is not None:
+                        yield result()
+                    now, total = part, np.zeros(PART, np.int64)
+                total[np.frombuffer(places, np.uint16)] += np.frombuffer(n, np.uint32)
+        if now is not None:
+            yield result()
+
+    counted = texts.mapInArrow(count, "part int, places binary, n binary").repartition("part").sortWithinPartitions("part")
+    bitmap = np.zeros((SLOTS // PART, PART // 8), np.uint8)
+    for row in counted.mapInArrow(add, "part int, bits binary").toArrow().to_pylist():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _longest_runs(texts: DataFrame, filters: list[Broadcast], max_words: int) -> DataFrame:
     """How often each run of words is the longest that starts at a place; the empty phrase counts all words."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,15 +120,16 @@ def _longest_runs(texts: DataFrame, words_sent, pairs_sent, max_words: int) -> D
                 yield pa.record_batch([pa.array(languages, pa.string()), pa.array([""] * len(languages), pa.string()), pa.array(totals)], ["lang", "phrase", "n"])
                 if not len(hashes):
                     continue
-                goes_on[:-1] &= _is_set(pairs_sent.value, tb.gram_hashes(hashes, 2))
-                # How many words from here to the end of the part, at most max_words.
-                size, key, reach = np.ones(len(hashes), np.int64), hashes.copy(), goes_on.copy()
+                # How many words from here on can be one frequent phrase, at most max_words.
+                known = [_is_set(sent.value, tb.gram_hashes(hashes, k)) for k, sent in enumerate(filters, 1)]
+                size, key, at = known[0].astype(np.int64), hashes.copy(), np.flatnonzero(known[0])
                 for k in range(1, max_words):
-                    at = np.flatnonzero(reach)
+                    at = at[goes_on[at + k - 1]]
+                    for n, found in enumerate(known[1 : k + 1], 2):
+                        at = at[found[at + k + 1 - n]]
                     size[at] += 1
                     key[at] = tb.mix(key[at] * np.uint64(2 * k + 1) + hashes[at + k])
-                    reach[at] = goes_on[at + k]
-                kept = np.flatnonzero((size > 1) | _is_set(words_sent.value, hashes))
+                kept = np.flatnonzero(size)
                 _, first, n = np.unique(key[kept], return_index=True, return_counts=True)
                 first = kept[first]
                 # The words with one space after each, so that every run is one slice.
@@ -136,14 +168,23 @@ def collocations(documents: DataFrame, max_words: int = 5, min_count: int = 100,
         raise ValueError("max_words must be at least 2")
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = spark.sparkContext.broadcast(_slots_from(texts, lambda table, hashes, goes_on: hashes, min_count))
-
-    def pairs_of(table: tb.Words, hashes: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
-        known = _is_set(words.value, hashes)
-        return tb.gram_hashes(hashes, 2)[goes_on[:-1] & known[:-1] & known[1:]]
-
-    pairs = spark.sparkContext.broadcast(_slots_from(texts, pairs_of, min_count))
-    runs = checkpointed(_longest_runs(texts, words, pairs, max_words))
+    filters = []
+
+    def grams(table: tb.Words, hashes: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        """Runs of one word more than the last filter knows, if all parts pass the filters."""
+        n = len(filters) + 1
+        at = np.arange(max(0, len(hashes) - n + 1))
+        for k in range(n - 1):
+            at = at[goes_on[at + k]]
+        for k, sent in enumerate(filters, 1):
+            found = _is_set(sent.value, tb.gram_hashes(hashes, k))
+            for i in range(n - k + 1):
+                at = at[found[at + i]]
+        return tb.gram_hashes(hashes, n)[at]
+
+    for _ in range(min(3, max_words)):
+        filters.append(spark.sparkContext.broadcast(_frequent(texts, grams, min_count)))
+    runs = checkpointed(_longest_runs(texts, filters, max_words))
 
     size = F.size(F.split("phrase", " "))
     starts = F.expr("explode(transform(sequence(1, size(split(phrase, ' '))), k -> substring_index(phrase, ' ', k)))")
