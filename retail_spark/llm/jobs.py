@@ -16,6 +16,7 @@ from retail_spark.llm.decontamination import benchmark_matches
 from retail_spark.llm.language import predict_language
 from retail_spark.llm.neighbours import nearest_neighbours
 from retail_spark.llm.packing import pack, token_pieces
+from retail_spark.llm.periodic_runs import collapse_runs
 from retail_spark.llm.pseudonyms import pseudonymise
 from retail_spark.llm.repeats import remove_repeats
 from retail_spark.llm.scoring import score_texts
@@ -132,3 +133,21 @@ def ranked_collocations(spark: SparkSession, sf_dir: str, most: int = 2000) -> D
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     found = collocations(read_table(spark, sf_dir, "documents")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of all and of the collapsed text."""
+    found = collapse_runs(documents)
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x.start, x.length, x.period), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(x.length.alias("length"), (-x.start).alias("start"), (-x.period).alias("period"))))
+    found = found.withColumns({"longest": longest, "lines": F.array_join(lines, "")})
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

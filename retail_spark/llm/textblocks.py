@@ -73,6 +73,13 @@ class Block:
         return sums
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Like ``Block.prefix_hashes``, over 64-bit values such as word hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(len(values)), out=sums[1:])
+    return sums
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte strings ``data[start:end]``; equal strings hash alike."""
     return mix((sums[ends] - sums[starts]) * _power(len(sums), inverse=True)[starts])
