@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from retail_spark.llm.collocations import collocations
 from retail_spark.llm.decontamination import benchmark_matches
 from retail_spark.llm.language import predict_language
+from retail_spark.llm.minhash import minhash_duplicates
 from retail_spark.llm.neighbours import nearest_neighbours
 from retail_spark.llm.packing import pack, token_pieces
 from retail_spark.llm.periodic_runs import collapse_runs
@@ -151,3 +152,8 @@ def periodic_run_digests(documents: DataFrame) -> DataFrame:
         F.sha2("lines", 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def word_pair_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of documents that share four fifths of their word pairs, and which of each to keep."""
+    return minhash_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
