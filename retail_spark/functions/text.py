@@ -7,27 +7,21 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin blocks whose accented letters fold to a base letter: Latin-1
-# Supplement, Latin Extended-A and -B, and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
+# Accented letters of alphabets (Latin, Greek, Cyrillic and others) lie below this.
+_LETTERS = range(0x00C0, 0x2000)
 # Combining diacritical marks, dropped when text arrives already decomposed.
 _COMBINING = (0x0300, 0x0370)
 
 
 def _accent_table() -> tuple[str, str]:
     """Build the accent map by rule: a letter whose canonical decomposition is
-    an ASCII letter followed only by combining marks maps to that letter."""
+    a letter followed only by combining diacritical marks maps to that letter."""
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            parts = unicodedata.normalize("NFD", ch)
-            base, marks = parts[0], parts[1:]
-            if marks and base.isascii() and base.isalpha() and all(
-                unicodedata.combining(m) for m in marks
-            ):
-                src.append(ch)
-                dst.append(base)
+    for cp in _LETTERS:
+        base, *marks = unicodedata.normalize("NFD", chr(cp))
+        if marks and base.isalpha() and all(ord(m) in range(*_COMBINING) for m in marks):
+            src.append(chr(cp))
+            dst.append(base)
     # Characters beyond the end of ``dst`` are deleted by translate.
     src.extend(chr(cp) for cp in range(*_COMBINING))
     return "".join(src), "".join(dst)
@@ -37,7 +31,7 @@ _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
 def fold_accents(col: str | Column) -> Column:
-    """Replace accented Latin letters by their base letters."""
+    """Replace accented letters of any alphabet by their base letters."""
     c = F.col(col) if isinstance(col, str) else col
     return F.translate(c, _ACCENT_SRC, _ACCENT_DST)
 

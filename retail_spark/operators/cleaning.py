@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.functions.missing import is_missing, nan_to_null
 from retail_spark.operators.ordering import forward_fill
-from retail_spark.operators.quantiles import approx_median, exact_median
+from retail_spark.operators.quantiles import approx_median, exact_medians
 
 # Fill values of the listing clean-up: discount 0, and placeholders for the
 # seller fields.
@@ -50,8 +50,7 @@ def fill_median(
 
     A column without any present value keeps its gaps as null.
     """
-    medians = {c: exact_median(df, c, num_blocks) for c in cols}
-    return fill_constants(df, medians)
+    return fill_constants(df, exact_medians(df, cols, num_blocks))
 
 
 def fill_median_approx(

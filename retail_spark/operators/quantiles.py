@@ -9,6 +9,8 @@ task stays bounded by the block size, whatever the number of distinct values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,19 +42,25 @@ def counts_below(
     )
 
 
-def exact_median(df: DataFrame, col: str, num_blocks: int | None = None):
-    """Median of the present (not null, not NaN) values of ``col``, repeats
+def exact_medians(df: DataFrame, cols: Sequence[str], num_blocks: int | None = None) -> dict[str, float | None]:
+    """Median of the present (not null, not NaN) values of each column, repeats
     included: the middle value, or the mean of the two middle values for an
-    even count. Returns None when no value is present."""
-    present = df.where(~is_missing(df, col)).select(F.lit(0).alias("_g"), F.col(col).alias("_v"))
+    even count. None when no value is present. All columns take one pass."""
+    values = [F.when(~is_missing(df, c), F.struct(F.lit(c).alias("_g"), F.col(c).cast("double").alias("_v"))) for c in cols]
+    present = df.select(F.inline(F.array_compact(F.array(*values))))
     counts = present.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     # A value is a middle one if at most half of the rows lie below it, and at most half above.
     below, above = F.col("below"), F.col("total") - F.col("below") - F.col("_c")
     middle = counts_below(counts, "_g", "_v", "_c", num_blocks).where(
         (2 * below <= F.col("total")) & (2 * above <= F.col("total"))
     )
-    lo, hi = middle.agg(F.min("_v"), F.max("_v")).first()
-    return None if lo is None else (float(lo) + float(hi)) / 2.0
+    found = middle.groupBy("_g").agg(((F.min("_v") + F.max("_v")) / 2).alias("m")).collect()
+    return dict.fromkeys(cols) | {r["_g"]: r["m"] for r in found}
+
+
+def exact_median(df: DataFrame, col: str, num_blocks: int | None = None) -> float | None:
+    """The median of one column; see ``exact_medians``."""
+    return exact_medians(df, [col], num_blocks)[col]
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = 10000):

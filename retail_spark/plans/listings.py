@@ -38,6 +38,7 @@ from retail_spark.operators.ordering import forward_fill, head, row_ordinal, tai
 from retail_spark.operators.profiling import missing_counts_after, null_mask
 from retail_spark.session import new_output_dir
 from retail_spark.sources.csv import read_csv_with_schema, write_csv_ordered
+from retail_spark.sources.csv_positions import read_csv_numbered
 from retail_spark.sources.tables import read_table
 
 TABLE = "listings"
@@ -71,6 +72,15 @@ def _listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE)
 
 
+def numbered_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Listing files without a line number, each row with its position over all
+    files in name order (``row_index``), which the clean-up can order by.
+    NaN and empty text are missing; text such as ``N/A`` stays."""
+    schema = StructType([f for f in CLEAN_SCHEMA if f.name not in ("row_index", ORDER, "sale")])
+    rows = nan_to_null(read_csv_numbered(spark, path, schema))
+    return rows.withColumns({f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema if isinstance(f.dataType, StringType)})
+
+
 # --- the clean-up job ----------------------------------------------------------
 
 

@@ -103,8 +103,11 @@ def merge_order_feed(
     ``CURRENT_DATE`` in the feed means ``as_of``. A later run with the same target
     continues from the table it finds; merging the same rows again changes nothing.
     Rejected rows go to ``target``/rejected with what they break, a folder per run.
+    Totals carry no sign here, so that ``-0.00`` is no amount.
     """
-    checked = with_faults(feed, customers)
+    signed = F.struct(F.lit("total_amount").alias("column_name"), F.col("total_amount").alias("value"), F.lit("type").alias("rule"))
+    zero = (F.size("faults") == 0) & F.startswith(F.trim("total_amount"), F.lit("-"))
+    checked = with_faults(feed, customers).withColumn("faults", F.when(zero, F.array(signed)).otherwise(F.col("faults")))
     checked.where(F.size("faults") > 0).write.parquet(f"{target}/rejected/run={uuid.uuid4().hex}")
     date = F.trim("order_date")
     accepted = checked.where(F.size("faults") == 0).select(
@@ -136,7 +139,7 @@ WITH accepted AS (
     status, try_cast(trim(total_amount) AS DECIMAL(12,2)) AS total_amount, batch_id
   FROM shop_order_feed
   WHERE (trim(order_date) = 'CURRENT_DATE' OR {_ISO_SQL}) AND status IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
-    AND {_AMOUNT_SQL} AND try_cast(trim(total_amount) AS DECIMAL(12,2)) >= 0
+    AND {_AMOUNT_SQL} AND trim(total_amount) NOT LIKE '-%'
     AND customer_id IN (SELECT customer_id FROM shop_customers))
 SELECT * FROM (SELECT order_id, customer_id, order_date, status, total_amount, batch_id FROM shop_orders UNION ALL SELECT * FROM accepted)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, CASE WHEN status IS NULL THEN 0 ELSE {_RANK_SQL} END DESC,

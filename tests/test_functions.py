@@ -46,3 +46,10 @@ def test_exact_sum_keeps_large_amounts(spark):
     assert str(df.agg(exact_sum("x")).first()[0]) == "100000000000001.1000"
     with pytest.raises(Exception, match="too large to sum"):
         spark.createDataFrame([(1e30,)], "x double").agg(exact_sum("x")).collect()
+
+
+def test_fold_key_covers_all_alphabets(spark):
+    pairs = [("Αθήνα", "Αθηνα"), ("Ёлка", "елка"), ("ǿre", "Øre"), ("Ἀθῆναι", "αθηναι"), ("が", "が")]
+    df = spark.createDataFrame(pairs, "a string, b string").select(fold_key("a").alias("a"), fold_key("b").alias("b"))
+    assert all(r.a == r.b for r in df.collect())
+    assert spark.sql("SELECT 'か' AS s").select(fold_key("s") != fold_key(F.lit("が"))).first()[0]
