@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retail_spark.functions.dates import parse_mdy_date
 from retail_spark.functions.money import exact_sum, round_half_up
 from retail_spark.functions.text import fold_key
-from retail_spark.operators.layout import read_clustered, write_clustered
+from retail_spark.operators.curve_layout import read_on_curve, write_on_curve
 from retail_spark.operators.loading import ORDER_LINE_COLUMNS, bad_date_lines, type_order_lines
 from retail_spark.operators.snapshots import merge_latest
 from retail_spark.operators.profiling import (
@@ -80,14 +80,13 @@ ORDER_LINES_LOAD_SQL = TYPED_LINES_SQL
 CLUSTER_COLUMNS = ("ship_mode", "region", "category")
 
 
-def order_lines_clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the typed lines partitioned by order month and clustered on
-    ship mode, region and category, and return the table read back."""
-    out = new_output_dir(spark, "order_lines_clustered")
-    write_clustered(
-        typed_lines(spark, base_dir), out, "order_date", CLUSTER_COLUMNS, spread_cols=["row_id"]
-    )
-    return read_clustered(spark, out).select(*ORDER_LINE_COLUMNS)
+def order_lines_clustered_write(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the typed lines by order month, each month laid out so that filters on
+    ship mode, region or category open few files, and return the table read back.
+    Name a ``target`` folder to keep the table; ``read_on_curve`` reads it."""
+    out = target or new_output_dir(spark, "order_lines_clustered")
+    write_on_curve(typed_lines(spark, base_dir), out, "order_date", CLUSTER_COLUMNS, spread_cols=["row_id"])
+    return read_on_curve(spark, out).select(*ORDER_LINE_COLUMNS)
 
 
 ORDER_LINES_CLUSTERED_WRITE_SQL = TYPED_LINES_SQL
