@@ -21,9 +21,11 @@ units) to count and record each row's violations.
 its rows breaks a rule, checking keys, e-mails and references against the
 stored rows.
 
-Accepted units are appended to the shop tables, each append anti-joined on
-the table's key so re-applying after a crash adds nothing twice, and logged
-in ``<namespace>.load_log``; a rerun skips logged units and so resumes at the
+Rows that the tables already hold count as one unit, accepted before all others.
+
+All decisions are stored in ``<namespace>.load_plan`` before anything is applied. Then accepted
+units are appended one by one, each logged in ``<namespace>.load_log``. A stop
+therefore leaves a state that the shop had after some unit, and the next run resumes at the
 first unapplied one.
 """
 
@@ -54,6 +56,8 @@ from retail_spark.sources.tables import read_table
 UNIT = "_unit"
 _RANK = {s.name: i for i, s in enumerate(SHOP_TABLES)}
 _N_TABLES = len(SHOP_TABLES)
+STORED = -1
+"""The unit of rows that the tables held before."""
 
 LOG_SCHEMA = (
     "source string, batch_id bigint, table_name string, row_count bigint, "
@@ -268,14 +272,17 @@ def _repeated_in_unit(info: str) -> Column:
     )
 
 
-def _annotate(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _annotate(rows: dict[str, DataFrame], stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's rows with their unit, local rule flags, and the units
     holding their key, folded e-mail and references. One (value -> units)
     aggregate per table serves both its own key rule and its children's
-    references."""
-    key_info = {
-        spec.name: _unit_counts(rows[spec.name], F.col(spec.key), "key") for spec in SHOP_TABLES
-    }
+    references. ``stored`` holds the rows of each table that are there already."""
+
+    def units_of(spec: TableSpec, value: Column, name: str) -> DataFrame:
+        sides = [df.select(value.alias("_value"), UNIT) for df in (rows[spec.name], stored[spec.name])]
+        return _unit_counts(sides[0].union(sides[1]), F.col("_value"), name)
+
+    key_info = {spec.name: units_of(spec, F.col(spec.key), "key") for spec in SHOP_TABLES}
     out = {}
     # The annotation is deterministic (joins, aggregates, sorted arrays), so
     # it is cached rather than checkpointed: a partition lost with an executor
@@ -293,7 +300,7 @@ def _annotate(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
         a = a.withColumn("_key_units", _units_of("_key_info"))
 
         for col in spec.unique_folded:
-            einfo = _unit_counts(df, fold_key(col), "email")
+            einfo = units_of(spec, fold_key(col), "email")
             a = a.join(einfo, fold_key(a[col]) == einfo["_email_value"], "left")
             local.append(_repeated_in_unit("_email_info"))
             a = a.withColumn("_email_units", _units_of("_email_info"))
@@ -367,7 +374,7 @@ def _decide(annotated: dict[str, DataFrame]) -> dict[int, bool]:
     no row breaks a local rule, no earlier accepted unit holds one of its
     keys or e-mails, and every reference has an accepted parent unit."""
     summary = {r.unit: r for r in _unit_summary(annotated)}
-    accepted: dict[int, bool] = {}
+    accepted = {STORED: True}
     for u in sorted(summary):
         r = summary[u]
         ok = not r.bad
@@ -456,47 +463,38 @@ def _unit_results(annotated, accepted: dict[int, bool]) -> tuple[DataFrame, Data
 # --- apply ---------------------------------------------------------------------------
 
 
-def _applied_units(spark: SparkSession, namespace: str, source: str) -> set[tuple[int, str]]:
-    log = f"{namespace}.load_log"
-    if not spark.catalog.tableExists(log):
-        spark.sql(f"CREATE TABLE {log} ({LOG_SCHEMA}) USING parquet")
-        return set()
-    rows = spark.table(log).where(F.col("source") == source).select("batch_id", "table_name").collect()
-    return {(r.batch_id, r.table_name) for r in rows}
+def _units_in(spark: SparkSession, table: str, source: str) -> dict[tuple[int, int], tuple]:
+    """The units of a source that a log table holds, in the order in which they apply."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({LOG_SCHEMA}) USING parquet")
+    rows = spark.table(table).where(F.col("source") == source).select(*RESULT_COLUMNS).distinct().collect()
+    return {(r.batch_id, _RANK[r.table_name]): tuple(r) for r in sorted(rows, key=lambda r: (r.batch_id, _RANK[r.table_name]))}
 
 
-def _decide_and_apply(spark, sources, annotated, namespace, source_tag, violations_path):
-    accepted = _decide(annotated)
-    results, details = _unit_results(annotated, accepted)
-    # One row per unit: small, so kept on the driver for the apply loop.
-    all_units = results.collect()
-    if violations_path:
-        details.write.parquet(violations_path)
+def _log_units(spark: SparkSession, table: str, source: str, units: list[tuple]) -> None:
+    spark.createDataFrame([(source, *u) for u in units], LOG_SCHEMA).coalesce(1).write.insertInto(table)
 
-    done = _applied_units(spark, namespace, source_tag)
-    for spec in SHOP_TABLES:
-        units = sorted((r for r in all_units if r.table_name == spec.name), key=lambda r: r.batch_id)
-        pending = [r for r in units if (r.batch_id, r.table_name) not in done]
-        if not pending:
-            continue
-        take = [r.batch_id for r in pending if r.accepted]
-        if take:
+
+def _apply(spark: SparkSession, sources: dict[str, DataFrame], namespace: str, source_tag: str, units: dict[tuple[int, int], tuple]) -> None:
+    """Append the accepted units one after the other, and log each before the next.
+
+    A stop leaves the tables as they were after some unit. Only the first unit can have been
+    appended without being logged, so only there are stored keys left out.
+    """
+    waiting = []
+    for i, ((batch, rank), unit) in enumerate(units.items()):
+        spec, accepted = SHOP_TABLES[rank], unit[-1]
+        waiting.append(unit)
+        if accepted:
             target = f"{namespace}.{spec.name}"
-            existing = spark.table(target).select(F.col(spec.key).alias("_have"))
-            cols = [c for c in sources[spec.source].columns if c != spec.batch_col]
-            new_rows = (
-                annotated[spec.name]
-                .where(F.col(spec.batch_col).isin(take))
-                .join(existing, F.col(spec.key) == F.col("_have"), "left_anti")
-                .select(*cols)
-            )
-            new_rows.write.insertInto(target)
-        log_rows = [
-            (source_tag, r.batch_id, r.table_name, r.row_count, r.violation_count, r.accepted)
-            for r in pending
-        ]
-        spark.createDataFrame(log_rows, LOG_SCHEMA).write.insertInto(f"{namespace}.load_log")
-    return all_units
+            rows = sources[spec.source].where(F.col(spec.batch_col) == batch)
+            if i == 0 or not any(u[-1] for u in list(units.values())[:i]):
+                stored = spark.table(target).select(F.col(spec.key).alias("_have"))
+                rows = rows.join(stored, F.col(spec.key) == F.col("_have"), "left_anti")
+            rows.select(*spark.table(target).columns).write.insertInto(target)
+        if accepted or i == len(units) - 1:
+            _log_units(spark, f"{namespace}.load_log", source_tag, waiting)
+            waiting = []
 
 
 def load_shop_batches(
@@ -509,21 +507,39 @@ def load_shop_batches(
     """Apply the insert batches in ``sources`` (input table name to rows
     with a batch id) to the tables of ``namespace``; see the module doc.
 
+    Units that an earlier run has applied are skipped. What that run had decided but not yet
+    applied is applied first; all other units are judged against the stored rows.
+
     Returns one row per unit: batch_id, table_name, row_count,
     violation_count, accepted. Violations are written to ``violations_path``
     (one row per broken rule with its column and row id) when given.
     """
-    rows = {s.name: _units(sources[s.source], s) for s in SHOP_TABLES}
-    annotated = _annotate(rows)
+    log, plan = f"{namespace}.load_log", f"{namespace}.load_plan"
+    done, decided = _units_in(spark, log, source_tag), _units_in(spark, plan, source_tag)
+    _apply(spark, sources, namespace, source_tag, {u: r for u, r in decided.items() if u not in done})
+
+    rows, stored = {}, {}
+    for rank, spec in enumerate(SHOP_TABLES):
+        known = [batch for batch, r in {**decided, **done} if r == rank]
+        new = sources[spec.source].where(~F.col(spec.batch_col).isin(known)) if known else sources[spec.source]
+        rows[spec.name] = _units(new, spec)
+        stored[spec.name] = spark.table(f"{namespace}.{spec.name}").withColumn(UNIT, F.lit(STORED).cast("long"))
+    annotated = _annotate(rows, stored)
     try:
-        all_units = _decide_and_apply(
-            spark, sources, annotated, namespace, source_tag, violations_path
-        )
+        results, details = _unit_results(annotated, _decide(annotated))
+        # One row per unit, which the driver applies in turn.
+        new = {(r.batch_id, _RANK[r.table_name]): tuple(r[c] for c in RESULT_COLUMNS) for r in results.collect()}
+        new = dict(sorted(new.items()))
+        if violations_path:
+            details.write.parquet(violations_path)
     finally:
         for frame in annotated.values():
             frame.unpersist()
+    if new:
+        _log_units(spark, plan, source_tag, list(new.values()))
+        _apply(spark, sources, namespace, source_tag, new)
     return spark.createDataFrame(
-        [tuple(r[c] for c in RESULT_COLUMNS) for r in all_units],
+        list({**done, **decided, **new}.values()),
         "batch_id bigint, table_name string, row_count bigint, violation_count bigint, "
         "accepted boolean",
     )

@@ -262,3 +262,57 @@ def test_validated_append_rejects_and_accepts(spark):
     # Appending it again breaks the key rule.
     again = validated_append(spark, ns, "orders", good).collect()
     assert [(r.rule, r.id) for r in again] == [("primary key", 1020)]
+
+
+def test_batches_are_judged_against_stored_rows(spark):
+    src = _sources(spark)
+    ns = "shop_stored_case"
+    setup_shop_catalog(spark, {k: v.schema for k, v in src.items()}, ns)
+    load_shop_batches(spark, src, ns, "first")
+    later = {
+        "shop_customers": spark.createDataFrame([_cust(140, 5, email="user102@EXAMPLE.test"), _cust(141, 7)], CUST),
+        "shop_products": src["shop_products"].limit(0),
+        "shop_orders": spark.createDataFrame(
+            [(1020, 101, D, "Pending", Decimal("1.00"), 5), (1001, 101, D, "Pending", Decimal("1.00"), 6)], ORD
+        ),
+        "shop_order_items": spark.createDataFrame([(6000, 1020, 201, 1, Decimal("1.00"), None, 5)], ITEM),
+    }
+    found = {(r.batch_id, r.table_name): r.accepted for r in load_shop_batches(spark, later, ns, "second").collect()}
+    assert found == {
+        (5, "customers"): False,  # an e-mail that a stored customer has
+        (5, "orders"): True,  # for a stored customer
+        (5, "order_items"): True,
+        (6, "orders"): False,  # a stored id again
+        (7, "customers"): True,
+    }
+    assert spark.table(f"{ns}.orders").where("order_id = 1001").count() == 1
+
+
+def test_a_stop_after_any_unit_leaves_a_state_that_existed(spark, monkeypatch):
+    from retail_spark.plans import shop_load
+
+    src = _sources(spark)
+    expected = None
+    for stop in (1, 2, 4):
+        ns = f"shop_stop_{stop}"
+        setup_shop_catalog(spark, {k: v.schema for k, v in src.items()}, ns)
+        log, calls = shop_load._log_units, []
+
+        def failing(spark, table, source, units):
+            if table.endswith("load_log"):
+                calls.append(1)
+                if len(calls) == stop:  # appended, but not logged
+                    raise RuntimeError("stopped")
+            log(spark, table, source, units)
+
+        monkeypatch.setattr(shop_load, "_log_units", failing)
+        with pytest.raises(RuntimeError):
+            load_shop_batches(spark, src, ns, "case")
+        monkeypatch.setattr(shop_load, "_log_units", log)
+        tables = ["customers", "products", "orders", "order_items"]
+        counts = [spark.table(f"{ns}.{t}").count() for t in tables]
+        assert counts == [8, 8 if stop > 1 else 0, 8 if stop > 2 else 0, 8 if stop > 3 else 0]
+        found = sorted(map(tuple, load_shop_batches(spark, src, ns, "case").collect()))
+        assert [spark.table(f"{ns}.{t}").count() for t in tables] == [8, 8, 9, 8]
+        assert expected in (None, found)
+        expected = found
