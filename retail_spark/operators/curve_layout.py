@@ -52,7 +52,8 @@ def write_on_curve(df: DataFrame, path: str, date_col: str, cols: Sequence[str],
     A month has at least one file for each half of each column that occurs. ``spread_cols`` end the sort
     key, so that many rows with equal values can spread over several tasks. Null dates have a folder of their own.
     """
-    order = [MONTH, CURVE, *spread_cols]
+    # The folders come first, so that the writer keeps this order instead of sorting again.
+    order = [MONTH, CELL, CURVE, *spread_cols]
     placed = df.withColumns({MONTH: month_key(date_col), CURVE: curve_place(df, cols)})
     placed = placed.withColumn(CELL, F.shiftright(CURVE, len(cols) * (RANK_BITS - 1)))
     placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop(CURVE)
