@@ -9,7 +9,6 @@ a score per language. Scoring is two matrix products for a batch of texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from retail_spark.llm.sampling import labelled_sample
 SLOT_BITS = 14
 GRAM_BYTES = (1, 2, 3)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_presence(block: tb.Block) -> np.ndarray:
@@ -97,7 +95,7 @@ def predict_language(
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
                 rows = slice(block.first, block.first + len(block))
-                lettered = np.array([bool(x and _LETTER.search(x)) for x in batch.column(1)[rows].to_pylist()])
+                lettered = np.array([bool(x and any(map(str.isalpha, x))) for x in batch.column(1)[rows].to_pylist()])
                 names, best = np.full(len(block), UNKNOWN, object), np.zeros(len(block))
                 if model.value and lettered.any():
                     scores = model.value.scores(block)

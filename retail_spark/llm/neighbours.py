@@ -78,9 +78,11 @@ class ProximityGraph:
         queries = np.ascontiguousarray(queries, np.float32)
         size = len(queries)
         found = np.full((size, beam), -1)
-        found[:, 0] = self.entry
+        # A graph no larger than the beam is searched from every vector.
+        starts = np.arange(len(self.vectors)) if len(self.vectors) <= beam else np.array([self.entry])
+        found[:, : len(starts)] = starts
         far = np.full((size, beam), np.inf, np.float32)
-        far[:, 0] = ((queries - self.vectors[self.entry]) ** 2).sum(axis=1)
+        far[:, : len(starts)] = ((queries[:, None] - self.vectors[starts]) ** 2).sum(axis=2)
         done, passed = far == np.inf, []
         while len(active := np.flatnonzero(~done.all(axis=1))):
             spot = (~done[active]).argmax(axis=1)
@@ -122,7 +124,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, vect
     nodes = nodes.withColumns({"size": F.size("v"), "shard": F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int")})
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        graph = ProximityGraph.build(np.stack(rows["v"]))
+        points = np.stack(rows["v"]).astype(float)
+        graph = ProximityGraph.build(points / np.abs(points).max())
         return rows.assign(node=np.arange(len(rows)), edges=list(graph.edges))
 
     shape = f"size int, shard int, v {number}, ids array<{kind}>"
@@ -137,14 +140,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, vect
             return pd.DataFrame(columns=columns)
         rows = rows.sort_values("node")
         exact, ids = np.stack(rows["v"]).astype(float), rows["ids"].to_list()
-        graph, out = ProximityGraph(exact, np.stack(rows["edges"])), []
+        # The graph compares 32-bit squares, which large values would overflow.
+        largest = max(np.abs(exact).max(), max(np.abs(np.asarray(v, float)).max() for v in wanted["v"]))
+        graph, out = ProximityGraph(exact / largest, np.stack(rows["edges"])), []
         for at in range(0, len(wanted), BATCH):
             own = wanted.iloc[at : at + BATCH]
             points = np.stack(own["v"]).astype(float)
-            for query, point, near in zip(own["id"], points, graph.search(points, beam)[0]):
+            for query, point, near in zip(own["id"], points, graph.search(points / largest, beam)[0]):
                 near = near[near >= 0]
                 far = np.sqrt(((exact[near] - point) ** 2).sum(axis=1))
-                best = sorted((d, i) for d, n in sorted(zip(far, near))[: k + 1] for i in ids[n] if i != query)[:k]
+                # All nodes as near as the last one needed, so that ids settle the ties.
+                some = far <= np.partition(far, k)[k] if len(far) > k else far < np.inf
+                best = sorted((d, i) for d, n in zip(far[some], near[some]) for i in ids[n] if i != query)[:k]
                 out += [(query, i, d) for d, i in best]
         return pd.DataFrame(out, columns=columns)
 

@@ -35,3 +35,15 @@ def test_few_and_no_vectors(spark):
     rows = nearest_neighbours(frame, frame.where("vec_id = 1")).collect()
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in rows) == [(1, 1, 3, 0.0), (1, 2, 2, 1.0)]
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_ties_go_to_smaller_ids_and_large_values_count(spark):
+    corners = [(i + 1, [float(i % 2 or -1) if j == i // 2 else 0.0 for j in range(15)]) for i in reversed(range(28))]
+    for size in (1.0, 1e20):
+        rows = [(i, [size * x for x in v]) for i, v in [*corners, (100, [0.0] * 14 + [1.0])]]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = nearest_neighbours(frame, frame.where("vec_id = 100")).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == list(range(1, 11))
+        assert all(abs(r.score / size - 2**0.5) < 1e-9 for r in found)
+    far = spark.createDataFrame([(i, [1e20 * i, 1.0]) for i in range(7)], "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in nearest_neighbours(far, far.where("vec_id = 0")).orderBy("rank").collect()] == [1, 2, 3, 4, 5, 6]
