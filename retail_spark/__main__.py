@@ -14,9 +14,31 @@ import argparse
 import inspect
 import sys
 
-from retail_spark.plans import listings, order_lines, shop, shop_load
+from retail_spark.plans import (
+    checked_inserts,
+    churn,
+    customer_identities,
+    customer_insight,
+    customer_overlap,
+    listings,
+    order_feed,
+    order_lines,
+    shop,
+    shop_load,
+)
 
-MODULES = (listings, order_lines, shop, shop_load)
+MODULES = (
+    checked_inserts,
+    churn,
+    customer_identities,
+    customer_insight,
+    customer_overlap,
+    listings,
+    order_feed,
+    order_lines,
+    shop,
+    shop_load,
+)
 
 
 def jobs() -> dict:

@@ -1,3 +1,2 @@
 """The jobs: each takes a Spark session and the folder holding the input
-tables and returns a DataFrame. ``listings``, ``order_lines``, ``shop`` and
-``shop_load`` group them by data set."""
+tables and returns a DataFrame. The modules group them by data set and purpose."""

@@ -6,7 +6,7 @@ from tests.conftest import data_root
 
 def test_jobs_are_discovered():
     found = jobs()
-    for name in ("listings_clean", "top_products_by_revenue", "shop_batch_load", "shop_price_tiers"):
+    for name in ("listings_clean", "top_products_by_revenue", "shop_batch_load", "shop_price_tiers", "shop_checked_inserts", "customer_rfm_scores"):
         assert name in found
 
 
