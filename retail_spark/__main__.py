@@ -20,11 +20,14 @@ from retail_spark.plans import (
     customer_identities,
     customer_insight,
     customer_overlap,
+    forecast,
     listings,
     order_feed,
     order_lines,
+    revisions,
     shop,
     shop_load,
+    stock_allocation,
 )
 
 MODULES = (
@@ -33,11 +36,14 @@ MODULES = (
     customer_identities,
     customer_insight,
     customer_overlap,
+    forecast,
     listings,
     order_feed,
     order_lines,
+    revisions,
     shop,
     shop_load,
+    stock_allocation,
 )
 
 
