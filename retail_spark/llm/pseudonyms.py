@@ -4,7 +4,8 @@ Each value found is checked as its kind demands (card and bank check digits,
 real dates, octets) and then replaced by another valid value of the same format:
 its content becomes a number, and a keyed Feistel network permutes the numbers
 of that format. Equal values get equal pseudonyms in every document, different
-ones different pseudonyms, and whoever holds the key can restore them.
+ones different pseudonyms, and whoever holds the key can restore them. Only a date
+written with single digits gets another pseudonym than its other spellings.
 """
 
 from __future__ import annotations
@@ -20,15 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+PIECE = 64  # letters and digits permuted as one number
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31,
+    "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "RS": 22, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26, "UA": 29,
+}
+"""Characters of an account number by country, to tell its last group from a word that follows."""
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 
 PATTERN = re.compile(
     r"""(?<![\w@])(?:
-      (?P<email>[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    | (?P<secret>AKIA[A-Z0-9]{16}(?!\w) | (?:password|passwd|token|secret|api_?key)\s?[=:]\s?"?[A-Za-z0-9]{8,64}(?!\w))
-    | (?P<iban>[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?!\w))
-    | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w))
-    | (?P<iso>\d{4}-\d\d-\d\d(?!\w))
+      (?<![.+-])(?P<email>[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    | (?P<secret>AKIA[A-Z0-9]{16}(?!\w) | (?:password|passwd|token|secret|api_?key)\s?[=:]\s?"?[A-Za-z0-9_-]{8,})
+    | (?P<iban>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){2,7}(?:[ ][A-Z0-9]{1,3})?)(?!\w))
+    | (?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4} | (?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w))
+    | (?P<iso>\d{4}-\d\d-\d\d(?!(?!T\d\d:)\w))
     | (?P<day>\d{1,2}(?P<mark>[/.])\d{1,2}(?P=mark)\d{4}(?!\w))
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d))
     | (?P<ssn>\d{3}-\d\d-\d{4}(?!\w))
@@ -67,6 +75,9 @@ class Pseudonyms:
 
     def characters(self, text: str, kind: str) -> str:
         """Letters and digits replaced by others of their class; the rest stays."""
+        return "".join(self._piece(text[i : i + PIECE], f"{kind} {i}" if i else kind) for i in range(0, len(text), PIECE))
+
+    def _piece(self, text: str, kind: str) -> str:
         number, size = 0, 1
         classes = [(10, "0") if c in "0123456789" else (26, "a") if "a" <= c <= "z" else (26, "A") if "A" <= c <= "Z" else None for c in text]
         for c, own in zip(text, classes):
@@ -90,10 +101,13 @@ class Pseudonyms:
             start = re.match(r"AKIA|\w+\s?[=:]\s?\"?", text)[0]
             return start + self.characters(text[len(start) :], kind)
         if kind == "iban":
-            if _iban_rest(text[4:] + text[:4]) != 1:
-                return text
+            ends = [m.end() for m in re.finditer(r"\S", text)]
+            end = ends[min(IBAN_LENGTHS.get(text[:2], len(ends)), len(ends)) - 1]
+            text, rest = text[:end], text[end:]
+            if rest[:1].strip() or _iban_rest(text[4:] + text[:4]) != 1:
+                return text + rest
             account = self.characters(text[4:], kind)
-            return f"{text[:2]}{98 - _iban_rest(account + text[:2] + '00'):02d}{account}"
+            return f"{text[:2]}{98 - _iban_rest(account + text[:2] + '00'):02d}{account}{rest}"
         if kind in ("iso", "day"):
             return self._date(kind, text)
         if kind == "ip":
@@ -107,7 +121,7 @@ class Pseudonyms:
             return _refill(text, f"{self.permute(int(digits), 10**9, kind, valid):09d}") if valid(int(digits)) else text
         if kind == "phone":
             country = re.match(r"\+\d{1,3}(?=\D)", text)
-            keep = len(country[0]) if country else 2
+            keep = len(country[0]) if country else 2 * text.startswith("+")
             own = re.sub(r"\D", "", text[keep:])
             area = 10 ** (len(own) - 1)
             return text[:keep] + _refill(text[keep:], f"{self.permute(int(own), area * 10, kind, lambda x: (x >= 2 * area) == (int(own) >= 2 * area)):0{len(own)}d}")
@@ -127,12 +141,24 @@ class Pseudonyms:
             x = (day - FIRST_DAY).days
             if not 0 <= x < DAYS:
                 return text
-            later = lambda n: not month_first or (FIRST_DAY + timedelta(n)).day > 12
-            day = FIRST_DAY + timedelta(self.permute(x, DAYS, "date", later))
+            mark = "-" if first else text[-5]
+            widths = [len(part) for part in text.split(mark)[:2]]
+
+            def fits(n: int) -> bool:
+                """Whether a day is written with the same order and number of digits."""
+                own = FIRST_DAY + timedelta(n)
+                if month_first and own.day <= 12:
+                    return False
+                fields = (own.month, own.day) if month_first else (own.day, own.month)
+                return 1 not in widths or [len(str(f)) for f in fields] == widths
+
+            if not first and not fits(x):
+                return text
+            day = FIRST_DAY + timedelta(self.permute(x, DAYS, "date", (lambda n: True) if first else fits))
             if first:
                 return day.isoformat()
-            mark = text[-5]
-            return mark.join([f"{x:02d}" for x in ((day.month, day.day) if month_first else (day.day, day.month))] + [str(day.year)])
+            fields = (day.month, day.day) if month_first else (day.day, day.month)
+            return mark.join([*(f"{f:0{w}d}" for f, w in zip(fields, widths)), str(day.year)])
         return text
 
     def text(self, text: str | None) -> tuple[str | None, int]:
@@ -157,7 +183,7 @@ def _luhn(digits: str) -> int:
 
 
 def _iban_rest(text: str) -> int:
-    return int("".join(str(int(c, 36)) for c in text)) % 97
+    return int("".join(str(int(c, 36)) for c in text if c != " ")) % 97
 
 
 def _refill(text: str, digits: str) -> str:
