@@ -81,7 +81,8 @@ def _levels(depths: range, keys: np.ndarray, zero: np.ndarray, one: np.ndarray,
             split = np.full(len(keys), -np.inf)
         stop = 1 / (1 + np.exp(np.clip(split - own, -50, 50)))
         levels.append((np.append(keys, ~np.uint64(0)), *(np.append(x, 0.0) for x in (zero, one, stop))))
-        split = np.logaddexp(own, split) - np.log(2)
+        # The longest contexts have no longer ones to share their weight with.
+        split = own if depth == DEPTH else np.logaddexp(own, split) - np.log(2)
     return levels[::-1], (keys, zero, one, split)
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from math import isclose, log10
+from math import exp, isclose, lgamma, log, log1p, log10, pi
 
 from pyspark.sql import functions as F
 
@@ -49,6 +49,32 @@ def test_probabilities_of_all_next_bytes_sum_to_one(spark):
         assert isclose(sum(10 ** found[x] for x in own), 1, rel_tol=1e-9)
 
 
+def weighted(strings, depth=0):
+    """Log probability of counted bits under plain context-tree weighting; contexts are given nearest byte first."""
+    zero, one = (sum(n for _, bit, n in strings if bit == b) for b in (0, 1))
+    own = lgamma(zero + 0.5) + lgamma(one + 0.5) - lgamma(zero + one + 1) - log(pi)
+    if depth == 5:
+        return own
+    longer = {}
+    for x in strings:
+        longer.setdefault(x[0][depth], []).append(x)
+    split = sum(weighted(x, depth + 1) for x in longer.values())
+    return max(own, split) + log1p(exp(-abs(own - split))) - log(2)
+
+
+def test_prices_equal_plain_context_tree_weighting(spark):
+    frame = spark.createDataFrame([("abracadabra, a bare bar; " * 3 + "abba", True), ("a cab", True)], "text string, learn boolean")
+    counts = {r.string: r.n for r in count_strings(frame).collect()}
+    found = prices(spark, [r.text for r in frame.collect()])
+    for string in list(counts)[::7]:
+        total = 0.0
+        for k in range(8):
+            bits = lambda x: (tuple(x >> 8 * i & 255 for i in range(1, 6)), x >> 7 - k & 1)
+            same = [(*bits(x), n) for x, n in counts.items() if (x & 255) >> 8 - k == (string & 255) >> 8 - k]
+            total += weighted([*same, (*bits(string), 1)]) - weighted(same)
+        assert isclose(found[string], total / log(10), rel_tol=1e-4)
+
+
 def test_strings_count_however_rare_they_are(spark):
     common, rare = "abcdefgh" * 600_000, "qzxwvk"
     code = int.from_bytes(rare.encode(), "big")
