@@ -41,6 +41,17 @@ def alias_key(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(site, page))
 
 
+def resolved_path(link: Column, url: Column) -> Column:
+    """The path that a link without a host leads to from a page, ``.`` and ``..`` followed."""
+    link = F.regexp_replace(link, r"(?s)[?#].*", "")
+    folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+    path = F.when(link.startswith("/"), link).when(link == "", path_of(url)).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), link))
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
 def declared_target(html: Column, url: Column) -> Column:
     """Addresses that a page names as its canonical form or redirects to."""
     html = F.coalesce(html, F.lit(""))
@@ -51,7 +62,7 @@ def declared_target(html: Column, url: Column) -> Column:
         F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?\s*([^"'\s>]+)""", 1),
     )
     absolute = lambda x: (
-        F.when(x.contains("://"), x).when(x.startswith("//"), F.concat(F.lit("http:"), x)).when(x.startswith("/"), F.concat(F.lit("http://"), host_of(url), x))
+        F.when(x.contains("://"), x).when(x.startswith("//"), F.concat(F.lit("http:"), x)).when(x != "", F.concat(F.lit("http://"), host_of(url), resolved_path(x, url)))
     )
     return F.filter(F.transform(targets, absolute), lambda x: x.isNotNull())
 

@@ -1,9 +1,12 @@
 """Address rules, aliases and components on a small made-up web."""
 
 import random
+from urllib.parse import urljoin, urlsplit
+
+from pyspark.sql import functions as F
 
 from retail_spark.llm.components import connected_components
-from retail_spark.llm.url_filter import judge_pages
+from retail_spark.llm.url_filter import judge_pages, resolved_path
 
 RULES = [("allow", "org", "/"), ("block", "bad.org", "/x/"), ("block", "spam.net", "/"), ("allow", "good.net", "/keep")]
 
@@ -26,6 +29,7 @@ def test_verdicts(spark):
         (10, "http://spam.net", "", "allow", None),
         (11, "http://shop.com/moved", "", "block", None),
         (11, "http://shop.com/moved", "", "block", None),
+        (12, "http://shop.com/a/copy", link("../q?from=copy"), "block", None),
     ]
     redirects = spark.createDataFrame([("http://shop.com/moved", "http://www.shop.com/p/")], "source string, target string")
     frame = spark.createDataFrame([(a, b, c, "extra") for a, b, c, *_ in pages], "page_id long, url string, html string, host string")
@@ -36,6 +40,13 @@ def test_verdicts(spark):
     assert judge_pages(frame.limit(0), RULES).count() == 0
 
 
+def test_relative_links(spark):
+    links = ["q", "./q", "../q", "../../../q", "/x/../q", "a/b/", "a/..", "?n=1", "#top", "q?next=/z/../y"]
+    pairs = [(page, x) for page in ("http://a.com/b/c/d?e=/f", "http://a.com/b/", "http://a.com/p") for x in links]
+    found = spark.createDataFrame(pairs, "page string, link string").select("page", "link", resolved_path(F.col("link"), F.col("page")).alias("path"))
+    assert {(r.page, r.link): r.path for r in found.collect()} == {(p, x): urlsplit(urljoin(p, x)).path for p, x in pairs}
+
+
 def test_components_equal_a_search(spark):
     rng = random.Random(2)
     edges = [(rng.randint(0, 150), rng.randint(0, 150)) for _ in range(90)] + [(i, i + 1) for i in range(200, 260)] + [(300, i) for i in range(301, 340)] + [(7, None)]
