@@ -30,3 +30,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert kept["benchmark decontamination"] == kept["personal data"] == kept["packing"] == clean - {101, 102, 103}
     changed = spark.read.parquet(f"{tmp_path}/personal data").where("doc_id = 104").first().text
     assert "4111 1111 1111 1111" not in changed and len(changed) == len(texts[104])
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    leaked = sentence(500, 20)
+    rows = [(1, sentence(1)), (1, sentence(1)), (2, sentence(1)), (None, sentence(1)), (None, sentence(2)), (None, sentence(2)), (3, sentence(3)), (3, sentence(4)), (None, sentence(5) + leaked), (None, None), (None, None)]
+    spark.createDataFrame([(*x, "own") for x in rows], "doc_id long, text string, row string").write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    want = [(1, sentence(1)), (None, sentence(2)), (3, sentence(3)), (3, sentence(4)), rows[8], (None, None), (None, None)]
+    order = lambda found: sorted(((x[0], x[1]) for x in found), key=str)
+    assert order(kept.collect()) == order(want) and kept.columns == docs.columns
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert order(clean.collect()) == order(x for x in rows if x != rows[8])
