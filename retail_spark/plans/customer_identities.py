@@ -59,6 +59,19 @@ def _meeting_keys() -> Column:
     return F.explode(F.flatten(F.array_compact(F.array(*keys, names))))
 
 
+def _meetings(people: DataFrame) -> DataFrame:
+    """Records ``x`` and ``y`` that have a key in common, each pair once.
+
+    Each record has dozens of keys, many times the size of the table from which Spark would judge whether
+    one side of a join fits into memory. Therefore sides are merged, and only numbers are dealt out by key.
+    """
+    keyed = people.select("n", _meeting_keys().alias("key"))
+    pairs = keyed.join(keyed.withColumnRenamed("n", "m").hint("merge"), "key").where("n < m").select("n", "m").distinct()
+    for number, name in (("n", "x"), ("m", "y")):
+        pairs = pairs.join(people.select(F.col("n").alias(number), F.struct("id", *VALUES).alias(name)).hint("merge"), number)
+    return pairs.select("x", "y")
+
+
 def _weights(pattern: tuple[int, ...], chances: list[list[float]]) -> float:
     """How likely a pattern is if values agree independently."""
     state, city = VALUES.index("state"), VALUES.index("city")
@@ -96,8 +109,8 @@ def _least_reachable(links: DataFrame) -> DataFrame:
     label = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
     while True:
         label = checkpointed(label)
-        near = both.join(label.select(F.col("a").alias("b"), F.col("least").alias("other")), "b").groupBy("a").agg(F.min("other").alias("other"))
-        moved = label.join(near, "a").select("a", F.least("least", "other").alias("least"), (F.col("other") < F.col("least")).alias("moved"))
+        near = both.join(label.select(F.col("a").alias("b"), F.col("least").alias("other")).hint("merge"), "b").groupBy("a").agg(F.min("other").alias("other"))
+        moved = label.join(near.hint("merge"), "a").select("a", F.least("least", "other").alias("least"), (F.col("other") < F.col("least")).alias("moved"))
         moved = checkpointed(moved)
         if moved.where("moved").isEmpty():
             return label
@@ -124,9 +137,7 @@ def customer_identities(customers: DataFrame, certainty: float = CERTAINTY) -> D
     random = people.select(F.struct(*VALUES).alias("x"), following.alias("y")).where("y is not null")
     strangers = {tuple(r.p): r.n for r in random.groupBy(_levels("x", "y").alias("p")).agg(F.count("*").alias("n")).collect()}
 
-    keyed = people.select(F.struct("n", "id", *VALUES).alias("r"), _meeting_keys().alias("key"))
-    met = keyed.select(F.col("r").alias("x"), "key").join(keyed.select(F.col("r").alias("y"), "key"), "key").where("x.n < y.n")
-    met = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), "x.n", F.col("y.n").alias("m"), _levels("x", "y").alias("p")).distinct()
+    met = _meetings(people).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), _levels("x", "y").alias("p"))
     met = checkpointed(met)
     counts = {tuple(r.p): r.c for r in met.groupBy("p").agg(F.count("*").alias("c")).collect()}
     size = people.count()
@@ -138,7 +149,7 @@ def customer_identities(customers: DataFrame, certainty: float = CERTAINTY) -> D
 
     equal = groups.where(enough).select(F.explode("ids").alias("a"), F.col("id").alias("b"))
     person = _least_reachable(links.union(equal).where("a != b"))
-    found = records.select("customer_id").distinct().join(person, F.col("customer_id") == F.col("a"), "left")
+    found = records.select("customer_id").distinct().join(person.hint("merge"), F.col("customer_id") == F.col("a"), "left")
     return found.select("customer_id", F.coalesce("least", "customer_id").alias("person_id"))
 
 

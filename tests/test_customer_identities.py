@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from retail_spark.plans.customer_identities import EQUAL, VALUES, customer_identities, linkage_quality, match_probabilities
+from retail_spark.plans.customer_identities import EQUAL, VALUES, _meetings, customer_identities, linkage_quality, match_probabilities
 from retail_spark.sources.tables import read_table
 
 SCHEMA = "customer_id long, first_name string, last_name string, email string, city string, state string, join_date date"
@@ -50,3 +50,11 @@ def test_rarer_agreement_is_stronger_evidence():
     strangers = {(1,) * len(VALUES): 900, (1, 1, 1, EQUAL, EQUAL, 1): 100}
     found = match_probabilities({one: 50, other: 40}, strangers, 1e5)
     assert found[one] > 0.99 > 0.5 > found[other]
+
+
+def test_records_meet_without_sending_all_keys_to_every_task(spark):
+    values = ["ann", "lee", "ann@mail.test", "york", "north", dt.date(2023, 1, 1)]
+    people = spark.createDataFrame([(1, 1, *values), (2, 2, *values[:-1], None), (3, 3, "bo", *values[1:3], "x", "y", None)], "n long, id long, " + SCHEMA.split(", ", 1)[1])
+    met = _meetings(people)
+    assert [(r.x.id, r.y.id) for r in met.collect()] == [(1, 2)]
+    assert "Broadcast" not in met._jdf.queryExecution().toString()
