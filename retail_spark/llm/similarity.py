@@ -2,7 +2,10 @@
 
 Documents with equal shingle sets are joined first, by a digest, and go on as one.
 The others are dealt into groups of likely neighbours: a set is cut into bands by
-token hash, and documents with an equal band sketch meet in a group. Each group
+token hash, and documents with an equal band sketch meet in a group. Groups that
+share documents go on as one, so that each text is read once. In a large corpus
+such chains can join most documents, though few are alike; then the bands
+themselves stay the groups, and no document meets more of them than it has bands. Each group
 is searched with signature trees. A node holds the OR of its documents' token
 bitmaps and the range of their sizes, which bound how many shingles any two
 documents below two nodes can share. Both trees are descended together, and a
@@ -35,6 +38,8 @@ BITMAP_WORDS = 64
 LEAF_DOCUMENTS = 32
 COLUMNS = 1 << 15
 BLOCK_SHINGLES = 1_000_000
+TINY = 8
+"""Sets up to this size can lack a common band, and also meet by their members."""
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -78,6 +83,9 @@ def band_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         sketch = tb.gram_hashes(np.ascontiguousarray(least).reshape(-1), BAND_PARTS)[::BAND_PARTS]
         sketch = tb.mix(sketch + np.arange(bands, dtype=np.uint64) * np.uint64(1000) + np.uint64(k))
         keys.append(sketch[(least != ~np.uint64(0)).any(axis=1)])
+    if n <= TINY + 1:  # sets that differ in one member are equal without it
+        members = tb.mix(spread)
+        keys.append(tb.mix(members.sum() - np.append(members, np.uint64(0))))
     return np.concatenate(keys)
 
 
@@ -161,6 +169,23 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def _neighbour_groups(met: DataFrame, near: DataFrame) -> DataFrame:
+    """Which groups each document is compared in: ``id``, its size ``n`` and ``group``.
+
+    ``met`` has the bands (``key``) that documents share, ``near`` the ``component`` of bands and documents
+    linked through each other. A component is one group, unless its blocks outnumber the bands of its documents.
+    """
+    shared = met.groupBy("id", "n").agg(F.count("*").alias("bands")).join(near, "id")
+    content = shared.groupBy("component").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("bands")).alias("by_band"))
+    chained = content.where(F.col("by_band") < F.col("all") * (1 + F.floor(F.col("all") / BLOCK_SHINGLES))).select("component")
+    whole = shared.join(chained, "component", "left_anti").select("id", "n", F.xxhash64("component").alias("group"))
+    apart = met.join(shared.join(chained, "component", "left_semi").select("id"), "id", "left_semi")
+    # Of bands with the same documents, one is enough.
+    members = apart.groupBy("key").agg(F.min("hub").alias("hub"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    bands = members.groupBy("hub", "size", "members").agg(F.min("key").alias("key"))
+    return whole.union(apart.join(bands.select("key"), "key").select("id", "n", F.col("key").alias("group")))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, document_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of documents that links lead to from each document.
 
@@ -188,16 +213,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     same = single.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     keyed = described.select("id", "n", "d1", "d2", "keys").join(same.select(F.col("first").alias("id"), "n", "d1", "d2"), ["id", "n", "d1", "d2"]).select("id", "n", F.explode("keys").alias("key"))
     groups = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1").select("key", "hub")
-    near = connected_components(keyed.join(groups, "key").select("id", "hub").distinct(), "id", "hub")
+    met = checkpointed(keyed.join(groups, "key").select("id", "n", "key", "hub"))
+    near = connected_components(met.select("id", "hub").distinct(), "id", "hub").withColumnRenamed("node", "id")
 
     # Groups of any size are cut into blocks of bounded content; each two blocks of a group meet once.
-    sizes = near.join(same.select(F.col("first").alias("node"), "n"), "node")
-    filled = F.sum("n").over(Window.partitionBy("component").orderBy("n", "node").rowsBetween(Window.unboundedPreceding, 0))
-    placed = checkpointed(sizes.withColumn("block", F.floor(filled / BLOCK_SHINGLES)))
-    last = placed.groupBy("component").agg(F.max("block").alias("last"))
+    filled = F.sum("n").over(Window.partitionBy("group").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, 0))
+    placed = checkpointed(_neighbour_groups(met, near).withColumn("block", F.floor(filled / BLOCK_SHINGLES)))
+    last = placed.groupBy("group").agg(F.max("block").alias("last"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))).alias("other")
-    meetings = placed.join(last, "component").select(F.col("node").alias("id"), "component", "block", other)
-    meetings = meetings.select("id", F.struct("component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("meeting"))
+    meetings = placed.join(last, "group").select("id", "group", "block", other)
+    meetings = meetings.select("id", F.struct("group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("meeting"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from retail_spark.llm import similarity
 from retail_spark.llm.similarity import linked_sets, near_duplicates
 
 
@@ -77,3 +78,24 @@ def test_signature_trees_lose_no_link_near_the_limit():
                     expected = [a if r == b else r for r in expected]
         assert len(set(expected)) > 1
         assert linked_sets(sets, percent).tolist() == expected
+
+
+def test_long_chains_are_compared_band_by_band(spark, monkeypatch):
+    # Each document shares a band with the next one only, so all are linked through each other.
+    met = spark.createDataFrame([(i, 10, key, key) for key in range(1000) for i in (key, key + 1)], "id long, n long, key long, hub long")
+    near = spark.createDataFrame([(i, 0) for i in range(1001)], "id long, component long")
+    assert similarity._neighbour_groups(met, near).select("group").distinct().count() == 1
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 100)
+    groups = similarity._neighbour_groups(met, near).groupBy("group").count()
+    assert [r["count"] for r in groups.collect()] == [2] * 1000
+
+
+@pytest.mark.parametrize("size", [3, 40])
+def test_classes_do_not_depend_on_the_size_of_blocks(spark, monkeypatch, size):
+    rng = random.Random(size)
+    texts = [[f"w{rng.randrange(12)}" for _ in range(rng.randint(size, 2 * size))] for _ in range(20)]
+    texts += [[*text[:at], *text[at + 1 :]] for text in texts for at in (0, len(text) - 1)]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    expected = all_pairs({i: shingles(" ".join(text), 2) for i, text in enumerate(texts)}, 80)
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 10 * size)
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame, 2, 80).collect()} == expected
