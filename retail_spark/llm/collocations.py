@@ -9,9 +9,9 @@ Nothing but these longest runs is counted from the text.
 Where a phrase always goes on to the same word, or always follows the same one,
 the graph has an unbranched path; it is contracted to its longest phrase.
 
-Passes before that count words, pairs and triples of words in hashed slots. A slot
+Passes before that count phrases of every length in hashed slots, shorter ones first. A slot
 whose total stays below ``min_count`` holds no frequent phrase, so runs end
-there and rare ones are never shuffled. Slots only ever overestimate, so
+there and rare ones are never written out. Slots only ever overestimate, so
 no frequent phrase is lost; their number is fixed, and a corpus that fills them
 all costs more shuffling, not other results.
 """
@@ -182,7 +182,7 @@ def collocations(documents: DataFrame, max_words: int = 5, min_count: int = 100,
                 at = at[found[at + i]]
         return tb.gram_hashes(hashes, n)[at]
 
-    for _ in range(min(3, max_words)):
+    for _ in range(max_words):
         filters.append(spark.sparkContext.broadcast(_frequent(texts, grams, min_count)))
     runs = checkpointed(_longest_runs(texts, filters, max_words))
 

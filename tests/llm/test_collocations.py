@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from retail_spark.llm import collocations as module
 from retail_spark.llm.collocations import collocations
 
 
@@ -53,3 +54,13 @@ def test_equals_counts_of_all_phrases(spark, max_words, min_count):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_rare_phrases_of_frequent_parts_are_not_written_out(spark, monkeypatch):
+    """All triples of four words are frequent here, all longer phrases rare."""
+    found = []
+    monkeypatch.setattr(module, "checkpointed", lambda frame: found.append(frame) or frame)
+    rng = random.Random(3)
+    text = " ".join(rng.choice("abcd") for _ in range(4000))
+    collocations(spark.createDataFrame([("en", text)], "lang string, text string"), min_count=40)
+    assert max(len(r.phrase.split()) for r in found[0].collect()) == 3
