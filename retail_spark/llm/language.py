@@ -48,24 +48,59 @@ def gram_presence(block: tb.Block) -> np.ndarray:
 class KernelRidge:
     """One-versus-rest ridge regression on similarities to landmark texts."""
 
-    def __init__(self, texts: list[str], labels: list[str], landmarks: int, ridge: float):
-        self.labels = sorted(set(labels))
-        rows = pa.array(texts, pa.string())
-        presence = np.concatenate([gram_presence(b) for b in tb.blocks(rows)])
-        step = max(1, len(texts) // landmarks)
-        self.landmarks = presence[np.argsort(labels, kind="stable")[::step]].T.copy()
+    def __init__(self, texts: list[str], weights: dict[str, float]):
+        """``weights``: what a document of each language counts."""
+        self.labels, self.row_weights = sorted(weights), np.array([weights[x] for x in sorted(weights)])
+        self.landmarks = np.concatenate([gram_presence(b) for b in tb.blocks(pa.array(texts, pa.string()))]).T.copy()
         values, vectors = np.linalg.eigh(self.landmarks.T.astype(float) @ self.landmarks)
         keep = values > 1e-6 * values[-1]
-        whiten = vectors[:, keep] / np.sqrt(values[keep])
-        features = np.hstack([presence @ self.landmarks @ whiten, np.ones((len(texts), 1))])
-        target = np.where(np.array(labels)[:, None] == np.array(self.labels), 1.0, -1.0)
-        solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ target)
-        self.weights, self.bias = (whiten @ solved[:-1]).astype(np.float32), solved[-1]
+        self.whiten = vectors[:, keep] / np.sqrt(values[keep])
+
+    def products(self, block: tb.Block, labels: list[str]) -> np.ndarray:
+        """The features' products with each other and with the targets, summed over labelled texts."""
+        features = np.hstack([gram_presence(block) @ self.landmarks @ self.whiten, np.ones((len(block), 1))])
+        code = np.searchsorted(self.labels, labels)
+        target = np.where(code[:, None] == np.arange(len(self.labels)), 1.0, -1.0)
+        return (features * self.row_weights[code, None]).T @ np.hstack([features, target])
+
+    def solve(self, products: np.ndarray, ridge: float) -> None:
+        """Set the weights from the products of all texts."""
+        size = len(products)
+        solved = np.linalg.solve(products[:, :size] + ridge * np.eye(size), products[:, size:])
+        self.weights, self.bias = (self.whiten @ solved[:-1]).astype(np.float32), solved[-1]
 
     def scores(self, block: tb.Block) -> np.ndarray:
         return gram_presence(block) @ self.landmarks @ self.weights + self.bias
 
 
+def fit_languages(texts: DataFrame, rows_per_language: int, landmarks: int, ridge: float) -> KernelRidge | None:
+    """Learn from all rows of ``id``, ``label`` and lower-cased ``text``; only the landmarks are a sample."""
+    texts = texts.where("id is not null and label is not null and text is not null")
+    counts = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    if not counts:
+        return None
+    drawn = labelled_sample(texts.select("id", "text"), texts.select("id", "label"), rows_per_language)
+    drawn = drawn.toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
+    drawn = drawn["text"].to_pylist()[:: max(1, len(drawn) // landmarks)]
+    model = KernelRidge(drawn, {x: min(1.0, rows_per_language / n) for x, n in counts.items()})
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+    shape = model.whiten.shape[1] + 1, model.whiten.shape[1] + 1 + len(counts)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            labels = batch["label"].to_pylist()
+            for block in tb.blocks(batch["text"]):
+                total += sent.value.products(block, labels[block.first : block.first + len(block)])
+        yield pa.record_batch([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.reshape(-1))], ["place", "value"])
+
+    found = texts.select("text", "label").mapInArrow(multiply, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    products = np.zeros(shape)
+    products.reshape(-1)[found["place"].to_numpy()] = found["value"].to_numpy()
+    model.solve(products, ridge)
+    return model
+
+
 def predict_language(
     documents: DataFrame,
     learn_from: Column,
@@ -78,17 +113,16 @@ def predict_language(
 ) -> DataFrame:
     """The language of each document's whole text.
 
-    Learns from at most ``rows_per_language`` documents of each language among
-    those where ``learn_from`` holds. Returns the id, ``lang_pred`` and
+    Learns from all documents where ``learn_from`` holds; a language weighs as much
+    as ``rows_per_language`` of its documents, if it has more. Returns the id, ``lang_pred`` and
     ``score`` (0 to 1, how clearly), one row per input row. A text that is null
     or has no letter is ``und`` with score 0, and so is every text if there is
     nothing to learn from. Other columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(document_id).alias("id"), F.lower(text).alias("text"))
-    known = documents.where(learn_from).select(F.col(document_id).alias("id"), F.col(language).alias("label"))
-    sample = labelled_sample(texts.where("text is not null"), known, rows_per_language).toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
-    model = KernelRidge(sample["text"].to_pylist(), sample["label"].to_pylist(), landmarks, ridge) if len(sample) else None
+    known = documents.where(learn_from).select(F.col(document_id).alias("id"), F.col(language).cast("string").alias("label"), F.lower(text).alias("text"))
+    model = fit_languages(known, rows_per_language, landmarks, ridge)
     model = spark.sparkContext.broadcast(model)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled documents for fitting classifiers."""
+"""Bounded, repeatable samples of labelled documents, such as landmarks to compare others with."""
 
 from __future__ import annotations
 

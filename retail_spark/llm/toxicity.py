@@ -18,11 +18,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_spark.llm import textblocks as tb
-from retail_spark.llm.sampling import labelled_sample
+from retail_spark.session import checkpointed
 
 #: Letters that a sign may stand for.
 STANDS_FOR = {
@@ -30,6 +32,9 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 SLOTS = 1 << 18
+VOCABULARY_PARTS = 1 << 20
+"""The decoder knows words that make up at least this part of all, so at most as many."""
+ID_BITS = 1 << 26
 PREFIX_BYTES = (4, 5, 6)
 LETTERS = tb.LETTER_OR_DIGIT.copy()
 LETTERS[48:58] = 0
@@ -148,12 +153,12 @@ class Decoder:
         return _DISGUISED.sub(lambda m: self.word(m[0]), text)
 
 
-def plain_words(texts: list[str]) -> dict[str, int]:
-    """How often each word of letters a-z occurs undisguised, if more than once."""
+def plain_words(texts: list[str]) -> Counter[str]:
+    """How often each word of letters a-z occurs undisguised."""
     counts = Counter()
     for text in texts:
         counts.update(_WORD.findall(_DISGUISED.sub(" ", text)))
-    return {word: n for word, n in counts.items() if n > 1}
+    return counts
 
 
 def letter_trigrams(texts: list[str]) -> np.ndarray:
@@ -183,6 +188,16 @@ def word_slots(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         yield block.first, np.concatenate(owners), np.concatenate(slots), len(block)
 
 
+def telling_slots(seen: np.ndarray, totals: np.ndarray, columns: int) -> np.ndarray:
+    """The slots whose share of documents differs most between the labels.
+
+    ``seen[label, slot]`` counts the documents with a slot, ``totals`` all documents of a label.
+    """
+    share = (seen + 0.5) / (totals[:, None] + 1)
+    spread = np.sqrt((share * (1 - share) / (totals[:, None] + 1)).sum(axis=0))
+    return np.argsort(-np.abs(share[1] - share[0]) / spread, kind="stable")[:columns]
+
+
 @dataclass
 class ToxicityModel:
     decoder: Decoder
@@ -193,8 +208,8 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray, columns: int = 512) -> ToxicityModel:
-        """Learn from lower-cased texts and their labels, 0 or 1."""
-        decoder = Decoder(letter_trigrams(texts), plain_words(texts))
+        """Learn from a few lower-cased texts in memory and their labels, 0 or 1; ``fit_toxicity`` learns from tables."""
+        decoder = Decoder(letter_trigrams(texts), {word: n for word, n in plain_words(texts).items() if n > 1})
         texts = [decoder.text(x) for x in texts]
         present = []
         seen = np.zeros((2, SLOTS))
@@ -204,9 +219,7 @@ class ToxicityModel:
             for label in (0, 1):
                 seen[label] += np.bincount(pairs[labels[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
         totals = np.bincount(labels, minlength=2)
-        share = (seen + 0.5) / (totals[:, None] + 1)
-        spread = np.sqrt((share * (1 - share) / (totals[:, None] + 1)).sum(axis=0))
-        chosen = np.argsort(-np.abs(share[1] - share[0]) / spread, kind="stable")[:columns]
+        chosen = telling_slots(seen, totals, columns)
         column = np.full(SLOTS, -1, np.int16)
         column[chosen] = np.arange(columns)
         model = cls(decoder, column, np.zeros(columns), 0.0)
@@ -234,16 +247,90 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_label: int = 2000) -> ToxicityModel | None:
-    """Learn from at most ``rows_per_label`` labelled documents of each label.
+def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``id`` and ``text`` with their ``label``.
 
-    None if there are no such documents of both labels.
+    Hashes of the labelled ids, ID_BITS bits for any number of them, first rule out
+    most other rows, so that the join moves few texts that have no label.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    words = known.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(ID_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            yield batch.filter(pa.array((sent.value[slots >> 3] >> (slots & 7)) & 1 == 1)).select(["id", "text"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.withColumn("slot", slot).mapInArrow(likely, f"id {kind}, text string").join(known, "id")
+
+
+def _fit_decoder(texts: DataFrame) -> Decoder:
+    """A decoder that knows the letters and words of all ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["text"].to_pylist()
+            words, letters = plain_words(found), letter_trigrams(found).reshape(-1)
+            used = np.flatnonzero(letters)
+            yield pa.record_batch([pa.array([*words], pa.string()), pa.nulls(len(words), pa.int32()), pa.array([*words.values()], pa.int64())], names)
+            yield pa.record_batch([pa.nulls(len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(letters[used].astype(np.int64))], names)
+
+    names = ["word", "letters", "n"]
+    counts = texts.select("text").mapInArrow(count, "word string, letters int, n long").groupBy("word", "letters").agg(F.sum("n").alias("n"))
+    counts = checkpointed(counts)
+    total = counts.where("word is not null").agg(F.sum("n")).first()[0] or 0
+    words = counts.where((F.col("n") > 1) & (F.col("n") * VOCABULARY_PARTS >= total)).where("word is not null").toArrow()
+    letters, trigrams = counts.where("letters is not null").toArrow(), np.zeros(27**3)
+    trigrams[letters["letters"].to_numpy()] = letters["n"].to_numpy()
+    return Decoder(trigrams.reshape(27, 27, 27), dict(zip(words["word"].to_pylist(), words["n"].to_pylist())))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id", text: str = "text", label: str = "toxic", columns: int = 512) -> ToxicityModel | None:
+    """Learn from the whole texts of all documents that are labelled 0 or 1.
+
+    Both labels weigh the same, however many documents have them. None if there
+    are no documents of one label.
     """
-    texts = documents.select(F.col(document_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
     known = labels.select(F.col(document_id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    sample = labelled_sample(texts, known, rows_per_label).toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    found = sample["label"].to_numpy().astype(np.int64)
-    return ToxicityModel.fit(sample["text"].to_pylist(), found) if len(set(found.tolist())) == 2 else None
+    known = known.withColumn("id", F.col("id").cast(documents.schema[document_id].dataType))
+    texts = documents.select(F.col(document_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
+    texts = _labelled(texts, known)
+    decoder = _fit_decoder(texts)
+    sent = documents.sparkSession.sparkContext.broadcast(decoder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, owners, slots, size in word_slots([sent.value.text(x) for x in batch["text"].to_pylist()]):
+                pairs = np.unique(owners * SLOTS + slots)
+                bounds = np.searchsorted(pairs, np.arange(size + 1) * SLOTS).astype(np.int32)
+                found = pa.ListArray.from_arrays(pa.array(bounds), pa.array((pairs % SLOTS).astype(np.int32)))
+                yield pa.record_batch([batch["label"][first : first + size], found], ["label", "slots"])
+
+    present = checkpointed(texts.select("text", "label").mapInArrow(read, "label int, slots array<int>"))
+    totals = np.zeros(2)
+    for row in present.groupBy("label").count().collect():
+        totals[row["label"]] = row["count"]
+    if not totals.all():
+        return None
+    # At most SLOTS rows, whatever the size of the corpus.
+    counts = present.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).toArrow()
+    seen = np.zeros((2, SLOTS))
+    seen[1, counts["slot"].to_numpy()] = counts["toxic"].to_numpy()
+    seen[0, counts["slot"].to_numpy()] = counts["n"].to_numpy() - counts["toxic"].to_numpy()
+    chosen = telling_slots(seen, totals, columns)
+
+    weight = F.when(F.col("label") == 1, 0.5 / totals[1]).otherwise(0.5 / totals[0])
+    rows = present.select("label", F.col("slots").cast("array<string>").alias("slots"), (weight * totals.sum()).alias("weight"))
+    vectors = CountVectorizerModel.from_vocabulary([str(x) for x in chosen], "slots", "features").transform(rows)
+    fitted = LogisticRegression(maxIter=50, regParam=1e-5, standardization=False, weightCol="weight").fit(vectors.select("label", "features", "weight"))
+    column = np.full(SLOTS, -1, np.int16)
+    column[chosen] = np.arange(len(chosen))
+    return ToxicityModel(decoder, column, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str = "text", score: str = "score") -> DataFrame:

@@ -84,3 +84,21 @@ def test_toxicity_of_odd_rows(spark):
     assert fit_toxicity(frame, marks.where("toxic = 1")) is None
     assert {r.score for r in score_toxicity(frame, None).collect()} == {0.0}
     assert score_toxicity(frame.limit(0), None).count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Made-up texts: each rare word stands in two documents, and is known only if both are read."""
+    rare = ["word".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(1100)]
+    frame = spark.createDataFrame([(i, f"good {rare[i // 2]}") for i in range(2200)] + [(i, "blorgface") for i in range(2200, 2210)], "doc_id long, text string")
+    model = fit_toxicity(frame, frame.select("doc_id", (F.col("doc_id") >= 2200).cast("int").alias("toxic")))
+    assert set(model.decoder.words) == {"good", "blorgface", *rare}
+    assert model.scores(["blorgface"])[0] > 0.5 > model.scores([f"good {rare[0]}"])[0]
+
+
+def test_languages_learn_from_every_labelled_document(spark):
+    """Made-up labels: the one English document that is drawn as a landmark holds a German text."""
+    first = spark.range(40).orderBy(F.xxhash64("id")).first().id
+    rows = [(i, "wort" if i == first else "the of", "en") for i in range(40)] + [(i, "wort", "de") for i in range(40, 80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_language(frame, F.lit(True), rows_per_language=1, ridge=0.01).collect()
+    assert {(r.doc_id, r.lang_pred) for r in found} == {(i, "en" if text == "the of" else "de") for i, text, _ in rows}
