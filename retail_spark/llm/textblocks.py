@@ -99,6 +99,12 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
                 part, first, total = [], first + len(part), 0
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Split a batch into slices of ROWS_AT_ONCE rows, so that few texts at a time become Python strings."""
+    for at in range(0, len(batch), ROWS_AT_ONCE):
+        yield batch.slice(at, ROWS_AT_ONCE)
+
+
 @dataclass
 class Words:
     """The words of a block: byte spans, hashes, and each text's range of words."""

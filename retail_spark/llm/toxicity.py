@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -247,26 +247,55 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``id`` and ``text`` with their ``label``.
-
-    Hashes of the labelled ids, ID_BITS bits for any number of them, first rule out
-    most other rows, so that the join moves few texts that have no label.
-    """
-    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the slots that the rows of ``slot`` name: ID_BITS / 8 bytes for any number of rows."""
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    words = known.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = ids.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(ID_BITS // 64, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+    return bitmap.view(np.uint8)
+
+
+def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``id`` and ``text`` with each ``label`` they have in ``known``.
+
+    Two bitmaps of hashed ids, one for each label, tell the label of most texts where
+    they stand. A join of ids alone finds where the bitmaps mislead: ids without a
+    label, or with several. Only texts in such slots are moved to be joined.
+    """
+    context = texts.sparkSession.sparkContext
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("slot")
+    texts = texts.where("id is not null").select("*", slot)
+    sent = [context.broadcast(_marked(known.where(F.col("label") == x).select(slot))) for x in (0, 1)]
+
+    def guesses(slots: np.ndarray) -> list[np.ndarray]:
+        return [(x.value[slots >> 3] >> (slots & 7)) & 1 == 1 for x in sent]
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch["slot"].to_numpy()
-            yield batch.filter(pa.array((sent.value[slots >> 3] >> (slots & 7)) & 1 == 1)).select(["id", "text"])
+            clean, toxic = guesses(batch["slot"].to_numpy())
+            yield batch.filter(pa.array(clean | toxic))
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.withColumn("slot", slot).mapInArrow(likely, f"id {kind}, text string").join(known, "id")
+    once = known.groupBy("id").count().where("count = 1")
+    misled = texts.select("id", "slot").mapInArrow(likely, f"id {kind}, slot long").join(once, "id", "left_anti")
+    unsure = context.broadcast(_marked(misled.select("slot")))
+
+    def split(sure: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch["slot"].to_numpy()
+                clean, toxic = guesses(slots)
+                doubtful = (clean & toxic) | ((unsure.value[slots >> 3] >> (slots & 7)) & 1 == 1)
+                labels = pa.array(toxic.astype(np.int32))
+                found = pa.record_batch([batch["id"], batch["text"], labels], ["id", "text", "label"])
+                yield found.filter(pa.array((clean | toxic) & (doubtful != sure)))
+
+        return read
+
+    schema = f"id {kind}, text string, label int"
+    joined = checkpointed(texts.mapInArrow(split(False), schema).drop("label").join(known, "id"))
+    return texts.mapInArrow(split(True), schema).union(joined.select("id", "text", "label"))
 
 
 def _fit_decoder(texts: DataFrame) -> Decoder:
@@ -274,8 +303,11 @@ def _fit_decoder(texts: DataFrame) -> Decoder:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch["text"].to_pylist()
-            words, letters = plain_words(found), letter_trigrams(found).reshape(-1)
+            words, letters = Counter(), np.zeros(27**3)
+            for part in tb.parts(batch):
+                found = part["text"].to_pylist()
+                words.update(plain_words(found))
+                letters += letter_trigrams(found).reshape(-1)
             used = np.flatnonzero(letters)
             yield pa.record_batch([pa.array([*words], pa.string()), pa.nulls(len(words), pa.int32()), pa.array([*words.values()], pa.int64())], names)
             yield pa.record_batch([pa.nulls(len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(letters[used].astype(np.int64))], names)
@@ -304,12 +336,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, document_id: str = "do
     sent = documents.sparkSession.sparkContext.broadcast(decoder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, owners, slots, size in word_slots([sent.value.text(x) for x in batch["text"].to_pylist()]):
+        for part in (part for batch in batches for part in tb.parts(batch)):
+            for first, owners, slots, size in word_slots([sent.value.text(x) for x in part["text"].to_pylist()]):
                 pairs = np.unique(owners * SLOTS + slots)
                 bounds = np.searchsorted(pairs, np.arange(size + 1) * SLOTS).astype(np.int32)
                 found = pa.ListArray.from_arrays(pa.array(bounds), pa.array((pairs % SLOTS).astype(np.int32)))
-                yield pa.record_batch([batch["label"][first : first + size], found], ["label", "slots"])
+                yield pa.record_batch([part["label"][first : first + size], found], ["label", "slots"])
 
     present = checkpointed(texts.select("text", "label").mapInArrow(read, "label int, slots array<int>"))
     totals = np.zeros(2)
@@ -344,8 +376,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(x or "").lower() for x in batch[text].to_pylist()]
-            scores = sent.value.scores(texts) if sent.value and texts else np.zeros(len(texts))
+            scores = np.zeros(len(batch))
+            if sent.value:
+                texts = ([(x or "").lower() for x in part[text].to_pylist()] for part in tb.parts(batch))
+                scores = np.concatenate([scores[:0], *map(sent.value.scores, texts)])
             yield pa.record_batch([*batch.columns, pa.array(scores)], [*batch.schema.names, score])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from retail_spark.llm import toxicity
 from retail_spark.llm.language import predict_language
 from retail_spark.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from retail_spark.sources.tables import read_table
@@ -102,3 +104,18 @@ def test_languages_learn_from_every_labelled_document(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = predict_language(frame, F.lit(True), rows_per_language=1, ridge=0.01).collect()
     assert {(r.doc_id, r.lang_pred) for r in found} == {(i, "en" if text == "the of" else "de") for i, text, _ in rows}
+
+
+@pytest.mark.parametrize("id_bits", [64, 1 << 26])
+def test_only_texts_with_unclear_labels_are_joined(spark, monkeypatch, id_bits):
+    """Made-up labels, some repeated, contradictory or for no text; with few slots most ids share theirs."""
+    monkeypatch.setattr(toxicity, "ID_BITS", id_bits)
+    moved = []
+    monkeypatch.setattr(toxicity, "checkpointed", lambda frame: moved.append(frame) or frame)
+    texts = [(i, f"text {i}") for i in range(300)] + [(7, "again"), (None, "no id")]
+    marks = [(i, i % 2) for i in range(0, 400, 3)] + [(3, 1), (6, 0), (6, 0), (None, 1)]
+    frame, known = spark.createDataFrame(texts, "id long, text string"), spark.createDataFrame(marks, "id long, label int")
+    found = toxicity._labelled(frame, known)
+    expected = sorted((i, text, label) for i, text in texts for j, label in marks if i is not None and i == j)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert id_bits == 64 or {r.id for r in moved[0].collect()} == {3, 6}
