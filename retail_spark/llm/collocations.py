@@ -34,6 +34,7 @@ SLOTS, PART = 1 << 26, 1 << 16
 SLOTS_AT_ONCE = 1 << 22
 BLOCK_BYTES = 1 << 21
 ROWS_AT_ONCE = 1 << 16
+ROWS_HELD = 1 << 19
 _ENDS_PIECE = np.zeros(256, np.int32)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = 1
 _IN_WORD = (tb.NOT_SPACE == 1) & (_ENDS_PIECE == 0)
@@ -108,6 +109,27 @@ def _frequent(texts: DataFrame, hashes_of: Callable[..., np.ndarray], min_count:
     return bitmap.reshape(-1)
 
 
+def _merged(batches: Iterator[pa.RecordBatch], most: int = ROWS_HELD) -> Iterator[pa.RecordBatch]:
+    """Add up the counts ``n`` of equal phrases, holding about ``most`` rows at a time."""
+
+    def added() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= most:
+            held = added().to_batches(ROWS_AT_ONCE)
+            size = sum(map(len, held))
+            if size > most // 2:  # mostly different phrases
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from added().to_batches(ROWS_AT_ONCE)
+
+
 def _longest_runs(texts: DataFrame, filters: list[Broadcast], max_words: int) -> DataFrame:
     """How often each run of words is the longest that starts at a place; the empty phrase counts all words."""
 
@@ -146,7 +168,7 @@ def _longest_runs(texts: DataFrame, filters: list[Broadcast], max_words: int) ->
                     phrases = pa.array([data[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist())], pa.binary()).cast(pa.string())
                     yield pa.record_batch([batch.column(0).take(pa.array(block.first + owners[first[part]])), phrases, pa.array(n[part])], ["lang", "phrase", "n"])
 
-    return texts.mapInArrow(runs, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(lambda batches: _merged(runs(batches)), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, max_words: int = 5, min_count: int = 100, language: str = "lang", text: str = "text") -> DataFrame:

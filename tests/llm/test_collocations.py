@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from retail_spark.llm import collocations as module
@@ -64,3 +65,15 @@ def test_rare_phrases_of_frequent_parts_are_not_written_out(spark, monkeypatch):
     text = " ".join(rng.choice("abcd") for _ in range(4000))
     collocations(spark.createDataFrame([("en", text)], "lang string, text string"), min_count=40)
     assert max(len(r.phrase.split()) for r in found[0].collect()) == 3
+
+
+def test_a_task_writes_a_repeated_phrase_once():
+    def batch(phrases):
+        return pa.record_batch([pa.array(["en"] * len(phrases)), pa.array(phrases), pa.array([2] * len(phrases))], ["lang", "phrase", "n"])
+
+    merged = [row for part in module._merged(iter([batch(["a b", "c"])] * 50), most=10) for row in part.to_pylist()]
+    assert sorted((r["phrase"], r["n"]) for r in merged) == [("a b", 100), ("c", 100)]
+    different = [[f"{i} {k}" for k in range(4)] for i in range(50)]
+    parts = list(module._merged(map(batch, different), most=10))
+    assert max(map(len, parts)) <= 12  # rows leave once too many are held
+    assert sorted(r["phrase"] for x in parts for r in x.to_pylist()) == sorted(sum(different, []))
