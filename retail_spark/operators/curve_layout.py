@@ -46,6 +46,15 @@ def curve_place(df: DataFrame, cols: Sequence[str], bits: int = RANK_BITS) -> Co
     return place
 
 
+def file_ranges(table: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The rows ``n`` of each file of a written table, and the least and greatest value of each column."""
+    # Equal rows are counted first, because Spark sorts all rows that it takes the least text of.
+    values = table.groupBy(F.col("_metadata.file_path").alias("_file"), *cols).agg(F.count("*").alias("_rows"))
+    file = F.regexp_extract("_file", "[^/]+/[^/]+/[^/]+$", 0).alias("file")
+    bounds = [f(c).alias(f"{name}_{c}") for c in cols for name, f in (("least", F.min), ("greatest", F.max))]
+    return values.groupBy(file).agg(F.sum("_rows").alias("n"), *bounds)
+
+
 def write_on_curve(df: DataFrame, path: str, date_col: str, cols: Sequence[str], spread_cols: Sequence[str] = ()) -> None:
     """Write ``df`` by month of ``date_col``, each month along a curve over the text columns ``cols``.
 
@@ -60,9 +69,7 @@ def write_on_curve(df: DataFrame, path: str, date_col: str, cols: Sequence[str],
     placed.write.partitionBy(MONTH, CELL).parquet(path)
 
     table = df.sparkSession.read.schema(placed.schema).parquet(path)
-    file = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+/[^/]+$", 0).alias("file")
-    bounds = [f(c).alias(f"{name}_{c}") for c in (date_col, *cols) for name, f in (("least", F.min), ("greatest", F.max))]
-    table.groupBy(file).agg(F.count("*").alias("n"), *bounds).write.parquet(f"{path}/{RANGES}")
+    file_ranges(table, [date_col, *cols]).write.parquet(f"{path}/{RANGES}")
 
 
 def files_with(spark: SparkSession, path: str, wanted: Mapping[str, object]) -> list[str]:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retail_spark.operators.curve_layout import files_with, read_on_curve, write_on_curve
+from retail_spark.operators.curve_layout import file_ranges, files_with, read_on_curve, write_on_curve
 from retail_spark.plans import order_lines as ol
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -48,3 +48,13 @@ def test_nulls_and_single_values(spark, scratch_dir):
     assert_same_rows(read_on_curve(spark, f"{scratch_dir}/t").collect(), rows)
     assert_same_rows(read_on_curve(spark, f"{scratch_dir}/t", {"b": "x"}).collect(), rows[:3])
     write_on_curve(frame.limit(0), f"{scratch_dir}/none", "day", ["a", "b"])
+
+
+def test_file_ranges_do_not_sort_all_rows(spark, scratch_dir):
+    rows = [("x", "b", None), ("x", "a", 1), ("x", "a", 1), ("y", None, 2)]
+    spark.createDataFrame(rows, "month string, text string, n int").withColumn("cell", F.lit(0)).coalesce(1).write.partitionBy("month", "cell").parquet(f"{scratch_dir}/t")
+    found = file_ranges(spark.read.parquet(f"{scratch_dir}/t"), ["text", "n"])
+    ranges = {r.file.split("/")[0]: (r.n, r.least_text, r.greatest_text, r.least_n, r.greatest_n) for r in found.collect()}
+    assert ranges == {"month=x": (3, "a", "b", 1, 1), "month=y": (1, None, None, 2, 2)}
+    steps = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1]  # the step nearest to the table
