@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_spark.llm import textblocks as tb
+from retail_spark.llm.bitmaps import is_marked, marked
 from retail_spark.session import checkpointed
 
 #: Letters that a sign may stand for.
@@ -247,18 +248,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bitmap of the slots that the rows of ``slot`` name: ID_BITS / 8 bytes for any number of rows."""
-    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    words = ids.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(ID_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint8)
+Batches = Iterator[pa.RecordBatch]
 
 
 def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``id`` and ``text`` with each ``label`` they have in ``known``.
+    """The rows of ``id`` and ``text`` with each ``label`` they have in ``known``."""
+    kind = texts.schema["id"].dataType.simpleString()
+    return _label_reader(texts, known)(lambda batches: batches, f"id {kind}, text string, label int")
+
+
+def _label_reader(texts: DataFrame, known: DataFrame) -> Callable[[Callable[[Batches], Batches], str], DataFrame]:
+    """Applies functions to the rows of ``id`` and ``text`` with each ``label`` they have in ``known``.
 
+    Labels are attached in the same step that a function runs in, so a task needs one Python process, not two.
     Two bitmaps of hashed ids, one for each label, tell the label of most texts where
     they stand. A join of ids alone finds where the bitmaps mislead: ids without a
     label, or with several. Only texts in such slots are moved to be joined.
@@ -266,10 +268,10 @@ def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
     context = texts.sparkSession.sparkContext
     slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("slot")
     texts = texts.where("id is not null").select("*", slot)
-    sent = [context.broadcast(_marked(known.where(F.col("label") == x).select(slot))) for x in (0, 1)]
+    sent = [context.broadcast(marked(known.where(F.col("label") == x).select(slot), ID_BITS)) for x in (0, 1)]
 
     def guesses(slots: np.ndarray) -> list[np.ndarray]:
-        return [(x.value[slots >> 3] >> (slots & 7)) & 1 == 1 for x in sent]
+        return [is_marked(x.value, slots) for x in sent]
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,14 +281,14 @@ def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     once = known.groupBy("id").count().where("count = 1")
     misled = texts.select("id", "slot").mapInArrow(likely, f"id {kind}, slot long").join(once, "id", "left_anti")
-    unsure = context.broadcast(_marked(misled.select("slot")))
+    unsure = context.broadcast(marked(misled.select("slot"), ID_BITS))
 
-    def split(sure: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(sure: bool) -> Callable[[Batches], Batches]:
+        def read(batches: Batches) -> Batches:
             for batch in batches:
                 slots = batch["slot"].to_numpy()
                 clean, toxic = guesses(slots)
-                doubtful = (clean & toxic) | ((unsure.value[slots >> 3] >> (slots & 7)) & 1 == 1)
+                doubtful = (clean & toxic) | is_marked(unsure.value, slots)
                 labels = pa.array(toxic.astype(np.int32))
                 found = pa.record_batch([batch["id"], batch["text"], labels], ["id", "text", "label"])
                 yield found.filter(pa.array((clean | toxic) & (doubtful != sure)))
@@ -295,11 +297,17 @@ def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
 
     schema = f"id {kind}, text string, label int"
     joined = checkpointed(texts.mapInArrow(split(False), schema).drop("label").join(known, "id"))
-    return texts.mapInArrow(split(True), schema).union(joined.select("id", "text", "label"))
+    joined = joined.select("id", "text", "label")
+
+    def apply(function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        sure = texts.mapInArrow(lambda batches: function(split(True)(batches)), schema)
+        return sure.union(joined.mapInArrow(function, schema))
+
+    return apply
 
 
-def _fit_decoder(texts: DataFrame) -> Decoder:
-    """A decoder that knows the letters and words of all ``texts``."""
+def _fit_decoder(read: Callable[[Callable[[Batches], Batches], str], DataFrame]) -> Decoder:
+    """A decoder that knows the letters and words of all texts that ``read`` applies functions to."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,7 +321,7 @@ def _fit_decoder(texts: DataFrame) -> Decoder:
             yield pa.record_batch([pa.nulls(len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(letters[used].astype(np.int64))], names)
 
     names = ["word", "letters", "n"]
-    counts = texts.select("text").mapInArrow(count, "word string, letters int, n long").groupBy("word", "letters").agg(F.sum("n").alias("n"))
+    counts = read(count, "word string, letters int, n long").groupBy("word", "letters").agg(F.sum("n").alias("n"))
     counts = checkpointed(counts)
     total = counts.where("word is not null").agg(F.sum("n")).first()[0] or 0
     words = counts.where((F.col("n") > 1) & (F.col("n") * VOCABULARY_PARTS >= total)).where("word is not null").toArrow()
@@ -331,8 +339,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, document_id: str = "do
     known = labels.select(F.col(document_id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     known = known.withColumn("id", F.col("id").cast(documents.schema[document_id].dataType))
     texts = documents.select(F.col(document_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
-    texts = _labelled(texts, known)
-    decoder = _fit_decoder(texts)
+    labelled = _label_reader(texts, known)
+    decoder = _fit_decoder(labelled)
     sent = documents.sparkSession.sparkContext.broadcast(decoder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -343,7 +351,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, document_id: str = "do
                 found = pa.ListArray.from_arrays(pa.array(bounds), pa.array((pairs % SLOTS).astype(np.int32)))
                 yield pa.record_batch([part["label"][first : first + size], found], ["label", "slots"])
 
-    present = checkpointed(texts.select("text", "label").mapInArrow(read, "label int, slots array<int>"))
+    present = checkpointed(labelled(read, "label int, slots array<int>"))
     totals = np.zeros(2)
     for row in present.groupBy("label").count().collect():
         totals[row["label"]] = row["count"]

@@ -119,3 +119,15 @@ def test_only_texts_with_unclear_labels_are_joined(spark, monkeypatch, id_bits):
     expected = sorted((i, text, label) for i, text in texts for j, label in marks if i is not None and i == j)
     assert sorted(map(tuple, found.collect())) == expected
     assert id_bits == 64 or {r.id for r in moved[0].collect()} == {3, 6}
+
+
+def test_labels_are_attached_where_texts_are_read(spark, monkeypatch):
+    """No task needs a second Python process, which would keep its memory."""
+    kept = []
+    monkeypatch.setattr(toxicity, "checkpointed", lambda frame, keep=toxicity.checkpointed: kept.append(frame) or keep(frame))
+    frame = spark.createDataFrame([(i, "blorgface" if i % 2 else "good") for i in range(40)], "doc_id long, text string")
+    fit_toxicity(frame, frame.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    for read in kept:
+        plan = read._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depths = [len(line) - len(line.lstrip(" :+-")) for line in plan if "MapInArrow" in line]
+        assert len(set(depths)) <= 1  # side by side, never one upon another
